@@ -1,0 +1 @@
+"""DuckDB statements that state the expected results of jobs, used as tests."""

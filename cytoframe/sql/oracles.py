@@ -1,0 +1,3 @@
+"""Expected results of jobs written as DuckDB SQL over views named after the tables."""
+
+ORACLES: dict[str, str] = {}
