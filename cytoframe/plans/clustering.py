@@ -261,3 +261,67 @@ def export_gated_points(spark: SparkSession, root: str, output: str | None = Non
      .partitionBy("sample_id").parquet(target))
     return spark.read.parquet(target).select("sample_id", "source_file", "event_no", "x", "y", "z")
 
+
+
+# Expected results stated in DuckDB SQL over views named after the tables.
+FINITE_POINTS_SQL = """
+p AS (SELECT ly6c AS x, cd11b AS y, sca1 AS z FROM measurements
+      WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+        AND isfinite(ly6c) AND isfinite(cd11b) AND isfinite(sca1))
+"""
+
+FEATURE_BOUNDS_SQL = f"""
+WITH {FINITE_POINTS_SQL}
+SELECT min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max, min(z) AS z_min, max(z) AS z_max,
+       count(*)::BIGINT AS n_points FROM p
+"""
+
+INIT_CENTROIDS_SQL = f"""
+WITH {FINITE_POINTS_SQL},
+b AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1, min(z) AS z0, max(z) AS z1 FROM p),
+u AS (SELECT i, j, ('0x' || substr(md5('42:' || i || ':' || j), 1, 8))::BIGINT / 4294967296.0 AS u
+      FROM range(1, 4) r(i), range(0, 3) c(j))
+SELECT i::INT AS cluster_id, 0::BIGINT AS n_points,
+       x0 + max(u) FILTER (WHERE j = 0) * (x1 - x0) AS x,
+       y0 + max(u) FILTER (WHERE j = 1) * (y1 - y0) AS y,
+       z0 + max(u) FILTER (WHERE j = 2) * (z1 - z0) AS z
+FROM u, b GROUP BY i, x0, x1, y0, y1, z0, z1
+"""
+
+SELECT_MARKERS_SQL = """
+SELECT source_file, event_no, sample_id, ly6c AS x, cd11b AS y, sca1 AS z FROM measurements
+WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+"""
+
+# k rounds of Lloyd's algorithm as a recursive query over a table `start`
+# (cluster_id, n_points, x, y, z) and points `p` (pid, x, y, z).
+KMEANS_ROUNDS_SQL = """
+km(rnd, cluster_id, n_points, x, y, z) AS (
+  SELECT 0, cluster_id, n_points, x, y, z FROM start
+  UNION ALL
+  SELECT rnd + 1, cluster_id, count(*)::BIGINT, sum(px) / count(*), sum(py) / count(*), sum(pz) / count(*)
+  FROM (SELECT *, row_number() OVER (PARTITION BY rnd, pid ORDER BY d, cluster_id) AS pick
+        FROM (SELECT k.rnd, k.cluster_id, p.pid, p.x AS px, p.y AS py, p.z AS pz,
+                     sqrt((p.x - k.x) * (p.x - k.x) + (p.y - k.y) * (p.y - k.y)
+                          + (p.z - k.z) * (p.z - k.z)) AS d
+              FROM p CROSS JOIN km k WHERE k.rnd < 10)
+        WHERE isfinite(d))
+  WHERE pick = 1
+  GROUP BY rnd, cluster_id)
+"""
+
+KMEANS_FIT_SQL = f"""
+WITH RECURSIVE
+p AS MATERIALIZED (SELECT row_number() OVER () AS pid, ly6c AS x, cd11b AS y, sca1 AS z FROM measurements
+                   WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+                     AND isfinite(ly6c) AND isfinite(cd11b) AND isfinite(sca1)),
+b AS (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1, min(z) AS z0, max(z) AS z1 FROM p),
+u AS (SELECT i, j, ('0x' || substr(md5('42:' || i || ':' || j), 1, 8))::BIGINT / 4294967296.0 AS u
+      FROM range(1, 4) r(i), range(0, 3) c(j)),
+start AS (SELECT i::INT AS cluster_id, 0::BIGINT AS n_points,
+                 x0 + max(u) FILTER (WHERE j = 0) * (x1 - x0) AS x, y0 + max(u) FILTER (WHERE j = 1) * (y1 - y0) AS y,
+                 z0 + max(u) FILTER (WHERE j = 2) * (z1 - z0) AS z
+          FROM u, b GROUP BY i, x0, x1, y0, y1, z0, z1),
+{KMEANS_ROUNDS_SQL}
+SELECT cluster_id::INT AS cluster_id, n_points, x, y, z FROM km WHERE rnd = 10
+"""

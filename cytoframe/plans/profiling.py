@@ -112,3 +112,13 @@ def marker_values_long(spark: SparkSession, root: str) -> DataFrame:
                               F.col(p["column_name"].lower().replace("/", "_")).alias("value"))
                      for p in panel])
     return gated.select("source_file", "event_no", "sample_id", F.inline(rows))
+
+
+# Expected results stated in DuckDB SQL over views named after the tables.
+MARKER_HISTOGRAM_SQL = """
+WITH g AS (SELECT * FROM measurements WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+l AS (UNPIVOT g ON cd48, ly6g, cd117, sca1, cd11b, cd150, cd11c, b220, ly6c, cd115, cd135, cd3_cd19_nk11,
+      cd16_cd32, cd45 INTO NAME marker VALUE value)
+SELECT marker, floor(value / 0.25)::BIGINT AS bin, floor(value / 0.25) * 0.25 AS lower, count(*)::BIGINT AS n_cells
+FROM l WHERE isfinite(value) GROUP BY ALL
+"""

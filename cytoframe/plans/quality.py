@@ -170,3 +170,92 @@ def file_header_check(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines that are neither header, empty nor a valid 17-field data line, with the first reason."""
     return rawtext.quarantined(rawtext.classify_lines(tables.measurement_lines(spark, root)))
+
+
+# Expected results stated in DuckDB SQL over views named after the tables.
+SCATTER_GATE_COUNTS_SQL = """
+SELECT sample_id, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000)::BIGINT AS n_pass,
+       count(*) FILTER (WHERE coalesce(fsc_a < 1 OR ssc_a < 1, false))::BIGINT AS n_low,
+       count(*) FILTER (WHERE coalesce(fsc_a > 150000 OR ssc_a > 150000, false))::BIGINT AS n_high,
+       count(*) FILTER (WHERE fsc_a IS NULL OR ssc_a IS NULL)::BIGINT AS n_null
+FROM measurements GROUP BY sample_id
+"""
+
+SAMPLE_QC_SUMMARY_SQL = """
+SELECT sample_id, count(*)::BIGINT AS n_rows, count(DISTINCT source_file)::BIGINT AS n_files,
+       count(DISTINCT (source_file, event_no))::BIGINT AS n_events,
+       (count(*) - count(DISTINCT (source_file, event_no)))::BIGINT AS n_repeated,
+       count(*) FILTER (WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000)::BIGINT AS n_gated,
+       count(*) FILTER (WHERE NOT (coalesce(isfinite(cd48), false) AND coalesce(isfinite(ly6g), false)
+           AND coalesce(isfinite(cd117), false) AND coalesce(isfinite(sca1), false)
+           AND coalesce(isfinite(cd11b), false) AND coalesce(isfinite(cd150), false)
+           AND coalesce(isfinite(cd11c), false) AND coalesce(isfinite(b220), false)
+           AND coalesce(isfinite(ly6c), false) AND coalesce(isfinite(cd115), false)
+           AND coalesce(isfinite(cd135), false) AND coalesce(isfinite(cd3_cd19_nk11), false)
+           AND coalesce(isfinite(cd16_cd32), false) AND coalesce(isfinite(cd45), false)))::BIGINT AS n_bad_marker,
+       min(acquired_at) AS first_at, max(acquired_at) AS last_at
+FROM measurements GROUP BY sample_id
+"""
+
+INSTRUMENT_DAILY_THROUGHPUT_SQL = """
+SELECT split_part(source_file, '/', 1) AS instrument, timezone('UTC', acquired_at)::DATE AS day,
+       count(DISTINCT source_file)::BIGINT AS n_files, count(DISTINCT (source_file, event_no))::BIGINT AS n_events,
+       count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000)::BIGINT AS n_gated,
+       n_gated / n_rows AS gated_share
+FROM measurements GROUP BY ALL
+"""
+
+DELIVERY_LATENCY_BY_INSTRUMENT_SQL = """
+WITH d AS (SELECT lower(instrument) AS instrument,
+                  (epoch_us(arrived_at) - epoch_us(acquired_at)) / 1000000.0 AS lat FROM acquisition_files)
+SELECT instrument, count(*)::BIGINT AS deliveries, count(lat)::BIGINT AS timed,
+       count(*) FILTER (WHERE lat > 86400)::BIGINT AS late, max(lat)::DOUBLE AS max_latency_s,
+       avg(lat)::DOUBLE AS mean_latency_s
+FROM d GROUP BY instrument
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH r AS (SELECT file_name, count(*)::BIGINT AS deliveries, min(arrived_at) AS first_arrival,
+                  max(arrived_at) AS last_arrival FROM acquisition_files GROUP BY file_name HAVING count(*) > 1),
+m AS (SELECT source_file AS file_name, count(*) AS rows, count(DISTINCT event_no) AS distinct_events
+      FROM measurements GROUP BY source_file)
+SELECT r.*, coalesce(m.rows, 0)::BIGINT AS rows, coalesce(m.distinct_events, 0)::BIGINT AS distinct_events,
+       (coalesce(m.rows, 0) - coalesce(m.distinct_events, 0))::BIGINT AS extra_rows
+FROM r LEFT JOIN m USING (file_name)
+"""
+
+ORPHAN_MEASUREMENT_SAMPLES_SQL = """
+SELECT sample_id, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000)::BIGINT AS n_gated,
+       EXISTS (SELECT 1 FROM experiments e WHERE lower(trim(e.sample_id)) = lower(trim(m.sample_id))) AS near_match
+FROM measurements m WHERE sample_id NOT IN (SELECT sample_id FROM experiments)
+GROUP BY sample_id
+"""
+
+EXPERIMENTS_WITHOUT_MEASUREMENTS_SQL = """
+SELECT sample_id, count(*)::BIGINT AS n_rows FROM experiments
+WHERE sample_id NOT IN (SELECT DISTINCT sample_id FROM measurements) GROUP BY sample_id
+"""
+
+SAMPLE_SHEET_CONFLICTS_SQL = """
+WITH d AS (SELECT lower(trim(sample_id)) AS sample_key, sample_id, count(*) AS copies
+           FROM experiments GROUP BY sample_id, study, tissue, strain, age_weeks, run_date, notes, researchers)
+SELECT sample_key, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct,
+       count(DISTINCT sample_id)::BIGINT AS n_spellings
+FROM d GROUP BY sample_key HAVING sum(copies) > 1
+"""
+
+FILE_HEADER_CHECK_SQL = """
+WITH h AS (SELECT string_agg(column_name, ',' ORDER BY position) AS expected FROM panel_markers)
+SELECT file_name,
+       max(CASE WHEN line_no = 1 THEN
+             CASE WHEN line = expected THEN 'ok'
+                  WHEN regexp_replace(line, '^\\x{FEFF}', '') = expected THEN 'bom'
+                  WHEN lower(line) = lower(expected) THEN 'case' ELSE 'other' END END) AS status,
+       count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE line_no > 1 AND line = expected)::BIGINT AS n_repeated_headers,
+       count(*) FILTER (WHERE line = '')::BIGINT AS n_empty
+FROM measurement_lines, h GROUP BY file_name
+"""

@@ -238,3 +238,98 @@ def cluster_marker_profile(spark: SparkSession, root: str, model_id: str = DEFAU
     scored, _ = scored_cells(spark, root, model_id, keep=tuple(MARKER_COLUMNS))
     stats = wide_marker_stats(scored, ["cluster_id"])
     return stats.select("cluster_id", "marker", F.col("n").alias("n_finite"), "mean", "stddev")
+
+
+# Expected results stated in DuckDB SQL over views named after the tables, for
+# the default model (its markers are ly6c, cd11b, sca1 as x, y, z).
+SCORED_CELLS_SQL = """
+m AS (SELECT cluster_id, n_points, x AS cx, y AS cy, z AS cz FROM saved_models
+      WHERE model_id = 'km3-default-2026w10'),
+p AS MATERIALIZED (SELECT row_number() OVER () AS pid, source_file, event_no, sample_id,
+                          ly6c AS x, cd11b AS y, sca1 AS z
+                   FROM measurements
+                   WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+                     AND ly6c IS NOT NULL AND cd11b IS NOT NULL AND sca1 IS NOT NULL),
+d AS (SELECT pid, cluster_id, n_points,
+             sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz)) AS distance
+      FROM p CROSS JOIN m),
+best AS (SELECT * FROM d WHERE isfinite(distance)
+         QUALIFY row_number() OVER (PARTITION BY pid ORDER BY distance, cluster_id) = 1),
+s AS MATERIALIZED (SELECT p.*, coalesce(best.cluster_id, -1)::INT AS cluster_id,
+                          coalesce(best.n_points, 0)::BIGINT AS n_points,
+                          coalesce(best.distance, 1.7976931348623157e308) AS distance
+                   FROM p LEFT JOIN best USING (pid))
+"""
+
+ASSIGN_CLUSTERS_SQL = f"WITH {SCORED_CELLS_SQL} SELECT source_file, event_no, sample_id, cluster_id FROM s"
+
+SCORE_POINTS_SQL = (f"WITH {SCORED_CELLS_SQL} "
+                    "SELECT source_file, event_no, x, y, z, cluster_id, n_points, distance FROM s")
+
+CENTROID_DISTANCES_SQL = f"""
+WITH {SCORED_CELLS_SQL}
+SELECT p.source_file, p.event_no, m.cluster_id,
+       sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy) + (z - cz) * (z - cz)) AS distance
+FROM p CROSS JOIN m
+"""
+
+KMEANS_ROUND_SQL = f"""
+WITH {SCORED_CELLS_SQL}
+SELECT cluster_id, count(*)::BIGINT AS n_points, sum(x) AS sum_x, sum(y) AS sum_y, sum(z) AS sum_z,
+       sum(x) / count(*) AS x, sum(y) / count(*) AS y, sum(z) / count(*) AS z
+FROM s WHERE cluster_id <> -1 GROUP BY cluster_id
+"""
+
+RANKED_CELLS_SQL = f"""
+WITH {SCORED_CELLS_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance, x, y, z) AS rank,
+             CASE WHEN cluster_id = -1 THEN 0 ELSE floor(0.9::DOUBLE * n_points) END AS quota FROM s)
+"""
+
+RANK_IN_CLUSTER_SQL = f"{RANKED_CELLS_SQL} SELECT cluster_id, rank::BIGINT AS rank, x, y, z, distance FROM r"
+
+TRIM_OUTLIERS_SQL = f"{RANKED_CELLS_SQL} SELECT cluster_id, x, y, z, distance FROM r WHERE rank <= quota"
+
+OUTLIER_CELLS_SQL = f"{RANKED_CELLS_SQL} SELECT cluster_id, x, y, z, distance FROM r WHERE rank > quota"
+
+TRIM_REPORT_SQL = f"""
+WITH {SCORED_CELLS_SQL},
+live AS (SELECT cluster_id, count(*) AS live FROM s GROUP BY cluster_id),
+t AS (SELECT coalesce(m.cluster_id, live.cluster_id) AS cluster_id, coalesce(m.n_points, 0)::BIGINT AS stored,
+             CASE WHEN coalesce(m.cluster_id, live.cluster_id) = -1 THEN 0
+                  ELSE floor(0.9::DOUBLE * coalesce(m.n_points, 0)) END::BIGINT AS quota,
+             coalesce(live.live, 0)::BIGINT AS live
+      FROM m FULL OUTER JOIN live ON m.cluster_id = live.cluster_id)
+SELECT cluster_id, stored, quota, live, least(live, quota) AS kept, live - least(live, quota) AS dropped FROM t
+"""
+
+CLUSTER_COMPOSITION_BY_SAMPLE_SQL = f"""
+WITH {SCORED_CELLS_SQL}, c AS (SELECT sample_id, cluster_id, count(*)::BIGINT AS n_cells FROM s GROUP BY ALL)
+SELECT *, n_cells / sum(n_cells) OVER (PARTITION BY sample_id) AS fraction FROM c
+"""
+
+LOAD_MODEL_SQL = """
+SELECT cluster_id, n_points, x, y, z, count(*) OVER ()::BIGINT AS k
+FROM saved_models WHERE model_id = 'km3-default-2026w10'
+"""
+
+KMEANS_TRIM_REFIT_SQL = f"""
+WITH RECURSIVE {SCORED_CELLS_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance, x, y, z) AS rank,
+             floor(0.9::DOUBLE * n_points) AS quota FROM s WHERE cluster_id <> -1),
+kept AS MATERIALIZED (SELECT row_number() OVER () AS pid2, x, y, z FROM r WHERE rank <= quota),
+start AS (SELECT cluster_id, n_points, cx AS x, cy AS y, cz AS z FROM m),
+km(rnd, cluster_id, n_points, x, y, z) AS (
+  SELECT 0, cluster_id, n_points, x, y, z FROM start
+  UNION ALL
+  SELECT rnd + 1, cluster_id, count(*)::BIGINT, sum(px) / count(*), sum(py) / count(*), sum(pz) / count(*)
+  FROM (SELECT *, row_number() OVER (PARTITION BY rnd, pid2 ORDER BY d, cluster_id) AS pick
+        FROM (SELECT k.rnd, k.cluster_id, kept.pid2, kept.x AS px, kept.y AS py, kept.z AS pz,
+                     sqrt((kept.x - k.x) * (kept.x - k.x) + (kept.y - k.y) * (kept.y - k.y)
+                          + (kept.z - k.z) * (kept.z - k.z)) AS d
+              FROM kept CROSS JOIN km k WHERE k.rnd < 10)
+        WHERE isfinite(d))
+  WHERE pick = 1
+  GROUP BY rnd, cluster_id)
+SELECT cluster_id::INT AS cluster_id, n_points, x, y, z FROM km WHERE rnd = 10
+"""
