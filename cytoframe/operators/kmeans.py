@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from cytoframe.functions.draws import seeded_uniform
 from cytoframe.functions.geometry import nearest_centroid
 from cytoframe.schema import MODEL_SCHEMA
-from cytoframe.session import spread
 
 Model = list  # list of (cluster_id, n_points, x, y, z)
 
@@ -107,6 +106,38 @@ def _model_from_rows(rows) -> Model:
                    for r in rows), key=lambda c: c[0])
 
 
+# Up to this many centroids a round is one global aggregate of per-centroid
+# conditional sums (one row per task crosses the network); beyond it, a
+# grouped aggregate keeps the plan size constant.
+WIDE_ROUND_LIMIT = 64
+
+
+def _next_models(assigned: DataFrame, keyed: Mapping[str, Model]) -> dict[str, Model]:
+    """New centroids for each model key from points carrying `nearest` (and `model_key`)."""
+    slots = [(key, c[0]) for key, m in keyed.items() for c in m]
+    new = {key: [] for key in keyed}
+    single = list(keyed) == [None]
+    if len(slots) <= WIDE_ROUND_LIMIT:
+        cid = F.col("nearest.cluster_id")
+        aggs = []
+        for i, (key, c) in enumerate(slots):
+            hit = cid == F.lit(c) if single else (F.col("model_key") == F.lit(key)) & (cid == F.lit(c))
+            aggs += [F.count_if(hit).alias(f"n{i}"), F.sum(F.when(hit, F.col("x"))).alias(f"x{i}"),
+                     F.sum(F.when(hit, F.col("y"))).alias(f"y{i}"), F.sum(F.when(hit, F.col("z"))).alias(f"z{i}")]
+        row = assigned.agg(*aggs).first()
+        for i, (key, c) in enumerate(slots):
+            n = int(row[f"n{i}"])
+            if n > 0:
+                new[key].append((int(c), n, row[f"x{i}"] / n, row[f"y{i}"] / n, row[f"z{i}"] / n))
+        return {key: sorted(m) for key, m in new.items()}
+    keys = () if single else ("model_key",)
+    rows = cluster_sums(assigned, keys=keys).collect()
+    for r in rows:
+        new[None if single else r["model_key"]].append(
+            (int(r["cluster_id"]), int(r["n_points"]), float(r["x"]), float(r["y"]), float(r["z"])))
+    return {key: sorted(m) for key, m in new.items()}
+
+
 def iterate(points: DataFrame, model: Model, rounds: int, until_stable: bool = False) -> tuple[Model, int]:
     """Run k-means rounds from `model`; returns (final model, rounds run).
 
@@ -118,7 +149,7 @@ def iterate(points: DataFrame, model: Model, rounds: int, until_stable: bool = F
         raise ValueError("the number of rounds must be at least 1")
     done = 0
     for _ in range(rounds):
-        new = _model_from_rows(kmeans_round(points, model).collect()) if model else []
+        new = _next_models(assign(points, model), {None: model})[None] if model else []
         done += 1
         if until_stable and new == model:
             model = new
@@ -129,7 +160,7 @@ def iterate(points: DataFrame, model: Model, rounds: int, until_stable: bool = F
 
 def fit(points: DataFrame, model: Model, rounds: int, until_stable: bool = False) -> tuple[Model, int]:
     """Persist `points` (x, y, z), iterate, and release them."""
-    cached = spread(points.select("x", "y", "z")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = points.select("x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return iterate(cached, model, rounds, until_stable)
     finally:
@@ -160,11 +191,8 @@ def iterate_many(points: DataFrame, models: Mapping[str, Model], rounds: int) ->
         if not live:
             break
         assigned = points.where(F.col("model_key").isin(list(live))).withColumn("nearest", keyed_nearest(live))
-        rows = cluster_sums(assigned, keys=("model_key",)).collect()
-        new = {k: [] for k in models}
-        for key in live:
-            new[key] = _model_from_rows([r for r in rows if r["model_key"] == key])
-        models = new
+        new = _next_models(assigned, live)
+        models = {k: new.get(k, []) for k in models}
     return models
 
 

@@ -192,6 +192,28 @@ def split_by_quota(spark: SparkSession, scored: DataFrame, plan: TrimPlan,
     return kept, dropped
 
 
+def trimmed_then(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str], keep: float,
+                 use, accuracy: int = 100000):
+    """Trim, persist the kept cells, release the scored ones, and call use(kept).
+
+    The scored cells stay persisted while the kept set is computed from them
+    (once, not once per piece), then only the kept cells stay in memory.
+    """
+    cached = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    kept_cached = None
+    try:
+        plan = plan_trim(cached, group_cols, keep, accuracy)
+        kept, _ = split_by_quota(spark, cached, plan, group_cols)
+        kept_cached = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        kept_cached.count()
+        cached.unpersist()
+        return use(kept_cached)
+    finally:
+        cached.unpersist()
+        if kept_cached is not None:
+            kept_cached.unpersist()
+
+
 def trim(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str] = ("cluster_id",),
          keep: float = KEEP_FRACTION, accuracy: int = 100000) -> tuple[DataFrame, DataFrame, TrimPlan]:
     """Split scored cells into (kept, dropped) by each group's quota.

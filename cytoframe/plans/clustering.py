@@ -14,7 +14,7 @@ from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import finite_points, resolve_markers, select_markers
 from cytoframe.operators.sampling import sample_per_group
 from cytoframe.schema import MAX_DOUBLE, MODEL_SCHEMA
-from cytoframe.session import checkpoint_root, run_folder, spread
+from cytoframe.session import checkpoint_root, run_folder
 from cytoframe.sources import rawtext, tables
 from cytoframe.sources.models import write_model_tsv
 
@@ -31,14 +31,14 @@ def _check(k: int, rounds: int) -> None:
 def clustering_points(spark: SparkSession, root: str, markers: Sequence[str] | None = None,
                       keep: Sequence[str] = ()) -> DataFrame:
     """Gated cells with finite x, y, z on the chosen markers."""
-    return finite_points(select_markers(scatter_gate(tables.measurements(spark, root)), markers, keep))
+    return finite_points(select_markers(scatter_gate(tables.measurements(spark, root, spread_small=True)), markers, keep))
 
 
 def fit_points(spark: SparkSession, points: DataFrame, k: int = 3, rounds: int = 10, seed: int | None = 42,
                until_stable: bool = False) -> tuple[list, int]:
     """Seeded (or, with seed None, random) start in the bounding box, then k-means rounds."""
     _check(k, rounds)
-    cached = spread(points.select("x", "y", "z")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = points.select("x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if seed is None:
             start = kmeans.random_centroids(spark, cached, k)
@@ -96,7 +96,7 @@ def kmeans_k_sweep(spark: SparkSession, root: str, markers: Sequence[str] | None
     round is one scan that labels each point under every k and one aggregate.
     """
     points = clustering_points(spark, root, markers).select("x", "y", "z")
-    cached = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = list(kmeans.feature_bounds(cached).first())[:6]
         starts = {}
@@ -125,13 +125,13 @@ def kmeans_fit_marker_sets(spark: SparkSession, root: str,
     """Fit one model per marker triple in a single job; markers = the triple joined by commas."""
     _check(k, rounds)
     triples = [resolve_markers(t) for t in marker_sets]
-    gated = scatter_gate(tables.measurements(spark, root))
+    gated = scatter_gate(tables.measurements(spark, root, spread_small=True))
     parts = None
     for t in triples:
         part = finite_points(gated.select(F.lit(",".join(t)).alias("model_key"),
                                           F.col(t[0]).alias("x"), F.col(t[1]).alias("y"), F.col(t[2]).alias("z")))
         parts = part if parts is None else parts.unionByName(part)
-    cached = spread(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = parts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = {r["model_key"]: list(r)[1:7] for r in cached.groupBy("model_key").agg(
             F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.min("z"), F.max("z")).collect()}

@@ -18,7 +18,6 @@ from cytoframe.functions.geometry import is_finite
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import resolve_markers
 from cytoframe.schema import MARKER_COLUMNS
-from cytoframe.session import spread
 from cytoframe.sources import tables
 
 
@@ -41,7 +40,7 @@ def wide_marker_stats(cells: DataFrame, keys: Sequence[str], markers: Sequence[s
 
 def marker_stats_by_sample(spark: SparkSession, root: str) -> DataFrame:
     """Per sample and marker over gated cells: count, bad values, mean, spread and range."""
-    gated = spread(scatter_gate(tables.measurements(spark, root)))
+    gated = scatter_gate(tables.measurements(spark, root, spread_small=True))
     return wide_marker_stats(gated, ["sample_id"]).select(
         "sample_id", "marker", "n", "n_bad", "mean", "stddev", "min", "max")
 
@@ -67,7 +66,7 @@ def marker_correlation(spark: SparkSession, root: str) -> DataFrame:
     grouped aggregate per pair combines partial moments map-side, so only 91
     rows per task reach the shuffle.
     """
-    gated = spread(scatter_gate(tables.measurements(spark, root)))
+    gated = scatter_gate(tables.measurements(spark, root, spread_small=True))
     pairs = list(combinations(MARKER_COLUMNS, 2))
     rows = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
                      for i, (a, b) in enumerate(pairs)])

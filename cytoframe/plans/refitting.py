@@ -13,9 +13,9 @@ from cytoframe.operators.attribution import credit_names
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import non_null_points, select_markers
 from cytoframe.operators.ranking import rank_within
-from cytoframe.operators.trim import centroid_distances, score, trim
+from cytoframe.operators.trim import centroid_distances, score, trim, trimmed_then
 from cytoframe.schema import DEFAULT_MODEL_ID, KEEP_FRACTION, MARKER_COLUMNS
-from cytoframe.session import run_folder, spread
+from cytoframe.session import run_folder
 from cytoframe.sources import rawtext, tables
 from cytoframe.sources.models import (
     checked_model_frame, collect_model, load_all_models, load_model, model_rows, read_model_tsv,
@@ -27,7 +27,7 @@ CELL_KEYS = ("source_file", "event_no", "sample_id")
 
 def model_points(spark: SparkSession, root: str, markers: Sequence[str], keep: Sequence[str] = CELL_KEYS) -> DataFrame:
     """Gated cells with non-null x, y, z on a model's markers (NaN and infinities kept)."""
-    return non_null_points(select_markers(scatter_gate(tables.measurements(spark, root)), markers, keep))
+    return non_null_points(select_markers(scatter_gate(tables.measurements(spark, root, spread_small=True)), markers, keep))
 
 
 def scored_cells(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID,
@@ -122,9 +122,9 @@ def trim_report(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID
 def refit_points(spark: SparkSession, points: DataFrame, model: list, rounds: int = 10,
                  keep_fraction: float = KEEP_FRACTION) -> list:
     """Score points (x, y, z) against `model`, trim each cluster, then iterate from all its centroids."""
-    kept, _, _ = trim(spark, score(points.select("x", "y", "z"), model), ["cluster_id"], keep_fraction)
-    final, _ = kmeans.fit(kept, model, rounds)
-    return final
+    scored = score(points.select("x", "y", "z"), model)
+    return trimmed_then(spark, scored, ["cluster_id"], keep_fraction,
+                        lambda kept: kmeans.iterate(kept.select("x", "y", "z"), model, rounds)[0])
 
 
 def kmeans_trim_refit(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID, rounds: int = 10,
@@ -164,18 +164,15 @@ def refit_all_models(spark: SparkSession, root: str, rounds: int = 10,
                      keep_fraction: float = KEEP_FRACTION) -> DataFrame:
     """The refit job once for every saved model, each on its own markers, advancing together."""
     models = load_all_models(tables.saved_models(spark, root))
-    gated = scatter_gate(tables.measurements(spark, root))
+    gated = scatter_gate(tables.measurements(spark, root, spread_small=True))
     scored = None
     for model_id, (model, markers) in models.items():
         pts = non_null_points(select_markers(gated, markers))
         part = score(pts, model).withColumn("model_key", F.lit(model_id))
         scored = part if scored is None else scored.unionByName(part)
-    kept, _, _ = trim(spark, scored, ["model_key", "cluster_id"], keep_fraction)
-    cached = spread(kept.select("model_key", "x", "y", "z")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        final = kmeans.iterate_many(cached, {m: v[0] for m, v in models.items()}, rounds)
-    finally:
-        cached.unpersist()
+    starts = {m: v[0] for m, v in models.items()}
+    final = trimmed_then(spark, scored, ["model_key", "cluster_id"], keep_fraction,
+                         lambda kept: kmeans.iterate_many(kept.select("model_key", "x", "y", "z"), starts, rounds))
     rows = [(m, *c) for m, model in final.items() for c in model]
     return spark.createDataFrame(rows, "model_id string, cluster_id int, n_points bigint, x double, y double, z double")
 

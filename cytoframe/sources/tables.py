@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytoframe.session import spread
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,8 +31,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(glob_path)
 
 
-def measurements(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "measurements")
+def measurements(spark: SparkSession, root: str, spread_small: bool = False) -> DataFrame:
+    """The measurements table; with `spread_small`, a scan of fewer partitions than cores is spread."""
+    df = read_table(spark, root, "measurements")
+    if spread_small:
+        return spread(df)
+    return df
 
 
 def experiments(spark: SparkSession, root: str) -> DataFrame:
