@@ -21,7 +21,10 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
                 rank_col: str = "rank") -> DataFrame:
     """Add `rank_col` = 1, 2, ... per group in ascending order of `order_cols`."""
     group_cols, order_cols = list(group_cols), list(order_cols)
-    placed = (df.orderBy(*group_cols, *order_cols)
+    # The last sort key separates rows equal in every ordering column, so the
+    # range partitioner can split a huge run of copies over many tasks.
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    placed = (salted.orderBy(*group_cols, *order_cols, "_salt")
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
     slices = placed.groupBy("_task", *group_cols).agg(
@@ -30,4 +33,4 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     return (placed.join(slices.select("_task", *group_cols, "_offset", "_first"), ["_task", *group_cols])
             .withColumn(rank_col, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
-            .drop("_task", "_row", "_offset", "_first"))
+            .drop("_task", "_row", "_offset", "_first", "_salt"))

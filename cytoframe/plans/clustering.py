@@ -150,28 +150,40 @@ def kmeans_fit_marker_sets(spark: SparkSession, root: str,
     return spark.createDataFrame(rows, "markers string, cluster_id int, n_points bigint, x double, y double, z double")
 
 
-def _nearest_in_array(centroids_col: str):
-    """Nearest centroid among an array column of (cluster_id, x, y, z) structs."""
-    def dist(c):
-        dx, dy, dz = F.col("x") - c["x"], F.col("y") - c["y"], F.col("z") - c["z"]
-        return F.sqrt(dx * dx + dy * dy + dz * dz)
+def _flat_centroids(centroids: DataFrame, k: int) -> DataFrame:
+    """One row per sample with columns c{i}_x, c{i}_y, c{i}_z for cluster ids 1..k (null when gone)."""
+    cols = []
+    for i in range(1, k + 1):
+        hit = F.col("cluster_id") == F.lit(i)
+        cols += [F.max(F.when(hit, F.col(a))).alias(f"c{i}_{a}") for a in "xyz"]
+    return centroids.groupBy("sample_id").agg(*cols)
+
+
+def _nearest_of_flat(k: int):
+    """Nearest centroid among the flattened columns; a vanished cluster is never chosen."""
+    candidates = []
+    for i in range(1, k + 1):
+        dx, dy, dz = (F.col(a) - F.col(f"c{i}_{a}") for a in "xyz")
+        cand = F.struct(F.sqrt(dx * dx + dy * dy + dz * dz).alias("distance"), F.lit(0).alias("rank"),
+                        F.lit(i).alias("cluster_id"))
+        candidates.append(F.when(F.col(f"c{i}_x").isNotNull(), cand))
     fallback = F.struct(F.lit(MAX_DOUBLE).alias("distance"), F.lit(1).alias("rank"), F.lit(-1).alias("cluster_id"))
-    return F.aggregate(
-        F.col(centroids_col), fallback,
-        lambda acc, c: F.least(acc, F.struct(dist(c).alias("distance"), F.lit(0).alias("rank"),
-                                             c["cluster_id"].alias("cluster_id"))))
+    return F.least(*candidates, fallback)
 
 
 def kmeans_fit_per_sample(spark: SparkSession, root: str, markers: Sequence[str] | None = None, k: int = 3,
-                          rounds: int = 10, seed: int = 42, broadcast_rows: int = 2_000_000) -> DataFrame:
+                          rounds: int = 10, seed: int = 42, broadcast_rows: int = 2_000_000,
+                          checkpoint_every: int = 5) -> DataFrame:
     """A separate k-means model for every sample, each started in its own bounding box.
 
-    The centroids of all samples form a DataFrame (one row per sample holding
-    its centroid array).  It is broadcast to the points while the number of
-    samples is at most `broadcast_rows`; beyond that the join is a shuffle
-    join, with AQE splitting the partition of a hot sample.  Each round's
-    centroids are checkpointed to the shared checkpoint folder, so lineage
-    stays one round deep and a lost executor replays one round at most.
+    The centroids of all samples form a DataFrame with one row per sample and
+    one column per centroid coordinate, so the nearest-centroid choice is a
+    codegen expression over joined columns.  It is broadcast to the points
+    while the number of samples is at most `broadcast_rows`; beyond that the
+    join is a shuffle join, with AQE splitting the partition of a hot sample.
+    Every `checkpoint_every` rounds the centroids are checkpointed to the
+    shared checkpoint folder, which bounds lineage and the work a lost
+    executor replays.
     """
     _check(k, rounds)
     checkpoint_root(spark)
@@ -187,21 +199,21 @@ def kmeans_fit_per_sample(spark: SparkSession, root: str, markers: Sequence[str]
         centroids = ids.select("sample_id", F.col("cluster_id").cast("int"),
                                F.lit(0).cast("bigint").alias("n_points"), *coords).checkpoint()
         n_samples = centroids.select("sample_id").distinct().count()
-        for _ in range(rounds):
-            table = centroids.groupBy("sample_id").agg(
-                F.collect_list(F.struct("cluster_id", "x", "y", "z")).alias("centroids"))
+        for r in range(1, rounds + 1):
+            table = _flat_centroids(centroids, k)
             if n_samples <= broadcast_rows:
                 table = F.broadcast(table)
             assigned = cached.join(table, "sample_id").select(
-                "sample_id", "x", "y", "z", _nearest_in_array("centroids").alias("nearest"))
+                "sample_id", "x", "y", "z", _nearest_of_flat(k).alias("nearest"))
             centroids = (assigned.where(F.col("nearest.cluster_id") != -1)
                          .groupBy("sample_id", F.col("nearest.cluster_id").alias("cluster_id"))
                          .agg(F.count(F.lit(1)).alias("n_points"), F.sum("x").alias("sx"),
                               F.sum("y").alias("sy"), F.sum("z").alias("sz"))
                          .select("sample_id", "cluster_id", "n_points", (F.col("sx") / F.col("n_points")).alias("x"),
                                  (F.col("sy") / F.col("n_points")).alias("y"),
-                                 (F.col("sz") / F.col("n_points")).alias("z"))
-                         .checkpoint())
+                                 (F.col("sz") / F.col("n_points")).alias("z")))
+            if r % checkpoint_every == 0 or r == rounds:
+                centroids = centroids.checkpoint()
     finally:
         cached.unpersist()
     return centroids
