@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoframe.functions.draws import seeded_uniform
+from cytoframe.functions.geometry import nearest_of
 from cytoframe.operators import kmeans
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import finite_points, resolve_markers, select_markers
 from cytoframe.operators.sampling import sample_per_group
-from cytoframe.schema import MAX_DOUBLE, MODEL_SCHEMA
+from cytoframe.schema import MODEL_SCHEMA
 from cytoframe.session import checkpoint_root, run_folder
 from cytoframe.sources import rawtext, tables
 from cytoframe.sources.models import write_model_tsv
@@ -160,15 +161,12 @@ def _flat_centroids(centroids: DataFrame, k: int) -> DataFrame:
 
 
 def _nearest_of_flat(k: int):
-    """Nearest centroid among the flattened columns; a vanished cluster is never chosen."""
+    """Nearest centroid among the flattened columns; a vanished cluster (null columns) is never chosen."""
     candidates = []
     for i in range(1, k + 1):
         dx, dy, dz = (F.col(a) - F.col(f"c{i}_{a}") for a in "xyz")
-        cand = F.struct(F.sqrt(dx * dx + dy * dy + dz * dz).alias("distance"), F.lit(0).alias("rank"),
-                        F.lit(i).alias("cluster_id"))
-        candidates.append(F.when(F.col(f"c{i}_x").isNotNull(), cand))
-    fallback = F.struct(F.lit(MAX_DOUBLE).alias("distance"), F.lit(1).alias("rank"), F.lit(-1).alias("cluster_id"))
-    return F.least(*candidates, fallback)
+        candidates.append((i, 0, F.sqrt(dx * dx + dy * dy + dz * dz)))
+    return nearest_of(candidates)
 
 
 def kmeans_fit_per_sample(spark: SparkSession, root: str, markers: Sequence[str] | None = None, k: int = 3,

@@ -121,3 +121,36 @@ l AS (UNPIVOT g ON cd48, ly6g, cd117, sca1, cd11b, cd150, cd11c, b220, ly6c, cd1
 SELECT marker, floor(value / 0.25)::BIGINT AS bin, floor(value / 0.25) * 0.25 AS lower, count(*)::BIGINT AS n_cells
 FROM l WHERE isfinite(value) GROUP BY ALL
 """
+
+_MARKERS = ("cd48, ly6g, cd117, sca1, cd11b, cd150, cd11c, b220, ly6c, cd115, cd135, cd3_cd19_nk11, "
+            "cd16_cd32, cd45")
+
+MARKER_STATS_BY_SAMPLE_SQL = f"""
+WITH g AS (SELECT * FROM measurements WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+w AS (SELECT sample_id, {_MARKERS} FROM g),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR marker IN ({_MARKERS})))
+SELECT sample_id, marker, count(*) FILTER (WHERE isfinite(value))::BIGINT AS n,
+       count(*) FILTER (WHERE value IS NULL OR NOT isfinite(value))::BIGINT AS n_bad,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean, stddev_samp(value) FILTER (WHERE isfinite(value)) AS stddev,
+       min(value) FILTER (WHERE isfinite(value)) AS min, max(value) FILTER (WHERE isfinite(value)) AS max
+FROM l GROUP BY sample_id, marker
+"""
+
+MARKER_CORRELATION_SQL = f"""
+WITH g AS (SELECT * FROM measurements WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+names AS (SELECT unnest(['cd48', 'ly6g', 'cd117', 'sca1', 'cd11b', 'cd150', 'cd11c', 'b220', 'ly6c', 'cd115',
+                         'cd135', 'cd3_cd19_nk11', 'cd16_cd32', 'cd45']) AS marker,
+                 generate_subscripts(['cd48', 'ly6g', 'cd117', 'sca1', 'cd11b', 'cd150', 'cd11c', 'b220', 'ly6c',
+                                      'cd115', 'cd135', 'cd3_cd19_nk11', 'cd16_cd32', 'cd45'], 1) AS pos),
+r AS MATERIALIZED (SELECT row_number() OVER () AS rid, {_MARKERS} FROM g),
+l AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (value FOR marker IN ({_MARKERS}))),
+p AS (SELECT a.marker AS marker_a, b.marker AS marker_b, la.value AS va, lb.value AS vb
+      FROM names a JOIN names b ON a.pos < b.pos
+      JOIN l la ON la.marker = a.marker JOIN l lb ON lb.marker = b.marker AND lb.rid = la.rid
+      WHERE isfinite(la.value) AND isfinite(lb.value))
+SELECT a.marker AS marker_a, b.marker AS marker_b, count(p.va)::BIGINT AS n,
+       CASE WHEN count(p.va) >= 2 AND var_pop(p.va) > 0 AND var_pop(p.vb) > 0 THEN corr(p.va, p.vb) END AS r
+FROM names a JOIN names b ON a.pos < b.pos
+LEFT JOIN p ON p.marker_a = a.marker AND p.marker_b = b.marker
+GROUP BY a.marker, b.marker
+"""

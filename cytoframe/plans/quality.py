@@ -259,3 +259,38 @@ SELECT file_name,
        count(*) FILTER (WHERE line = '')::BIGINT AS n_empty
 FROM measurement_lines, h GROUP BY file_name
 """
+
+FILE_EVENT_COUNT_CHECK_SQL = """
+WITH f AS (SELECT file_name, count(*)::BIGINT AS deliveries,
+                  arg_min(n_events, (arrived_at, delivery_id)) AS declared,
+                  arg_min(landing, (arrived_at, delivery_id)) AS landing
+           FROM acquisition_files GROUP BY file_name),
+t AS (SELECT source_file AS file_name, count(DISTINCT event_no) AS n FROM measurements GROUP BY source_file),
+c AS (SELECT file_name, count(*) AS n FROM measurement_lines
+      WHERE regexp_replace(line, '\\r$', '') <> ''
+        AND lower(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', ''))
+            <> lower('sample,FSC-A,SSC-A,CD48,Ly6G,CD117,SCA1,CD11b,CD150,CD11c,B220,Ly6C,CD115,CD135,CD3/CD19/NK11,CD16/CD32,CD45')
+      GROUP BY file_name)
+SELECT f.file_name, f.landing, f.deliveries, f.declared,
+       (CASE WHEN f.landing = 'table' THEN coalesce(t.n, 0) ELSE coalesce(c.n, 0) END)::BIGINT AS actual,
+       f.declared = (CASE WHEN f.landing = 'table' THEN coalesce(t.n, 0) ELSE coalesce(c.n, 0) END) AS matches
+FROM f LEFT JOIN t USING (file_name) LEFT JOIN c USING (file_name)
+"""
+
+QUARANTINE_BAD_LINES_SQL = r"""
+WITH s AS (SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS t FROM measurement_lines),
+k AS (SELECT *, string_split(t, ',') AS f FROM s
+      WHERE t <> '' AND lower(regexp_replace(t, '^\x{FEFF}', '')) <>
+            lower('sample,FSC-A,SSC-A,CD48,Ly6G,CD117,SCA1,CD11b,CD150,CD11c,B220,Ly6C,CD115,CD135,CD3/CD19/NK11,CD16/CD32,CD45')),
+v AS (SELECT *, [i FOR i IN range(2, 18)
+                 IF NOT (CASE WHEN i <= 3
+                              THEN regexp_full_match(f[i], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[i]) AS INTEGER) IS NOT NULL
+                              ELSE regexp_full_match(f[i], ' *[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *')
+                         END)] AS bad FROM k)
+SELECT file_name, line_no,
+       CASE WHEN len(f) <> 17 THEN 'fields'
+            ELSE ['sample', 'FSC-A', 'SSC-A', 'CD48', 'Ly6G', 'CD117', 'SCA1', 'CD11b', 'CD150', 'CD11c', 'B220',
+                  'Ly6C', 'CD115', 'CD135', 'CD3/CD19/NK11', 'CD16/CD32', 'CD45'][bad[1]] END AS reason,
+       line
+FROM v WHERE len(f) <> 17 OR len(bad) > 0
+"""

@@ -242,8 +242,7 @@ def cluster_marker_profile(spark: SparkSession, root: str, model_id: str = DEFAU
 SCORED_CELLS_SQL = """
 m AS (SELECT cluster_id, n_points, x AS cx, y AS cy, z AS cz FROM saved_models
       WHERE model_id = 'km3-default-2026w10'),
-p AS MATERIALIZED (SELECT row_number() OVER () AS pid, source_file, event_no, sample_id,
-                          ly6c AS x, cd11b AS y, sca1 AS z
+p AS MATERIALIZED (SELECT row_number() OVER () AS pid, *, ly6c AS x, cd11b AS y, sca1 AS z
                    FROM measurements
                    WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
                      AND ly6c IS NOT NULL AND cd11b IS NOT NULL AND sca1 IS NOT NULL),
@@ -330,3 +329,78 @@ km(rnd, cluster_id, n_points, x, y, z) AS (
   GROUP BY rnd, cluster_id)
 SELECT cluster_id::INT AS cluster_id, n_points, x, y, z FROM km WHERE rnd = 10
 """
+
+
+def _marker_case(position: int) -> str:
+    """SQL picking the measurement column named at `position` (1-based) of a model's markers text."""
+    whens = " ".join(f"WHEN '{c}' THEN c.{c}" for c in MARKER_COLUMNS)
+    return f"CASE split_part(sm.markers, ',', {position}) {whens} END"
+
+
+# Every saved model scored on the current cells, each on its own markers.
+ALL_MODELS_SCORED_SQL = f"""
+mk AS (SELECT DISTINCT model_id, markers FROM saved_models),
+c AS MATERIALIZED (SELECT row_number() OVER () AS pid, * FROM measurements
+                   WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+p AS (SELECT sm.model_id, c.pid, {_marker_case(1)} AS x, {_marker_case(2)} AS y, {_marker_case(3)} AS z
+      FROM c CROSS JOIN mk sm),
+p2 AS (SELECT * FROM p WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL),
+d AS (SELECT p2.model_id, p2.pid, s.cluster_id,
+             sqrt((p2.x - s.x) * (p2.x - s.x) + (p2.y - s.y) * (p2.y - s.y) + (p2.z - s.z) * (p2.z - s.z)) AS dist
+      FROM p2 JOIN saved_models s USING (model_id)),
+best AS (SELECT * FROM d WHERE isfinite(dist)
+         QUALIFY row_number() OVER (PARTITION BY model_id, pid ORDER BY dist, cluster_id) = 1),
+sc AS (SELECT p2.model_id, p2.pid, best.cluster_id, best.dist FROM p2 LEFT JOIN best USING (model_id, pid))
+"""
+
+CLUSTER_INERTIA_BY_MODEL_SQL = f"""
+WITH {ALL_MODELS_SCORED_SQL},
+k AS (SELECT model_id, count(*)::BIGINT AS k FROM saved_models GROUP BY model_id),
+a AS (SELECT model_id, count(cluster_id)::BIGINT AS n_assigned, count(*) FILTER (WHERE cluster_id IS NULL)::BIGINT AS n_unassigned,
+             coalesce(sum(dist * dist), 0.0) AS inertia, avg(dist) AS mean_distance,
+             count(DISTINCT cluster_id) AS used FROM sc GROUP BY model_id)
+SELECT k.model_id, k.k, coalesce(a.n_assigned, 0)::BIGINT AS n_assigned, coalesce(a.n_unassigned, 0)::BIGINT AS n_unassigned,
+       coalesce(a.inertia, 0.0) AS inertia, a.mean_distance, (k.k - coalesce(a.used, 0))::BIGINT AS empty_clusters
+FROM k LEFT JOIN a USING (model_id)
+"""
+
+CLUSTER_MARKER_PROFILE_SQL = f"""
+WITH {SCORED_CELLS_SQL},
+w AS (SELECT cluster_id, {", ".join(MARKER_COLUMNS)} FROM s),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR marker IN ({", ".join(MARKER_COLUMNS)})))
+SELECT cluster_id, marker, count(*) FILTER (WHERE isfinite(value))::BIGINT AS n_finite,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean, stddev_samp(value) FILTER (WHERE isfinite(value)) AS stddev
+FROM l GROUP BY cluster_id, marker
+"""
+
+CLUSTER_COMPOSITION_BY_RESEARCHER_SQL = f"""
+WITH {SCORED_CELLS_SQL},
+e AS (SELECT sample_id, unnest(string_split(regexp_replace(coalesce(researchers, ''), '(; )+$', ''), '; ')) AS researcher
+      FROM experiments),
+c AS (SELECT researcher, cluster_id, count(*)::BIGINT AS n_cells FROM s JOIN e USING (sample_id) GROUP BY ALL)
+SELECT researcher, cluster_id, n_cells, n_cells / sum(n_cells) OVER (PARTITION BY researcher) AS fraction FROM c
+"""
+
+CLUSTER_SHARE_BY_MONTH_SQL = f"""
+WITH {SCORED_CELLS_SQL},
+c AS (SELECT date_trunc('month', timezone('UTC', acquired_at))::DATE AS month, cluster_id, count(*)::BIGINT AS n_cells
+      FROM s GROUP BY ALL)
+SELECT month, cluster_id, n_cells, n_cells / sum(n_cells) OVER (PARTITION BY month) AS share FROM c
+"""
+
+ITERATE_FROM_SAVED_MODEL_SQL = f"""
+WITH RECURSIVE {SCORED_CELLS_SQL},
+start AS (SELECT cluster_id, n_points, cx AS x, cy AS y, cz AS z FROM m),
+km(rnd, cluster_id, n_points, x, y, z) AS (
+  SELECT 0, cluster_id, n_points, x, y, z FROM start
+  UNION ALL
+  SELECT rnd + 1, cluster_id, count(*)::BIGINT, sum(px) / count(*), sum(py) / count(*), sum(pz) / count(*)
+  FROM (SELECT *, row_number() OVER (PARTITION BY rnd, pid ORDER BY d, cluster_id) AS pick
+        FROM (SELECT k.rnd, k.cluster_id, p.pid, p.x AS px, p.y AS py, p.z AS pz,
+                     sqrt((p.x - k.x) * (p.x - k.x) + (p.y - k.y) * (p.y - k.y) + (p.z - k.z) * (p.z - k.z)) AS d
+              FROM p CROSS JOIN km k WHERE k.rnd < 10)
+        WHERE isfinite(d))
+  WHERE pick = 1
+  GROUP BY rnd, cluster_id)
+SELECT cluster_id::INT AS cluster_id, n_points, x, y, z FROM km WHERE rnd = 10
+"""

@@ -49,7 +49,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9) if abs(v) < 1e15 else v
+        return float(f"{v:.9g}")
     if isinstance(v, datetime.datetime):
         return round(v.timestamp(), 6)
     return v
