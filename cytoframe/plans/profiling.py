@@ -154,3 +154,11 @@ FROM names a JOIN names b ON a.pos < b.pos
 LEFT JOIN p ON p.marker_a = a.marker AND p.marker_b = b.marker
 GROUP BY a.marker, b.marker
 """
+
+MARKER_VALUES_LONG_SQL = f"""
+WITH g AS (SELECT * FROM measurements WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+w AS (SELECT source_file, event_no, sample_id, {_MARKERS} FROM g),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR col IN ({_MARKERS})))
+SELECT l.source_file, l.event_no, l.sample_id, p.column_name AS marker, p.fluorochrome, l.value
+FROM l JOIN panel_markers p ON p.kind = 'marker' AND replace(lower(p.column_name), '/', '_') = l.col
+"""
