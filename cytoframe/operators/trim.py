@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from cytoframe.functions.geometry import distance, nearest_centroid
 from cytoframe.operators.kmeans import Model
 from cytoframe.schema import KEEP_FRACTION
+from cytoframe.session import checkpoint_root
 
 TUPLE_COLS = ["distance", "x", "y", "z"]
 
@@ -81,6 +82,7 @@ def quota_of(stored: int, keep: float = KEEP_FRACTION) -> int:
 class TrimPlan:
     """Per group: stored size, quota, live cells and the band that settles the boundary."""
     groups: list  # (group key tuple, stored, quota, live, lo, hi, below)
+    partitions: int = 1  # partitions of the scored cells
 
 
 def _key_match(group_cols: Sequence[str], key: tuple) -> Column:
@@ -194,24 +196,18 @@ def split_by_quota(spark: SparkSession, scored: DataFrame, plan: TrimPlan,
 
 def trimmed_then(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str], keep: float,
                  use, accuracy: int = 100000):
-    """Trim, persist the kept cells, release the scored ones, and call use(kept).
+    """Trim, persist the kept cells and call use(kept); the kept cells are released afterwards.
 
-    The scored cells stay persisted while the kept set is computed from them
-    (once, not once per piece), then only the kept cells stay in memory.
+    The kept cells are a union of three pieces; they are coalesced (no
+    shuffle) back to the partition count of the scored cells so that every
+    later pass over them runs one task per original partition.
     """
-    cached = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    kept_cached = None
+    kept, _, plan = trim(spark, scored, group_cols, keep, accuracy)
+    kept_cached = kept.coalesce(plan.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        plan = plan_trim(cached, group_cols, keep, accuracy)
-        kept, _ = split_by_quota(spark, cached, plan, group_cols)
-        kept_cached = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        kept_cached.count()
-        cached.unpersist()
         return use(kept_cached)
     finally:
-        cached.unpersist()
-        if kept_cached is not None:
-            kept_cached.unpersist()
+        kept_cached.unpersist()
 
 
 def trim(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str] = ("cluster_id",),
@@ -219,13 +215,14 @@ def trim(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str] = ("c
     """Split scored cells into (kept, dropped) by each group's quota.
 
     `scored` needs group_cols, n_points (stored size), distance, x, y, z.
-    Cluster -1 (no finite distance) keeps nothing.  The statistics passes run
-    over a persisted copy; the returned frames recompute from `scored`.
+    Cluster -1 (no finite distance) keeps nothing.  The scored cells are
+    checkpointed once to the shared checkpoint folder; the statistics passes
+    and both returned frames read that copy, so scoring runs once and the
+    returned frames carry no lineage back to the scan.
     """
-    cached = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        plan = plan_trim(cached, group_cols, keep, accuracy)
-        kept, dropped = split_by_quota(spark, scored, plan, group_cols)
-    finally:
-        cached.unpersist()
+    checkpoint_root(spark)
+    saved = scored.checkpoint()
+    plan = plan_trim(saved, group_cols, keep, accuracy)
+    plan.partitions = max(1, saved.rdd.getNumPartitions())
+    kept, dropped = split_by_quota(spark, saved, plan, group_cols)
     return kept, dropped, plan
