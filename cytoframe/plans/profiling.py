@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,26 +61,66 @@ def marker_histogram(spark: SparkSession, root: str, width: float = 0.25) -> Dat
             .select("marker", "bin", (F.col("bin") * F.lit(width)).alias("lower"), "n_cells"))
 
 
+PAIR_MOMENTS_SCHEMA = ("pair int, n long, mean_a double, mean_b double, m2_a double, m2_b double, "
+                       "c_ab double, lo_a double, hi_a double, lo_b double, hi_b double")
+PAIR_MOMENTS_SCHEMA_COLUMNS = [f.split()[0] for f in PAIR_MOMENTS_SCHEMA.split(", ")]
+
+
+def _pair_moments(markers: Sequence[str]):
+    """Per Arrow batch: count, means, centred sums of squares and co-moment of every marker pair."""
+    pairs = list(combinations(range(len(markers)), 2))
+
+    def moments(batches):
+        for pdf in batches:
+            values = pdf[list(markers)].to_numpy(dtype="float64", na_value=np.nan)
+            finite = np.isfinite(values)
+            rows = []
+            for i, (a, b) in enumerate(pairs):
+                keep = finite[:, a] & finite[:, b]
+                n = int(keep.sum())
+                if n == 0:
+                    continue
+                va, vb = values[keep, a], values[keep, b]
+                ma, mb = va.mean(), vb.mean()
+                da, db = va - ma, vb - mb
+                rows.append((i, n, ma, mb, float(da @ da), float(db @ db), float(da @ db),
+                             va.min(), va.max(), vb.min(), vb.max()))
+            yield pd.DataFrame(rows, columns=PAIR_MOMENTS_SCHEMA_COLUMNS)
+    return moments
+
+
 def marker_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of markers over gated cells where both are finite.
 
-    Each cell yields its 91 (pair, a, b) values inside the map stage and a
-    grouped aggregate per pair combines partial moments map-side, so only 91
-    rows per task reach the shuffle.
+    Each task reduces its Arrow batches to 91 rows of pairwise moments with
+    numpy; Spark then merges the moments of all batches with the parallel
+    variance formula (two small aggregates over 91 rows per batch).  r is
+    null when fewer than two values exist or a marker is constant.
     """
-    gated = scatter_gate(tables.measurements(spark, root, spread_small=True))
+    gated = scatter_gate(tables.measurements(spark, root, spread_small=True)).select(*MARKER_COLUMNS)
     pairs = list(combinations(MARKER_COLUMNS, 2))
-    rows = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
-                     for i, (a, b) in enumerate(pairs)])
-    long = gated.select(F.inline(rows)).where(is_finite(F.col("a")) & is_finite(F.col("b")))
-    stats = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("a", "b").alias("r"),
-        F.var_pop("a").alias("va"), F.var_pop("b").alias("vb"))
+    parts = gated.mapInPandas(_pair_moments(MARKER_COLUMNS), PAIR_MOMENTS_SCHEMA)
+    totals = parts.groupBy("pair").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean_a")) / F.sum("n")).alias("mean_a"),
+        (F.sum(F.col("n") * F.col("mean_b")) / F.sum("n")).alias("mean_b"),
+        F.min("lo_a").alias("lo_a"), F.max("hi_a").alias("hi_a"),
+        F.min("lo_b").alias("lo_b"), F.max("hi_b").alias("hi_b"))
+    p = parts.alias("p").join(totals.alias("t"), "pair")
+    da = F.col("p.mean_a") - F.col("t.mean_a")
+    db = F.col("p.mean_b") - F.col("t.mean_b")
+    merged = p.groupBy("pair").agg(
+        F.first("t.n").alias("n"),
+        F.sum(F.col("p.m2_a") + F.col("p.n") * da * da).alias("m2_a"),
+        F.sum(F.col("p.m2_b") + F.col("p.n") * db * db).alias("m2_b"),
+        F.sum(F.col("p.c_ab") + F.col("p.n") * da * db).alias("c_ab"),
+        F.first(F.col("t.lo_a") < F.col("t.hi_a")).alias("varies_a"),
+        F.first(F.col("t.lo_b") < F.col("t.hi_b")).alias("varies_b"))
+    r = F.when((F.col("n") >= 2) & F.col("varies_a") & F.col("varies_b"),
+               F.col("c_ab") / F.sqrt(F.col("m2_a") * F.col("m2_b")))
     names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
                                   "pair int, marker_a string, marker_b string")
-    return names.join(F.broadcast(stats), "pair", "left").select(
-        "marker_a", "marker_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.when((F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0), F.col("r")).alias("r"))
+    return names.join(F.broadcast(merged.select("pair", "n", r.alias("r"))), "pair", "left").select(
+        "marker_a", "marker_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 
 
 def marker_quantiles_by_sample(spark: SparkSession, root: str, markers: Sequence[str] | None = None,

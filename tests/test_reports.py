@@ -49,3 +49,33 @@ def test_quantiles_are_values_within_the_rank_bound(spark, sf0001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_pair_moments_merge_to_exact_correlation(spark):
+    import numpy as np
+    import pandas as pd
+    from itertools import combinations
+    from cytoframe.plans.profiling import _pair_moments
+
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=500)
+    b = 0.5 * a + rng.normal(size=500)
+    c = np.full(500, 2.0)
+    a[::37] = np.nan
+    b[::41] = np.inf
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c})
+    batches = [pdf.iloc[i:i + 64] for i in range(0, 500, 64)]
+    parts = pd.concat(list(_pair_moments(["a", "b", "c"])(iter(batches))))
+    ab = parts[parts.pair == 0]
+    n = ab.n.sum()
+    ma = (ab.n * ab.mean_a).sum() / n
+    mb = (ab.n * ab.mean_b).sum() / n
+    m2a = (ab.m2_a + ab.n * (ab.mean_a - ma) ** 2).sum()
+    m2b = (ab.m2_b + ab.n * (ab.mean_b - mb) ** 2).sum()
+    cab = (ab.c_ab + ab.n * (ab.mean_a - ma) * (ab.mean_b - mb)).sum()
+    keep = np.isfinite(a) & np.isfinite(b)
+    assert n == keep.sum()
+    assert abs(cab / np.sqrt(m2a * m2b) - np.corrcoef(a[keep], b[keep])[0, 1]) < 1e-12
+    constant = parts[parts.pair == 1]
+    assert (constant.lo_b == constant.hi_b).all()
+    assert list(combinations(range(3), 2)) == [(0, 1), (0, 2), (1, 2)]
