@@ -23,29 +23,37 @@ def distance(x: Column, y: Column, z: Column, cx: float, cy: float, cz: float) -
     return F.sqrt(dx * dx + dy * dy + dz * dz)
 
 
-def nearest_of(distances: Sequence[tuple[int, int, Column]]) -> Column:
-    """Struct (distance, cluster_id, n_points) of the least of (cluster_id, n_points, distance) candidates.
-
-    Candidates come in ascending cluster_id; the first one whose distance
-    equals the least wins, so ties go to the lowest id.  Spark orders NaN
-    above every number and `least` skips nulls, so a NaN or null distance
-    never wins.  When the least distance is not finite (no candidates, all
-    NaN or infinite) the cell gets cluster -1, size 0 and the largest double.
-    Everything is scalar double arithmetic inside whole-stage codegen.
+def nearest_of(distances: Sequence[tuple]) -> Column:
+    """Struct (distance, rank, cluster_id, n_points) of the least of (cluster_id, n_points, distance) candidates.
+
+    Ids and sizes are literals or columns.  The least distance wins and ties
+    go to the lowest cluster_id.  Spark
+    orders NaN above every number, so a NaN distance never wins; a null
+    distance (a centroid that no longer exists) is no candidate.  When no
+    distance is finite the fallback candidate (largest double, cluster -1,
+    size 0) wins, and its rank field keeps it behind a real centroid at that
+    same distance.  The choice is one `least` over structs: a single
+    expression inside whole-stage codegen that later projections read
+    without recomputing it.
     """
-    if not distances:
-        return F.struct(F.lit(MAX_DOUBLE).alias("distance"), F.lit(-1).alias("cluster_id"),
-                        F.lit(0).cast("bigint").alias("n_points"))
-    least = F.least(*[d for _, _, d in distances]) if len(distances) > 1 else distances[0][2]
-    valid = least <= F.lit(MAX_DOUBLE)
-    cid = n = None
-    for c, size, d in distances:
-        hit = valid & (d == least)
-        cid = F.when(hit, F.lit(int(c))) if cid is None else cid.when(hit, F.lit(int(c)))
-        n = F.when(hit, F.lit(int(size))) if n is None else n.when(hit, F.lit(int(size)))
-    return F.struct(F.when(valid, least).otherwise(F.lit(MAX_DOUBLE)).alias("distance"),
-                    cid.otherwise(F.lit(-1)).alias("cluster_id"),
-                    n.otherwise(F.lit(0)).cast("bigint").alias("n_points"))
+    def value(v, kind):
+        return v.cast(kind) if isinstance(v, Column) else F.lit(int(v)).cast(kind)
+
+    ordered = sorted(distances, key=lambda c: c[0]) if all(not isinstance(c[0], Column) for c in distances) \
+        else list(distances)
+    candidates = [
+        F.when(d.isNotNull(), F.struct(d.alias("distance"), F.lit(0).alias("rank"),
+                                       value(cid, "int").alias("cluster_id"),
+                                       value(n, "bigint").alias("n_points")))
+        for cid, n, d in ordered
+    ]
+    fallback = F.struct(
+        F.lit(MAX_DOUBLE).alias("distance"),
+        F.lit(1).alias("rank"),
+        F.lit(-1).alias("cluster_id"),
+        F.lit(0).cast("bigint").alias("n_points"),
+    )
+    return F.least(*candidates, fallback)
 
 
 def nearest_centroid(x: Column, y: Column, z: Column, centroids: Sequence) -> Column:

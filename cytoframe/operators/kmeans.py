@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoframe.functions.draws import seeded_uniform
-from cytoframe.functions.geometry import nearest_centroid
+from cytoframe.functions.geometry import nearest_centroid, nearest_of
 from cytoframe.schema import MODEL_SCHEMA
 
 Model = list  # list of (cluster_id, n_points, x, y, z)
@@ -106,10 +106,11 @@ def _model_from_rows(rows) -> Model:
                    for r in rows), key=lambda c: c[0])
 
 
-# Up to this many centroids a round is one global aggregate of per-centroid
-# conditional sums (one row per task crosses the network); beyond it, a
-# grouped aggregate keeps the plan size constant.
-WIDE_ROUND_LIMIT = 64
+# For a single model of up to this many centroids a round is one global
+# aggregate of per-centroid conditional sums (one row per task crosses the
+# network).  Larger models, and several models at once, use a grouped
+# aggregate, whose plan size does not grow with the number of centroids.
+WIDE_ROUND_LIMIT = 16
 
 
 def _next_models(assigned: DataFrame, keyed: Mapping[str, Model]) -> dict[str, Model]:
@@ -117,7 +118,7 @@ def _next_models(assigned: DataFrame, keyed: Mapping[str, Model]) -> dict[str, M
     slots = [(key, c[0]) for key, m in keyed.items() for c in m]
     new = {key: [] for key in keyed}
     single = list(keyed) == [None]
-    if len(slots) <= WIDE_ROUND_LIMIT:
+    if single and len(slots) <= WIDE_ROUND_LIMIT:
         cid = F.col("nearest.cluster_id")
         aggs = []
         for i, (key, c) in enumerate(slots):
@@ -167,35 +168,60 @@ def fit(points: DataFrame, model: Model, rounds: int, until_stable: bool = False
         cached.unpersist()
 
 
-def keyed_nearest(models: Mapping[str, Model]) -> Column:
-    """Nearest-centroid struct for points carrying a `model_key` column."""
-    expr = None
+def centroid_table(spark: SparkSession, models: Mapping[str, Model], width: int) -> DataFrame:
+    """One row per model key with `width` centroid slots (id, size, x, y, z); empty slots are null."""
+    fields = ["model_key string"] + [f"i{j} int, n{j} bigint, x{j} double, y{j} double, z{j} double"
+                                     for j in range(width)]
+    rows = []
     for key, model in models.items():
-        nc = nearest_centroid(F.col("x"), F.col("y"), F.col("z"), model)
-        expr = F.when(F.col("model_key") == F.lit(key), nc) if expr is None else expr.when(
-            F.col("model_key") == F.lit(key), nc)
-    return expr
+        slots = [v for c in sorted(model) for v in (int(c[0]), int(c[1]), float(c[2]), float(c[3]), float(c[4]))]
+        rows.append((key, *slots, *([None] * (5 * width - len(slots)))))
+    return spark.createDataFrame(rows, ", ".join(fields))
+
+
+def slot_nearest(width: int) -> Column:
+    """Nearest centroid among the slots of a joined centroid_table row (null slots are skipped)."""
+    slots = []
+    for j in range(width):
+        dx, dy, dz = (F.col(a) - F.col(f"{a}{j}") for a in "xyz")
+        slots.append((F.col(f"i{j}"), F.col(f"n{j}"), F.sqrt(dx * dx + dy * dy + dz * dz)))
+    return nearest_of(slots)
 
 
 def iterate_many(points: DataFrame, models: Mapping[str, Model], rounds: int) -> dict[str, Model]:
     """Advance several models at once over points keyed by `model_key`.
 
-    Every round is a single scan and a single aggregate for all models.  A
-    model that has lost every cluster stays empty.
+    The centroids travel as data: a broadcast table with one row per model
+    (the models are given on the Spark driver, so its size is known) joined
+    to the points on model_key.  The generated code is therefore the same in
+    every round and compiles once.  Every round is a single scan and a
+    single grouped aggregate for all models.  A model that has lost every
+    cluster stays empty.
     """
     if rounds < 1:
         raise ValueError("the number of rounds must be at least 1")
+    spark = points.sparkSession
     models = dict(models)
+    width = max([len(m) for m in models.values()] + [1])
     for _ in range(rounds):
         live = {k: m for k, m in models.items() if m}
         if not live:
             break
-        assigned = points.where(F.col("model_key").isin(list(live))).withColumn("nearest", keyed_nearest(live))
+        table = F.broadcast(centroid_table(spark, live, width))
+        assigned = points.join(table, "model_key").select(
+            "model_key", "x", "y", "z", slot_nearest(width).alias("nearest"))
         new = _next_models(assigned, live)
         models = {k: new.get(k, []) for k in models}
     return models
 
 
+def keyed_assign(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Points keyed by `model_key` with the `nearest` struct of their model's centroids."""
+    width = max([len(m) for m in models.values()] + [1])
+    table = F.broadcast(centroid_table(points.sparkSession, {k: m for k, m in models.items() if m}, width))
+    return points.join(table, "model_key").select("model_key", "x", "y", "z", slot_nearest(width).alias("nearest"))
+
+
 def model_frame(spark: SparkSession, model: Model) -> DataFrame:
     """A model as a DataFrame ordered by cluster_id, in one partition."""
     return spark.createDataFrame(model, MODEL_SCHEMA).coalesce(1).sortWithinPartitions("cluster_id")

@@ -100,17 +100,23 @@ def kmeans_k_sweep(spark: SparkSession, root: str, markers: Sequence[str] | None
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = list(kmeans.feature_bounds(cached).first())[:6]
-        starts = {}
         for k in ks:
             _check(k, rounds)
-            frame = kmeans.init_centroids_frame(spark, bounds, k, seed)
-            starts[str(k)] = [tuple(r) for r in frame.orderBy("cluster_id").collect()]
+        starts = {str(k): [] for k in ks}
+        if bounds[0] is not None:
+            frames = None
+            for k in ks:
+                f = kmeans.init_centroids_frame(spark, bounds, k, seed).withColumn("model_key", F.lit(str(k)))
+                frames = f if frames is None else frames.unionByName(f)
+            for r in frames.collect():
+                starts[r["model_key"]].append((r["cluster_id"], r["n_points"], r["x"], r["y"], r["z"]))
+            starts = {key: sorted(m) for key, m in starts.items()}
         keyed = cached.select(F.explode(F.array(*[F.lit(str(k)) for k in ks])).alias("model_key"), "x", "y", "z")
         final = kmeans.iterate_many(keyed, starts, rounds)
         live = {key: m for key, m in final.items() if m}
         errors = {}
         if live:
-            assigned = keyed.where(F.col("model_key").isin(list(live))).withColumn("nearest", kmeans.keyed_nearest(live))
+            assigned = kmeans.keyed_assign(keyed, live)
             errors = {r["model_key"]: r["inertia"] for r in assigned.where(F.col("nearest.cluster_id") != -1)
                       .groupBy("model_key").agg(F.sum(F.col("nearest.distance") * F.col("nearest.distance")).alias("inertia"))
                       .collect()}
