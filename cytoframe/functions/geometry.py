@@ -53,6 +53,8 @@ def nearest_of(distances: Sequence[tuple]) -> Column:
         F.lit(-1).alias("cluster_id"),
         F.lit(0).cast("bigint").alias("n_points"),
     )
+    if not candidates:
+        return fallback
     return F.least(*candidates, fallback)
 
 
