@@ -176,15 +176,16 @@ def _nearest_of_flat(k: int):
 
 
 def kmeans_fit_per_sample(spark: SparkSession, root: str, markers: Sequence[str] | None = None, k: int = 3,
-                          rounds: int = 10, seed: int = 42, broadcast_rows: int = 2_000_000,
+                          rounds: int = 10, seed: int = 42, broadcast_bytes: int = 64 * 1024 * 1024,
                           checkpoint_every: int = 5) -> DataFrame:
     """A separate k-means model for every sample, each started in its own bounding box.
 
     The centroids of all samples form a DataFrame with one row per sample and
     one column per centroid coordinate, so the nearest-centroid choice is a
     codegen expression over joined columns.  It is broadcast to the points
-    while the number of samples is at most `broadcast_rows`; beyond that the
-    join is a shuffle join, with AQE splitting the partition of a hot sample.
+    while its estimated size (samples x (3 k doubles + key)) is at most
+    `broadcast_bytes`; beyond that the join is a shuffle join, with AQE
+    splitting the partition of a hot sample.
     Every `checkpoint_every` rounds the centroids are checkpointed to the
     shared checkpoint folder, which bounds lineage and the work a lost
     executor replays.
@@ -203,9 +204,10 @@ def kmeans_fit_per_sample(spark: SparkSession, root: str, markers: Sequence[str]
         centroids = ids.select("sample_id", F.col("cluster_id").cast("int"),
                                F.lit(0).cast("bigint").alias("n_points"), *coords).checkpoint()
         n_samples = centroids.select("sample_id").distinct().count()
+        small_enough = n_samples * (24 * k + 64) <= broadcast_bytes
         for r in range(1, rounds + 1):
             table = _flat_centroids(centroids, k)
-            if n_samples <= broadcast_rows:
+            if small_enough:
                 table = F.broadcast(table)
             assigned = cached.join(table, "sample_id").select(
                 "sample_id", "x", "y", "z", _nearest_of_flat(k).alias("nearest"))
