@@ -13,6 +13,7 @@ go to the lowest id; a point with no finite distance joins no cluster.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -55,11 +56,31 @@ def init_centroids_frame(spark: SparkSession, bounds: Sequence[float | None], k:
     return ids.select("cluster_id", F.lit(0).cast("bigint").alias("n_points"), *coords)
 
 
+def seeded_start(bounds: Sequence[float | None], k: int, seed: int) -> Model:
+    """The start of init_centroids_frame computed from the six bounds alone.
+
+    The draw depends only on the seed, so once the bounds are known the k
+    centroids follow on the Spark driver with the same md5 rule and the same
+    double arithmetic (lo + u * (hi - lo)), without another Spark job.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    if bounds[0] is None:
+        return []
+    model = []
+    for i in range(1, k + 1):
+        coords = []
+        for j in range(3):
+            u = int(hashlib.md5(f"{seed}:{i}:{j}".encode()).hexdigest()[:8], 16) / 4294967296.0
+            lo, hi = float(bounds[2 * j]), float(bounds[2 * j + 1])
+            coords.append(lo + u * (hi - lo))
+        model.append((i, 0, *coords))
+    return model
+
+
 def init_centroids(spark: SparkSession, points: DataFrame, k: int, seed: int) -> Model:
     """Seeded start for a fit: bounds of the points, then the md5 draw."""
-    b = feature_bounds(points).first()
-    frame = init_centroids_frame(spark, list(b)[:6], k, seed)
-    return [tuple(r) for r in frame.orderBy("cluster_id").collect()]
+    return seeded_start(list(feature_bounds(points).first())[:6], k, seed)
 
 
 def random_centroids(spark: SparkSession, points: DataFrame, k: int) -> Model:

@@ -102,15 +102,7 @@ def kmeans_k_sweep(spark: SparkSession, root: str, markers: Sequence[str] | None
         bounds = list(kmeans.feature_bounds(cached).first())[:6]
         for k in ks:
             _check(k, rounds)
-        starts = {str(k): [] for k in ks}
-        if bounds[0] is not None:
-            frames = None
-            for k in ks:
-                f = kmeans.init_centroids_frame(spark, bounds, k, seed).withColumn("model_key", F.lit(str(k)))
-                frames = f if frames is None else frames.unionByName(f)
-            for r in frames.collect():
-                starts[r["model_key"]].append((r["cluster_id"], r["n_points"], r["x"], r["y"], r["z"]))
-            starts = {key: sorted(m) for key, m in starts.items()}
+        starts = {str(k): kmeans.seeded_start(bounds, k, seed) for k in ks}
         keyed = cached.select(F.explode(F.array(*[F.lit(str(k)) for k in ks])).alias("model_key"), "x", "y", "z")
         final = kmeans.iterate_many(keyed, starts, rounds)
         live = {key: m for key, m in final.items() if m}
@@ -142,14 +134,7 @@ def kmeans_fit_marker_sets(spark: SparkSession, root: str,
     try:
         bounds = {r["model_key"]: list(r)[1:7] for r in cached.groupBy("model_key").agg(
             F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.min("z"), F.max("z")).collect()}
-        starts = {}
-        for t in triples:
-            key = ",".join(t)
-            if key in bounds:
-                frame = kmeans.init_centroids_frame(spark, bounds[key], k, seed)
-                starts[key] = [tuple(r) for r in frame.orderBy("cluster_id").collect()]
-            else:
-                starts[key] = []
+        starts = {",".join(t): kmeans.seeded_start(bounds.get(",".join(t), [None] * 6), k, seed) for t in triples}
         final = kmeans.iterate_many(cached, starts, rounds)
     finally:
         cached.unpersist()
