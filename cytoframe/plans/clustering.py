@@ -53,15 +53,15 @@ def fit_points(spark: SparkSession, points: DataFrame, k: int = 3, rounds: int =
 
 
 def _finish(spark: SparkSession, model: list, output: str | None) -> DataFrame:
+    """The model as a frame, also written as headerless TSV to `output` or a new run folder."""
     frame = kmeans.model_frame(spark, model)
-    if output is not None:
-        write_model_tsv(frame, output)
+    write_model_tsv(frame, output or run_folder(spark, "model"))
     return frame
 
 
 def kmeans_fit(spark: SparkSession, root: str, markers: Sequence[str] | None = None, k: int = 3,
                rounds: int = 10, seed: int = 42, output: str | None = None) -> DataFrame:
-    """Fit k-means on gated cells; with `output`, also write the model as headerless TSV."""
+    """Fit k-means on gated cells and write the model as headerless TSV (an existing path is an error)."""
     model, _ = fit_points(spark, clustering_points(spark, root, markers), k, rounds, seed)
     return _finish(spark, model, output)
 

@@ -133,8 +133,7 @@ def kmeans_trim_refit(spark: SparkSession, root: str, model_id: str = DEFAULT_MO
     model, markers = load_model(tables.saved_models(spark, root), model_id)
     final = refit_points(spark, model_points(spark, root, markers, ()), model, rounds, keep_fraction)
     frame = kmeans.model_frame(spark, final)
-    if output is not None:
-        write_model_tsv(frame, output)
+    write_model_tsv(frame, output or run_folder(spark, "refit-model"))
     return frame
 
 
