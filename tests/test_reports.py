@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from cytoframe.plans import clustering, profiling, refitting
 from cytoframe.sources import tables
