@@ -24,9 +24,23 @@ def source(spark: SparkSession, root: str, name: str, landing: str | None = None
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; progress is kept in `checkpoint`."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available now, then stop; progress is kept in `checkpoint`.
+
+    A new query keeps its state in `state_partitions` partitions (default:
+    the cluster's cores).  A stream plans on a copy of the session taken when
+    it starts, so the setting is applied just for the start and the session's
+    own value is restored; a restarted query keeps the count recorded in its
+    checkpoint.
+    """
+    spark = SparkSession.getActiveSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
