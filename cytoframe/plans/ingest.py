@@ -119,9 +119,13 @@ def merge_deliveries(spark: SparkSession, measurements: DataFrame, deliveries: D
             kept = (current.join(touched, "bucket", "left_semi")
                     .join(incoming.select(*EVENT_KEY), EVENT_KEY, "left_anti"))
             content = kept.unionByName(incoming)
-        staging = f"{state}/staging/merge_no={number}"
-        content.write.mode("overwrite").parquet(staging)
-        _overwrite_partition(spark.read.parquet(staging), f"{state}/table", "bucket")
+        if current is None:
+            _overwrite_partition(content, f"{state}/table", "bucket")
+        else:
+            # The new buckets are read from the table being replaced, so they are staged first.
+            staging = f"{state}/staging/merge_no={number}"
+            content.write.mode("overwrite").parquet(staging)
+            _overwrite_partition(spark.read.parquet(staging), f"{state}/table", "bucket")
         _overwrite_partition(pending.withColumn("merge_no", F.lit(number)), f"{state}/merged", "merge_no")
         return number
     finally:
