@@ -13,13 +13,15 @@ from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import non_null_points, select_markers
 from cytoframe.operators.ranking import rank_within
 from cytoframe.operators.trim import centroid_distances, score, trim, trimmed_then
-from cytoframe.schema import DEFAULT_MODEL_ID, KEEP_FRACTION, MARKER_COLUMNS
+from cytoframe.functions.clock import utc_month
+from cytoframe.schema import DEFAULT_MODEL_ID, KEEP_FRACTION, MARKER_COLUMNS, MARKER_HEADERS
 from cytoframe.session import run_folder
 from cytoframe.sources import rawtext, tables
 from cytoframe.sources.models import (
     checked_model_frame, collect_model, load_all_models, load_model, model_rows, read_model_tsv,
     write_model_tsv)
 from cytoframe.plans.clustering import clustering_points, fit_points
+from cytoframe.plans.profiling import wide_marker_stats
 
 CELL_KEYS = ("source_file", "event_no", "sample_id")
 
@@ -140,7 +142,6 @@ def kmeans_trim_refit_from_files(spark: SparkSession, root: str, model_id: str =
                                  rounds: int = 10, keep_fraction: float = KEEP_FRACTION) -> DataFrame:
     """The refit job over raw measurement text read leniently."""
     model, markers = load_model(tables.saved_models(spark, root), model_id)
-    from cytoframe.schema import MARKER_HEADERS
     headers = [MARKER_HEADERS[MARKER_COLUMNS.index(m)] for m in markers]
     points = scatter_gate(rawtext.scan_lenient(tables.measurement_lines(spark, root), headers))
     final = refit_points(spark, points, model, rounds, keep_fraction)
@@ -218,7 +219,6 @@ def cluster_composition_by_researcher(spark: SparkSession, root: str, model_id:
 
 def cluster_share_by_month(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Monthly share of gated cells in each cluster of a saved model."""
-    from cytoframe.functions.clock import utc_month
     model, markers = load_model(tables.saved_models(spark, root), model_id)
     points = model_points(spark, root, markers, ("acquired_at",))
     scored = score(points.withColumn("month", utc_month(F.col("acquired_at"))), model, ("month",))
@@ -229,7 +229,6 @@ def cluster_share_by_month(spark: SparkSession, root: str, model_id: str = DEFAU
 
 def cluster_marker_profile(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Mean and spread of all fourteen markers within each cluster (-1 included)."""
-    from cytoframe.plans.profiling import wide_marker_stats
     scored, _ = scored_cells(spark, root, model_id, keep=tuple(MARKER_COLUMNS))
     stats = wide_marker_stats(scored, ["cluster_id"])
     return stats.select("cluster_id", "marker", F.col("n").alias("n_finite"), "mean", "stddev")
