@@ -47,6 +47,23 @@ def scatter_gate_report(spark: SparkSession, root: str) -> DataFrame:
     return gate_counts_by_sample(tables.measurements(spark, root))
 
 
+def scatter_gate_by_instrument(spark: SparkSession, root: str) -> DataFrame:
+    """Per instrument and scatter channel: rows, and rows below range, above range or missing.
+
+    instrument is the part of source_file before the first '/'.  Splitting
+    gate failures by channel tells a dim or saturating detector from a
+    failing one; every row counts once per channel, repeats included.
+    """
+    m = tables.measurements(spark, root).select(
+        F.substring_index("source_file", "/", 1).alias("instrument"),
+        F.inline(F.array(F.struct(F.lit("FSC-A").alias("channel"), F.col("fsc_a").alias("value")),
+                         F.struct(F.lit("SSC-A").alias("channel"), F.col("ssc_a").alias("value")))))
+    v = F.col("value")
+    return m.groupBy("instrument", "channel").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(v < 1).alias("n_low"),
+        F.count_if(v > 150000).alias("n_high"), F.count_if(v.isNull()).alias("n_null"))
+
+
 def sample_qc_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sample: rows, files, events, repeated rows, gated rows, bad-marker rows, time span."""
     r = _event_rollup(tables.measurements(spark, root), ["sample_id"])
@@ -294,3 +311,12 @@ SELECT file_name, line_no,
        line
 FROM v WHERE len(f) <> 17 OR len(bad) > 0
 """
+
+SCATTER_GATE_BY_INSTRUMENT_SQL = """
+WITH c AS (SELECT split_part(source_file, '/', 1) AS instrument, 'FSC-A' AS channel, fsc_a AS value FROM measurements
+           UNION ALL
+           SELECT split_part(source_file, '/', 1), 'SSC-A', ssc_a FROM measurements)
+SELECT instrument, channel, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE value < 1)::BIGINT AS n_low,
+       count(*) FILTER (WHERE value > 150000)::BIGINT AS n_high, count(*) FILTER (WHERE value IS NULL)::BIGINT AS n_null
+FROM c GROUP BY instrument, channel
+"""
