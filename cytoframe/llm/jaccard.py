@@ -4,13 +4,13 @@ Sets of one size band split the hash domain into the same number of parts.  The
 content of a part is a signature.  Two sets that differ in at most k shingles
 differ in at most k parts, so of the first k + 1 parts that a set fills, in the
 order of the domain, one is equal in both: similar sets share a signature.
-A few more parts are sent than needed; that many signatures of a set may then
-be too common to use.
+A set sends a twelfth of its size more, so similar sets share that many more.
 
-Equal sets count as one.  Sets that share a signature are compared exactly: all
-of them where up to FEW share it, else each with the first one.  Sets built
-mainly of common signatures, such as members of a large family of copies, are
-then compared with each other wherever the links so far leave them apart.
+Equal sets count as one.  A signature pairs all sets that share it if they are
+up to FEW, else each with the first one.  Pairs that share enough signatures are
+compared exactly.  Only sets with many common signatures, such as members of a
+large family of copies, can have partners beyond these: they are compared with
+each other wherever the links so far leave them apart.
 """
 
 from __future__ import annotations
@@ -61,11 +61,16 @@ def shingle_sets(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return shingle, doc, size, codes.view(np.int64)
 
 
+def extra(size: np.ndarray) -> np.ndarray:
+    """Signatures that similar sets share beyond the first."""
+    return size // 12
+
+
 def signatures(shingle: np.ndarray, doc: np.ndarray, size: np.ndarray):
-    """Signatures, their documents, and how many of a document's may be left out without losing a partner."""
+    """Signatures and their documents; of two similar sets, at least 1 + extra(smaller size) are equal."""
     out = []
     allowed = size // 3  # most shingles in which a set differs from any similar one
-    spare = size // 12 + 1
+    needed = allowed + 1 + extra(size)
     band = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
     for up in (0, 1):  # a larger partner may be in the next band
         pending = (size > 0) & ((up == 0) | (4 * size // 3 >= 2 << band))
@@ -83,38 +88,36 @@ def signatures(shingle: np.ndarray, doc: np.ndarray, size: np.ndarray):
             content = np.add.reduceat(B.mix(h + np.uint64(23)), first)
             filled = np.bincount(d, minlength=len(size))
             rank = np.arange(len(d)) - (np.cumsum(filled) - filled)[d]
-            take = rank < (allowed + 1 + spare)[d]
+            take = rank < needed[d]
             mark = ((band[d] + up) * 16 + level).astype(np.uint64)
-            out.append((B.mix(B.mix(content + part) + mark)[take], d[take],
-                        np.minimum(filled - allowed - 1, spare)[d][take]))
-            pending &= filled <= allowed
+            out.append((B.mix(B.mix(content + part) + mark)[take], d[take]))
+            pending &= filled < needed
             parts = np.minimum(parts * 4, 1 << 31)
-    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def _send(block: B.Block, answers: list[bytes], slices: int):
     if not answers:
         return
     shingle, doc, size, codes = shingle_sets(block)
-    key, d, spare = signatures(shingle, doc, size)
+    key, d = signatures(shingle, doc, size)
     hit = B.estimated_repeated(key, answers, depth=1)
-    key, d, spare = key[hit], d[hit], np.maximum(spare[hit], 0)
+    key, d = key[hit], d[hit]
     order = np.lexsort((codes[d], key))
-    key, d, spare = key[order], d[order], spare[order]
+    key, d = key[order], d[order]
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (codes[d][1:] != codes[d][:-1])
-    key, d, spare = key[new], d[new], spare[new]
+    key, d = key[new], d[new]
     for number, part in B.by_slice(key, slices):
-        own, first = np.unique(d[part], return_index=True)  # each document's facts once
+        own = np.unique(d[part])  # each document's facts once
         yield number, b"".join((
             (part.stop - part.start).to_bytes(8, "little"), len(own).to_bytes(8, "little"), B.pack_sorted(key[part]),
             np.searchsorted(own, d[part]).astype(np.uint16 if len(own) < 1 << 16 else np.uint32).tobytes(),
-            codes[own].tobytes(), size[own].astype(np.uint32).tobytes(),
-            spare[part][first].astype(np.uint32).tobytes()))
+            codes[own].tobytes(), size[own].astype(np.uint32).tobytes()))
 
 
 def _buckets(table: pa.Table):
-    """Signature entries of one slice, sorted by signature and set: bucket starts, sets, sizes, spares, blocks."""
+    """Signature entries of one slice, sorted by signature and set: bucket starts, sets, sizes, blocks."""
     columns = []
     for number, data in zip(table.column("block").to_pylist(), table.column("payload").to_pylist(), strict=True):
         n, m = int.from_bytes(data[:8], "little"), int.from_bytes(data[8:16], "little")
@@ -122,33 +125,46 @@ def _buckets(table: pa.Table):
         at = 16 + 8 * n
         own = np.frombuffer(data, np.uint16 if wide == 2 else np.uint32, n, at)
         at += wide * n
-        code, size, spare = (np.frombuffer(data[at + a * m:at + b * m], t)[own] for a, b, t in
-                             ((0, 8, np.int64), (8, 12, np.uint32), (12, 16, np.uint32)))
-        columns.append((B.unpack_sorted(data[16:16 + 8 * n]), code, size.astype(np.int64), spare.astype(np.int64), np.full(n, number)))
-    key, code, size, spare, block = (np.concatenate(c) for c in zip(*columns, strict=True))
+        code, size = np.frombuffer(data[at:at + 8 * m], np.int64)[own], np.frombuffer(data[at + 8 * m:], np.uint32)[own]
+        columns.append((B.unpack_sorted(data[16:16 + 8 * n]), code, size.astype(np.int64), np.full(n, number)))
+    key, code, size, block = (np.concatenate(c) for c in zip(*columns, strict=True))
     order = np.lexsort((block, code, key))
     key, code = key[order], code[order]
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (code[1:] != code[:-1])
     order = order[new]
-    key, code, size, spare, block = key[new], code[new], size[order], spare[order], block[order]
+    key, code, size, block = key[new], code[new], size[order], block[order]
     edge = np.concatenate(([0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]))
-    return edge, code, size, spare, block
+    return edge, code, size, block
 
 
 def _similar_sizes(size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])
 
 
-def _requests(a: np.ndarray, b: np.ndarray, code: np.ndarray, block: np.ndarray, kind: int = 0):
-    """Ask the blocks that hold the sets of each pair to send both to one place."""
-    if not len(a):
-        return
-    pair = np.unique(np.stack([code[a], code[b], block[a], block[b]], axis=1), axis=0)
-    for own, other, home in ((0, 1, 2), (1, 0, 3)):
-        order = np.argsort(pair[:, home], kind="stable")
-        for rows in np.split(pair[order], np.flatnonzero(np.diff(pair[order][:, home])) + 1):
-            yield kind, int(rows[0, home]), bytes([own]) + np.ascontiguousarray(rows[:, [own, other]]).tobytes()
+def _requests(pairs: np.ndarray, code: np.ndarray, size: np.ndarray, block: np.ndarray, rest: bool):
+    """Tell the blocks that hold the sets of each pair how many signatures they share here, and need to share."""
+    a, b, count = pairs
+    least = extra(np.minimum(size[a], size[b]))
+    # Sets that rarely have common signatures share a quarter of the extra ones elsewhere, the others the rest here.
+    need = least - least // 4 + 1 if rest else least // 4 + 1
+    rows = np.stack([code[a], code[b], count, need, block[a], block[b]], axis=1)
+    for side in (0, 1):
+        order = np.argsort(rows[:, 4 + side], kind="stable")
+        own = rows[order]
+        for some in np.split(own, np.flatnonzero(np.diff(own[:, 4 + side])) + 1) if len(own) else ():
+            yield 0, int(some[0, 4 + side]), bytes([side]) + np.ascontiguousarray(some[:, :4]).tobytes()
+
+
+def _count_pairs(pairs: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Add up the counts of equal pairs (two places and a count in each column), smaller code first."""
+    a, b, count = pairs
+    swap = code[a] > code[b]
+    a, b = np.where(swap, b, a), np.where(swap, a, b)
+    order = np.lexsort((code[b], code[a]))
+    a, b, count = a[order], b[order], count[order]
+    first = np.flatnonzero((np.diff(code[a], prepend=0) != 0) | (np.diff(code[b], prepend=0) != 0) | (np.arange(len(a)) == 0))
+    return np.stack([a[first], b[first], np.add.reduceat(count, first)]) if len(first) else pairs
 
 
 def _table(rows: list[tuple]) -> pa.Table:
@@ -158,7 +174,7 @@ def _table(rows: list[tuple]) -> pa.Table:
 
 def _candidates(number: int, table: pa.Table, parts: int) -> pa.Table:
     """Pairs to compare (kind 0), and the sets of too common signatures (kind 1)."""
-    edge, code, size, spare, block = _buckets(table)
+    edge, code, size, block = _buckets(table)
     length = np.diff(edge)
     lefts, rights = [], []
     for m in range(2, FEW + 1):
@@ -172,23 +188,26 @@ def _candidates(number: int, table: pa.Table, parts: int) -> pa.Table:
     member = np.flatnonzero(many & (hub != np.arange(len(code))))
     a, b = np.concatenate([*lefts, hub[member]]), np.concatenate([*rights, member])
     fits = _similar_sizes(size, a, b)
-    out = list(_requests(a[fits], b[fits], code, block))
+    pairs = np.stack([a[fits], b[fits], np.ones(fits.sum(), np.int64)])
+    out = list(_requests(_count_pairs(pairs, code), code, size, block, rest=False))
     common, first, count = np.unique(code[many], return_index=True, return_counts=True)
     place = common.view(np.uint64)
     for part, rows in B.by_slice(place[np.argsort(place)], parts) if len(common) else ():
         order = np.argsort(place)[rows]
         out.append((1, part, b"".join((number.to_bytes(8, "little"), common[order].tobytes(), count[order].astype(np.int64).tobytes(),
-                                       spare[many][first][order].tobytes()))))
+                                       size[many][first][order].tobytes()))))
     return _table(out)
 
 
 def _emit(block: B.Block, answers: list[bytes], parts: int) -> pa.Table:
-    """Send the text of each requested set to where it meets its partner, once for each place."""
-    wanted = defaultdict(set)
+    """Send the text of each set to where it meets those that share enough signatures, once for each place."""
+    wanted, shared = defaultdict(set), defaultdict(int)
     for data in answers:
-        for own, other in np.frombuffer(data, np.int64, -1, 1).reshape(-1, 2).tolist():
-            hub, member = (own, other) if data[0] == 0 else (other, own)
-            wanted[(hub ^ member % 64 * SPREAD) % parts].add((hub, member, own))
+        for hub, member, count, need in np.frombuffer(data, np.int64, -1, 1).reshape(-1, 4).tolist():
+            shared[data[0], hub, member, need] += count
+    for (side, hub, member, need), count in shared.items():
+        if count >= need:
+            wanted[(hub ^ member % 64 * SPREAD) % parts].add((hub, member, member if side else hub))
     codes = shingle_sets(block)[3] if wanted else np.zeros(0, np.int64)
     index = dict(zip(codes[::-1].tolist(), range(len(codes) - 1, -1, -1), strict=True))
     squeeze = zstandard.ZstdCompressor(level=3)
@@ -231,13 +250,11 @@ def _compare(blocks: DataFrame, requests: DataFrame, parts: int) -> DataFrame:
 def _apart(left: pa.Table, right: pa.Table) -> pa.Table:
     """Tell each slice its sets built mainly of common signatures, with their labels."""
     parts = [np.frombuffer(p, np.int64, -1, 8).reshape(3, -1) for p in left.column("payload").to_pylist()]
-    code, count, spare = np.concatenate(parts, axis=1) if parts else np.zeros((3, 0), np.int64)
+    code, count, size = np.concatenate(parts, axis=1) if parts else np.zeros((3, 0), np.int64)
     if not len(code):
         return _table([])
-    known, at = np.unique(code, return_inverse=True)
-    most = np.full(len(known), np.iinfo(np.int64).max)
-    np.minimum.at(most, at, spare)
-    bound = np.bincount(at, weights=count) > 3 * most // 4
+    known, first, at = np.unique(code, return_index=True, return_inverse=True)
+    bound = np.bincount(at, weights=count) > extra(size[first]) // 2
     label = dict(zip(right.column("node").to_pylist(), right.column("label").to_pylist(), strict=True))
     labels = np.array([label.get(c, c) for c in known.tolist()], np.int64)
     rows = []
@@ -255,7 +272,7 @@ def _rest(left: pa.Table, right: pa.Table) -> pa.Table:
         return _table([])
     code_label = np.concatenate([np.frombuffer(p, np.int64).reshape(2, -1) for p in right.column("payload").to_pylist()], axis=1)
     code_label = code_label[:, np.argsort(code_label[0])]
-    edge, code, size, _, block = _buckets(left)
+    edge, code, size, block = _buckets(left)
     hot = B.contains(code_label[0], code)
     label = code_label[1][np.minimum(np.searchsorted(code_label[0], code), code_label.shape[1] - 1)]
     rows = []
@@ -268,20 +285,12 @@ def _rest(left: pa.Table, right: pa.Table) -> pa.Table:
                 other = own[i + 1:stop]
                 other = other[label[other] != label[own[i]]]
                 if len(other):
-                    rows.append(np.stack([np.full(len(other), own[i]), other]))
+                    rows.append(np.stack([np.full(len(other), own[i]), other, np.ones(len(other), np.int64)]))
         if len(rows) > 4096:
-            rows = [_unique_pairs(rows, code)]
+            rows = [_count_pairs(np.concatenate(rows, axis=1), code)]
     if not rows:
         return _table([])
-    a, b = _unique_pairs(rows, code)
-    swap = code[a] > code[b]
-    return _table(list(_requests(np.where(swap, b, a), np.where(swap, a, b), code, block)))
-
-
-def _unique_pairs(rows: list[np.ndarray], code: np.ndarray) -> np.ndarray:
-    pairs = np.concatenate(rows, axis=1)
-    _, first = np.unique(np.stack([np.minimum(code[pairs[0]], code[pairs[1]]), np.maximum(code[pairs[0]], code[pairs[1]])]), axis=1, return_index=True)
-    return pairs[:, first]
+    return _table(list(_requests(_count_pairs(np.concatenate(rows, axis=1), code), code, size, block, rest=True)))
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -305,7 +314,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def count(block: B.Block):
         shingle, doc, size, codes = shingle_sets(block)
-        key, d, _ = signatures(shingle, doc, size)
+        key, d = signatures(shingle, doc, size)
         return B.sketch(key, codes[d], slices, depth=1)
 
     def send(block: B.Block, answers: list[bytes]) -> pa.Table:
