@@ -31,6 +31,7 @@ WIDTH = 88  # 50 bytes after, 34 before, 4 to fill the last of eleven 8-byte wor
 WORD = 8
 OUTSIDE = 0xFF  # stands for bytes beyond the document; UTF-8 never uses it
 STRETCH = 1 << 18
+AT_ONCE = 1 << 14
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
 
@@ -42,7 +43,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     `kept`, the kept bytes are null.  Other input columns are not returned.
     """
     blocks = B.write_blocks(docs, "repeated-bytes", id_col, text_col)
-    slices = B.slice_count(blocks)
+    slices = 4 * B.slice_count(blocks)  # suffixes take more room than keys
 
     def count(block: B.Block):
         place, code = anchors(block)
@@ -228,8 +229,16 @@ def partial_matches(text: np.ndarray, group: np.ndarray, least: np.ndarray, befo
     edge = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
     lone = np.minimum.reduceat(least, edge) == np.maximum.reduceat(least, edge)
     some = np.flatnonzero(~np.repeat(lone, np.diff(np.append(edge, len(group)))))
-    if not len(some):
-        return left, right
+    # Groups are independent; some ten thousand suffixes at a time keep the arrays small.
+    cuts = np.flatnonzero(np.diff(group[some]) != 0) + 1
+    cuts = cuts[np.flatnonzero(np.diff(cuts // AT_ONCE, prepend=0))] if len(cuts) else cuts
+    for own in np.split(some, cuts) if len(some) else ():
+        _match_groups(text, group, least, before, after, own, left, right)
+    return left, right
+
+
+def _match_groups(text, group, least, before, after, some, left, right) -> None:
+    """partial_matches for the suffixes `some`, whole groups, written into left and right."""
     line = BEFORE + LENGTH
     codes = []
     for at in range(0, len(some), 1 << 12):
@@ -248,7 +257,6 @@ def partial_matches(text: np.ndarray, group: np.ndarray, least: np.ndarray, befo
     hit = smallest < least[some][row]
     np.maximum.at(left, some[row[hit]], BEFORE - shift[hit])
     np.maximum.at(right, some[row[hit]], shift[hit] + LENGTH - BEFORE)
-    return left, right
 
 
 def _cut(block: B.Block, answers: list[bytes], kept: bool) -> pa.Table:
