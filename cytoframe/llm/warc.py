@@ -86,14 +86,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     Payloads of at least `revisit_bytes` bytes are stored once.  A null html is an
     empty payload, a null url leaves out the target.  Rows that repeat the id that
-    holds a payload hold it too.  Pages without id come first and are never
-    referred to unless only such pages hold a payload; then each holds it.
+    holds a payload hold it too.  Pages without id come first, hold their own
+    payloads and are never referred to.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    keyed = rows.withColumn("sha", F.sha1("payload"))
-    last = keyed.groupBy("sha").agg(F.max("page_id").alias("last"))
-    linked = (keyed.join(last, "sha")
-              .withColumn("refers_to", F.when((F.octet_length("payload") >= revisit_bytes) & ~F.col("last").eqNullSafe(F.col("page_id")), F.col("last")))
+    # Few pages repeat a payload, so the pages meet a short table of those that do.
+    keys = rows.where(F.octet_length("payload") >= revisit_bytes).select("page_id", F.sha1("payload").alias("sha"))
+    last = keys.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = keys.join(last, "sha").where("page_id <> refers_to").distinct()
+    linked = (rows.withColumn("sha", F.sha1("payload")).join(revisits, ["page_id", "sha"], "left")
               .select("page_id", "url", "payload", "refers_to").repartitionByRange("page_id").sortWithinPartitions("page_id", "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
