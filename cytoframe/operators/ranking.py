@@ -4,7 +4,9 @@ A window partitioned by group puts a whole group in one task.  Here the
 rows are range-partitioned by (group, order) instead, so a large group is
 spread over many tasks; each row's position inside its task comes from
 monotonically_increasing_id, and per-(task, group) counts give the offset of
-each task's slice within its group.  Rows equal in every ordering column are
+each task's slice within its group.  The placed rows are written to the shared
+folder once, and both sides read them from there: a second run of the sort
+might place them differently.  Rows equal in every ordering column are
 interchangeable in the output, so their order among themselves does not
 matter.
 """
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytoframe.session import run_folder
+
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                 rank_col: str = "rank") -> DataFrame:
@@ -27,6 +31,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     placed = (salted.orderBy(*group_cols, *order_cols, "_salt")
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
+    folder = run_folder(df.sparkSession, "ranked")
+    placed.write.parquet(folder)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(folder)
     slices = placed.groupBy("_task", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -42,7 +42,7 @@ def wide_marker_stats(cells: DataFrame, keys: Sequence[str], markers: Sequence[s
 
 def marker_stats_by_sample(spark: SparkSession, root: str) -> DataFrame:
     """Per sample and marker over gated cells: count, bad values, mean, spread and range."""
-    gated = scatter_gate(tables.measurements(spark, root, spread_small=True))
+    gated = scatter_gate(tables.measurements(spark, root))
     return wide_marker_stats(gated, ["sample_id"]).select(
         "sample_id", "marker", "n", "n_bad", "mean", "stddev", "min", "max")
 
@@ -97,7 +97,7 @@ def marker_correlation(spark: SparkSession, root: str) -> DataFrame:
     variance formula (two small aggregates over 91 rows per batch).  r is
     null when fewer than two values exist or a marker is constant.
     """
-    gated = scatter_gate(tables.measurements(spark, root, spread_small=True)).select(*MARKER_COLUMNS)
+    gated = scatter_gate(tables.measurements(spark, root)).select(*MARKER_COLUMNS)
     pairs = list(combinations(MARKER_COLUMNS, 2))
     parts = gated.mapInPandas(_pair_moments(MARKER_COLUMNS), PAIR_MOMENTS_SCHEMA)
     totals = parts.groupBy("pair").agg(

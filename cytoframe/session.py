@@ -45,18 +45,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/cytoframe/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(scan):
-    """Round-robin a table scan over the cluster's cores when it yields fewer partitions.
-
-    A small table stored in few row groups would otherwise run CPU-heavy
-    stages (k-means rounds, wide statistics) on a handful of tasks.  A large
-    scan already has at least one partition per core and is left untouched,
-    so no shuffle is added at scale.  Apply it to a plain scan: filters and
-    column pruning written after it still reach the Parquet reader.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan

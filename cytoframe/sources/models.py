@@ -26,8 +26,7 @@ def checked_model_frame(rows: DataFrame) -> DataFrame:
     for c in MODEL_COLUMNS:
         any_null = any_null | F.col(c).isNull()
     message = F.concat(F.lit("malformed centroid in model "), F.coalesce(F.col("model_id"), F.lit("?")))
-    checked = rows.select("model_id", *[
-        F.when(any_null, F.raise_error(message)).otherwise(F.col(c)).alias(c) for c in MODEL_COLUMNS])
+    checked = rows.where(F.when(any_null, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     sizes = rows.groupBy("model_id").agg(F.count(F.lit(1)).alias("k"))
     return checked.join(sizes, "model_id").select(*MODEL_COLUMNS, "k")
 
@@ -90,7 +89,7 @@ def read_model_tsv(spark: SparkSession, path: str) -> DataFrame:
     bad = (F.col("_n") != 5) | F.col("cluster_id").isNull() | F.col("n_points").isNull() \
         | F.col("x").isNull() | F.col("y").isNull() | F.col("z").isNull()
     message = F.concat(F.lit("malformed model line: "), F.col("value"))
-    return typed.select(*[F.when(bad, F.raise_error(message)).otherwise(F.col(c)).alias(c) for c in MODEL_COLUMNS])
+    return typed.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))).select(*MODEL_COLUMNS)
 
 
 def collect_model(frame: DataFrame) -> Model:

@@ -8,6 +8,7 @@ result as a DataFrame.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,7 +178,9 @@ def stream_ingest_measurement_files(spark: SparkSession, root: str, state: str |
     run_until_caught_up(lines.writeStream.foreachBatch(write), f"{state}/checkpoint")
     try:
         return spark.read.parquet(f"{state}/measurements").select(*MEASUREMENT_COLUMNS)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], tables.read_table(spark, root, "measurements").schema)
 
 

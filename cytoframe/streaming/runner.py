@@ -16,12 +16,18 @@ def state_folder(spark: SparkSession, job: str, state: str | None) -> str:
     return state or run_folder(spark, job)
 
 
-def source(spark: SparkSession, root: str, name: str, landing: str | None = None) -> DataFrame:
-    """Table `name` as a stream: from `landing` (a folder new Parquet files land in) or the table itself."""
+def source(spark: SparkSession, root: str, name: str, landing: str | None = None,
+           max_files: int | None = None) -> DataFrame:
+    """Table `name` as a stream: from `landing` (a folder new Parquet files land in) or the table itself.
+
+    A micro-batch takes all files there are, or at most `max_files`.
+    """
     if landing is None:
-        return tables.stream_table(spark, root, name, max_files=1)
-    schema = tables.read_table(spark, root, name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(landing)
+        return tables.stream_table(spark, root, name, max_files=max_files)
+    reader = spark.readStream.schema(tables.read_table(spark, root, name).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(landing)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, state_partitions: int | None = None) -> None:
