@@ -30,6 +30,7 @@ from cytoframe.session import run_folder
 
 SHINGLE_WORDS = 5
 FEW = 8
+AT_ONCE = 1 << 20  # pairs held before equal ones are added up
 SPREAD = 0x9E3779B1  # members of one first set meet it in up to 64 places
 DOCUMENTS = "doc_id long, n_shingles long, code long"
 FOUND = "kind int, target long, payload binary"
@@ -201,12 +202,16 @@ def _candidates(number: int, table: pa.Table, parts: int) -> pa.Table:
 
 def _emit(block: B.Block, answers: list[bytes], parts: int) -> pa.Table:
     """Send the text of each set to where it meets those that share enough signatures, once for each place."""
-    wanted, shared = defaultdict(set), defaultdict(int)
-    for data in answers:
-        for hub, member, count, need in np.frombuffer(data, np.int64, -1, 1).reshape(-1, 4).tolist():
-            shared[data[0], hub, member, need] += count
-    for (side, hub, member, need), count in shared.items():
-        if count >= need:
+    wanted = defaultdict(set)
+    for side in (0, 1):
+        rows = [np.frombuffer(data, np.int64, -1, 1).reshape(-1, 4) for data in answers if data[0] == side]
+        if not rows:
+            continue
+        rows = np.concatenate(rows)
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+        first = np.flatnonzero(np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1))))
+        enough = np.add.reduceat(rows[:, 2], first) >= rows[first, 3]
+        for hub, member in rows[first[enough], :2].tolist():
             wanted[(hub ^ member % 64 * SPREAD) % parts].add((hub, member, member if side else hub))
     codes = shingle_sets(block)[3] if wanted else np.zeros(0, np.int64)
     index = dict(zip(codes[::-1].tolist(), range(len(codes) - 1, -1, -1), strict=True))
@@ -286,7 +291,7 @@ def _rest(left: pa.Table, right: pa.Table) -> pa.Table:
                 other = other[label[other] != label[own[i]]]
                 if len(other):
                     rows.append(np.stack([np.full(len(other), own[i]), other, np.ones(len(other), np.int64)]))
-        if len(rows) > 4096:
+        if sum(x.shape[1] for x in rows[1:]) > AT_ONCE:
             rows = [_count_pairs(np.concatenate(rows, axis=1), code)]
     if not rows:
         return _table([])
@@ -302,7 +307,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark = docs.sparkSession
     folder = run_folder(spark, "similar-documents")
     blocks = B.write_blocks(docs, "similar-documents", id_col, text_col)
-    slices = B.slice_count(blocks)
+    slices = 4 * B.slice_count(blocks)  # pairs take more room than keys
 
     def describe(batches):
         for batch in batches:
