@@ -8,9 +8,14 @@ A set sends a twelfth of its size more, so similar sets share that many more.
 
 Equal sets count as one.  A signature pairs all sets that share it if they are
 up to FEW, else each with the first one.  Pairs that share enough signatures are
-compared exactly.  Only sets with many common signatures, such as members of a
-large family of copies, can have partners beyond these: they are compared with
-each other wherever the links so far leave them apart.
+compared exactly.
+
+Only crowded sets, those with many common signatures, can have partners beyond
+these.  Members of large families of copies are such sets, and short documents
+around a common passage.  For them each shingle is a part, and parts are taken
+from the rarest on, so the common passage comes last: similar sets share one of
+their rarest quarter, and enough shingles after it.  Pairs that do, and that the
+links so far leave apart, are compared too.
 """
 
 from __future__ import annotations
@@ -143,12 +148,9 @@ def _similar_sizes(size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return 4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])
 
 
-def _requests(pairs: np.ndarray, code: np.ndarray, size: np.ndarray, block: np.ndarray, rest: bool):
+def _requests(pairs: np.ndarray, need: np.ndarray, code: np.ndarray, block: np.ndarray):
     """Tell the blocks that hold the sets of each pair how many signatures they share here, and need to share."""
     a, b, count = pairs
-    least = extra(np.minimum(size[a], size[b]))
-    # Sets that rarely have common signatures share a quarter of the extra ones elsewhere, the others the rest here.
-    need = least - least // 4 + 1 if rest else least // 4 + 1
     rows = np.stack([code[a], code[b], count, need, block[a], block[b]], axis=1)
     for side in (0, 1):
         order = np.argsort(rows[:, 4 + side], kind="stable")
@@ -173,7 +175,7 @@ def _table(rows: list[tuple]) -> pa.Table:
                      "payload": pa.array([r[2] for r in rows], pa.binary())})
 
 
-def _candidates(number: int, table: pa.Table, parts: int) -> pa.Table:
+def _candidates(table: pa.Table, parts: int) -> pa.Table:
     """Pairs to compare (kind 0), and the sets of too common signatures (kind 1)."""
     edge, code, size, block = _buckets(table)
     length = np.diff(edge)
@@ -190,13 +192,14 @@ def _candidates(number: int, table: pa.Table, parts: int) -> pa.Table:
     a, b = np.concatenate([*lefts, hub[member]]), np.concatenate([*rights, member])
     fits = _similar_sizes(size, a, b)
     pairs = np.stack([a[fits], b[fits], np.ones(fits.sum(), np.int64)])
-    out = list(_requests(_count_pairs(pairs, code), code, size, block, rest=False))
+    pairs = _count_pairs(pairs, code)
+    # Similar sets that are not both crowded share over a quarter of the extra signatures outside the common ones.
+    out = list(_requests(pairs, extra(np.minimum(size[pairs[0]], size[pairs[1]])) // 4 + 1, code, block))
     common, first, count = np.unique(code[many], return_index=True, return_counts=True)
     place = common.view(np.uint64)
     for part, rows in B.by_slice(place[np.argsort(place)], parts) if len(common) else ():
         order = np.argsort(place)[rows]
-        out.append((1, part, b"".join((number.to_bytes(8, "little"), common[order].tobytes(), count[order].astype(np.int64).tobytes(),
-                                       size[many][first][order].tobytes()))))
+        out.append((1, part, np.stack([common, count, size[many][first], block[many][first]])[:, order].tobytes()))
     return _table(out)
 
 
@@ -252,50 +255,106 @@ def _compare(blocks: DataFrame, requests: DataFrame, parts: int) -> DataFrame:
     return texts.groupBy("slice").applyInArrow(_verify, LINKS)
 
 
-def _apart(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Tell each slice its sets built mainly of common signatures, with their labels."""
-    parts = [np.frombuffer(p, np.int64, -1, 8).reshape(3, -1) for p in left.column("payload").to_pylist()]
-    code, count, size = np.concatenate(parts, axis=1) if parts else np.zeros((3, 0), np.int64)
-    if not len(code):
+def _crowded(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Name to each block its sets built mainly of common signatures, with their labels."""
+    if not left.num_rows:
         return _table([])
+    code, count, size, block = np.concatenate([np.frombuffer(p, np.int64).reshape(4, -1) for p in left.column("payload").to_pylist()], axis=1)
     known, first, at = np.unique(code, return_index=True, return_inverse=True)
     bound = np.bincount(at, weights=count) > extra(size[first]) // 2
     label = dict(zip(right.column("node").to_pylist(), right.column("label").to_pylist(), strict=True))
+    known, block = known[bound], block[first][bound]
     labels = np.array([label.get(c, c) for c in known.tolist()], np.int64)
-    rows = []
-    for data, part in zip(left.column("payload").to_pylist(), parts, strict=True):
-        i = np.searchsorted(known, part[0])
-        i = i[bound[i]]
-        if len(i):
-            rows.append((2, int.from_bytes(data[:8], "little"), known[i].tobytes() + labels[i].tobytes()))
-    return _table(rows)
+    return _table([(2, int(b), np.stack([known, labels])[:, block == b].tobytes()) for b in np.unique(block)])
 
 
-def _rest(left: pa.Table, right: pa.Table) -> pa.Table:
-    """Pairs in buckets of common signatures that the links so far leave apart."""
-    if not left.num_rows or not right.num_rows:
-        return _table([])
-    code_label = np.concatenate([np.frombuffer(p, np.int64).reshape(2, -1) for p in right.column("payload").to_pylist()], axis=1)
-    code_label = code_label[:, np.argsort(code_label[0])]
-    edge, code, size, block = _buckets(left)
-    hot = B.contains(code_label[0], code)
-    label = code_label[1][np.minimum(np.searchsorted(code_label[0], code), code_label.shape[1] - 1)]
+def _shingles_of(block: B.Block, answers: list[bytes]) -> pa.Table:
+    """Codes, labels, sizes and shingles of the block's crowded sets."""
     rows = []
-    for first, last in zip(edge[:-1][np.diff(edge) > FEW].tolist(), edge[1:][np.diff(edge) > FEW].tolist(), strict=True):
-        own = first + np.flatnonzero(hot[first:last])
-        if len(own) > 1 and (label[own] != label[own[0]]).any():
-            own = own[np.argsort(size[own], kind="stable")]
-            end = np.searchsorted(size[own], 4 * size[own] // 3, side="right")
-            for i, stop in enumerate(end.tolist()):
-                other = own[i + 1:stop]
-                other = other[label[other] != label[own[i]]]
-                if len(other):
-                    rows.append(np.stack([np.full(len(other), own[i]), other, np.ones(len(other), np.int64)]))
-        if sum(x.shape[1] for x in rows[1:]) > AT_ONCE:
-            rows = [_count_pairs(np.concatenate(rows, axis=1), code)]
-    if not rows:
-        return _table([])
-    return _table(list(_requests(_count_pairs(np.concatenate(rows, axis=1), code), code, size, block, rest=True)))
+    if answers:
+        code, label = np.concatenate([np.frombuffer(a, np.int64).reshape(2, -1) for a in answers], axis=1)
+        shingle, doc, size, codes = shingle_sets(block)
+        every, first = np.unique(codes, return_index=True)
+        own = first[np.searchsorted(every, code)]
+        order = np.argsort(own)
+        rows.append(pickle.dumps((code[order], label[order], size[own[order]], shingle[np.isin(doc, own)])))
+    return pa.table({"block": pa.array([block.number] * len(rows), pa.int64()), "payload": pa.array(rows, pa.binary())})
+
+
+def _levels(payloads: list[bytes]):
+    """Tell each block how common its shingles are among crowded sets, in quarter powers of two; 0 is once."""
+    keys = [B.unpack_sorted(p[:len(p) // 12 * 8]) for p in payloads]
+    counts = np.concatenate([np.frombuffer(p, np.uint32, -1, len(p) // 12 * 8) for p in payloads])
+    _, at = np.unique(np.concatenate(keys), return_inverse=True)
+    level = (4 * np.log2(np.bincount(at, weights=counts))).astype(np.uint8)[at]
+    for i, own in enumerate(np.split(level, np.cumsum([len(k) for k in keys])[:-1])):
+        yield i, keys[i][:1].tobytes() + own.tobytes()
+
+
+def _rarest(left: pa.Table, right: pa.Table, slices: int) -> pa.Table:
+    """Send each crowded set's rarest shingles, with the number of its shingles from there on."""
+    levels = sorted(right.column("payload").to_pylist(), key=lambda a: int.from_bytes(a[:8], "little"))
+    rows = []
+    for number, data in zip(left.column("block").to_pylist(), left.column("payload").to_pylist(), strict=True):
+        code, label, size, shingle = pickle.loads(data)
+        level = np.frombuffer(b"".join(a[8:] for a in levels), np.uint8)[np.unique(shingle, return_inverse=True)[1]]
+        doc = np.repeat(np.arange(len(size)), size)
+        order = np.lexsort((shingle, level, doc))
+        onward = np.repeat(np.cumsum(size), size) - np.arange(len(doc))
+        take = (4 * onward >= 3 * size[doc]) & (level[order] > 0)
+        key, d, onward = shingle[order][take], doc[take], onward[take]
+        order = np.argsort(key)
+        facts = np.stack([code[d], label[d], size[d], onward])[:, order]
+        rows += [(part, number, B.pack_sorted(key[order][own]) + facts[:, own].tobytes()) for part, own in B.by_slice(key[order], slices)]
+    return pa.table({"slice": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([r[1] for r in rows], pa.int64()),
+                     "payload": pa.array([r[2] for r in rows], pa.binary())})
+
+
+def _rest(table: pa.Table) -> pa.Table:
+    """Pairs of crowded sets that share a rare shingle, may share enough after it, and are not linked so far."""
+    data = table.column("payload").to_pylist()
+    key = np.concatenate([B.unpack_sorted(p[:len(p) // 5]) for p in data])
+    facts = np.concatenate([np.frombuffer(p, np.int64, -1, len(p) // 5).reshape(4, -1) for p in data], axis=1)
+    block = np.repeat(table.column("block").to_numpy(), [len(p) // 40 for p in data])
+    order = np.lexsort((facts[2], key))
+    key, block, (code, label, size, onward) = key[order], block[order], facts[:, order]
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    last = np.append(first[1:], len(key))
+    mixed = np.minimum.reduceat(label, first) != np.maximum.reduceat(label, first)
+    rows, held = [np.zeros((3, 0), np.int64)], 0
+    for start, stop in zip(first[mixed].tolist(), last[mixed].tolist(), strict=True):
+        # Similar sets have 3/7 of the sum of their sizes in common; the larger partner follows the smaller.
+        end = start + np.searchsorted(size[start:stop], 7 * onward[start:stop] // 3 - size[start:stop], side="right")
+        for i in (start + np.flatnonzero(end > np.arange(start, stop) + 1)).tolist():
+            other = np.arange(i + 1, end[i - start])
+            other = other[(label[other] != label[i]) & (7 * onward[other] >= 3 * (size[i] + size[other]))]
+            if len(other):
+                rows.append(np.stack([np.full(len(other), i), other, np.ones(len(other), np.int64)]))
+                held += len(other)
+            if held > AT_ONCE:
+                rows, held = [_count_pairs(np.concatenate(rows, axis=1), code)], 0
+    pairs = _count_pairs(np.concatenate(rows, axis=1), code)
+    return _table(list(_requests(pairs, np.ones(pairs.shape[1], np.int64), code, block)))
+
+
+def _more_links(blocks: DataFrame, crowded: DataFrame, slices: int, folder: str) -> DataFrame:
+    """Links between crowded sets that had none."""
+    B.meet_blocks(blocks, crowded.select(F.col("target").alias("block"), "payload"), _shingles_of, B.ANSWER_SCHEMA).write.parquet(f"{folder}/crowded")
+    sets = blocks.sparkSession.read.schema(B.ANSWER_SCHEMA).parquet(f"{folder}/crowded")
+
+    def tally(batches):
+        for batch in batches:
+            for number, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                key, count = np.unique(pickle.loads(data)[3], return_counts=True)
+                rows = [(part, B.pack_sorted(key[own]) + count[own].astype(np.uint32).tobytes()) for part, own in B.by_slice(key, slices)]
+                yield pa.RecordBatch.from_pydict({
+                    "slice": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int64()),
+                    "payload": pa.array([r[1] for r in rows], pa.binary())})
+
+    levels = B.answer_slices(sets.mapInArrow(tally, B.KEYED_SCHEMA), _levels)
+    rarest = sets.groupBy("block").cogroup(levels.groupBy("block")).applyInArrow(lambda a, b: _rarest(a, b, slices), B.KEYED_SCHEMA)
+    _compare(blocks, rarest.groupBy("slice").applyInArrow(_rest, FOUND), slices).write.parquet(f"{folder}/more")
+    return blocks.sparkSession.read.schema(LINKS).parquet(f"{folder}/more")
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -330,7 +389,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated = B.answer_slices(B.map_blocks(blocks, count, B.KEYED_SCHEMA), B.merge_sketch)
     B.meet_blocks(blocks, repeated, send, B.KEYED_SCHEMA).write.parquet(f"{folder}/signatures")
     shared = spark.read.schema(B.KEYED_SCHEMA).parquet(f"{folder}/signatures")
-    shared.groupBy("slice").applyInArrow(lambda key, table: _candidates(key[0].as_py(), table, slices), FOUND).write.parquet(f"{folder}/found")
+    shared.groupBy("slice").applyInArrow(lambda table: _candidates(table, slices), FOUND).write.parquet(f"{folder}/found")
     found = spark.read.schema(FOUND).parquet(f"{folder}/found")
     _compare(blocks, found.where("kind = 0"), slices).write.parquet(f"{folder}/links")
     links = spark.read.schema(LINKS).parquet(f"{folder}/links")
@@ -338,11 +397,9 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     # The part of the code's range that B.by_slice gives.
     part = F.shiftright(F.shiftrightunsigned("node", 32) * slices, 32)
-    apart = (found.where("kind = 1").groupBy("target")
-             .cogroup(labels.withColumn("target", part).groupBy("target")).applyInArrow(_apart, FOUND))
-    rest = shared.groupBy(F.col("slice").cast("long")).cogroup(apart.groupBy("target")).applyInArrow(_rest, FOUND)
-    _compare(blocks, rest, slices).write.parquet(f"{folder}/more")
-    more = spark.read.schema(LINKS).parquet(f"{folder}/more")
+    crowded = (found.where("kind = 1").groupBy("target")
+               .cogroup(labels.withColumn("target", part).groupBy("target")).applyInArrow(_crowded, FOUND))
+    more = _more_links(blocks, crowded, slices, folder)
     if more.limit(1).count():
         labels = connect(links.unionByName(more))
 

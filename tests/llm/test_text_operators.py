@@ -60,6 +60,27 @@ def earliest(texts, n):
     return first
 
 
+def test_documents_around_a_common_passage(spark):
+    """Hundreds of short texts share a passage; some are similar, most are not."""
+    words = prose(60).split()
+    texts = {}
+    for i in range(400):
+        own = words[RANDOM.randint(0, 8):60 - RANDOM.randint(0, 8)]
+        for _ in range(i % 3):
+            own[RANDOM.randrange(len(own))] = "edit"
+        texts[i] = " ".join([prose(RANDOM.choice([2, 6, 9, 14, 20])), *own])
+    sets = {i: shingles(t) for i, t in texts.items()}
+    least = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if least[i] != least[j] and 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j]):
+                old, new = max(least[i], least[j]), min(least[i], least[j])
+                least = {k: new if v == old else v for k, v in least.items()}
+    found = jaccard.group_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in found.collect()} == least
+    assert 20 < len(set(least.values())) < 380
+
+
 def test_repeated_windows(docs, rows):
     texts = {i: tuple(re.findall(WORDS, t or "")) for i, t in rows}
     first = earliest(texts, 13)
