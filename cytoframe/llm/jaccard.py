@@ -55,8 +55,11 @@ def shingle_sets(block: B.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         first = int(np.searchsorted(owner, i))
         shingle = np.append(shingle, B.mix(B.grams(code[first:first + count[i]], int(count[i])) + np.uint64(count[i])))
         doc = np.append(doc, i)
-    order = np.lexsort((shingle, doc))
+    order = np.argsort(doc, kind="stable")
     shingle, doc = shingle[order], doc[order]
+    edge = np.cumsum(np.bincount(doc, minlength=len(block.ids)))
+    for first, last in zip([0, *edge[:-1].tolist()], edge.tolist(), strict=False):  # far faster than one sort by two keys
+        shingle[first:last].sort()
     new = np.ones(len(doc), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (doc[1:] != doc[:-1])
     shingle, doc = shingle[new], doc[new]
