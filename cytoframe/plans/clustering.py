@@ -14,9 +14,9 @@ from cytoframe.operators import kmeans
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import finite_points, resolve_markers, select_markers
 from cytoframe.operators.sampling import sample_per_group
-from cytoframe.schema import MODEL_SCHEMA
+from cytoframe.schema import GATE_HIGH, GATE_LOW, MODEL_SCHEMA
 from cytoframe.session import checkpoint_root, run_folder
-from cytoframe.sources import rawtext, tables
+from cytoframe.sources import files, rawtext, tables
 from cytoframe.sources.models import write_model_tsv
 
 DEFAULT_MARKER_SETS = (("ly6c", "cd11b", "sca1"), ("cd117", "sca1", "cd150"), ("b220", "cd3_cd19_nk11", "cd11c"))
@@ -30,9 +30,9 @@ def _check(k: int, rounds: int) -> None:
 
 
 def clustering_points(spark: SparkSession, root: str, markers: Sequence[str] | None = None,
-                      keep: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] = (), low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
     """Gated cells with finite x, y, z on the chosen markers."""
-    return finite_points(select_markers(scatter_gate(tables.measurements(spark, root)), markers, keep))
+    return finite_points(select_markers(scatter_gate(tables.measurements(spark, root), low, high), markers, keep))
 
 
 def fit_points(spark: SparkSession, points: DataFrame, k: int = 3, rounds: int = 10, seed: int | None = 42,
@@ -60,9 +60,10 @@ def _finish(spark: SparkSession, model: list, output: str | None) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, root: str, markers: Sequence[str] | None = None, k: int = 3,
-               rounds: int = 10, seed: int = 42, output: str | None = None) -> DataFrame:
+               rounds: int = 10, seed: int = 42, output: str | None = None,
+               low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
     """Fit k-means on gated cells and write the model as headerless TSV (an existing path is an error)."""
-    model, _ = fit_points(spark, clustering_points(spark, root, markers), k, rounds, seed)
+    model, _ = fit_points(spark, clustering_points(spark, root, markers, low=low, high=high), k, rounds, seed)
     return _finish(spark, model, output)
 
 
@@ -89,6 +90,15 @@ def kmeans_fit_from_files(spark: SparkSession, root: str, markers: Sequence[str]
     return _finish(spark, model, output)
 
 
+def fit_files(spark: SparkSession, measurements_path: str, markers: Sequence[str] | None = None, k: int = 3,
+              rounds: int = 10, seed: int | None = 42, output: str | None = None,
+              low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
+    """The fit job over measurement CSV files; lines that do not parse, headers too, are dropped."""
+    scanned = rawtext.scan_lenient(files.measurement_file_lines(spark, measurements_path), markers)
+    model, _ = fit_points(spark, finite_points(scatter_gate(scanned, low, high)), k, rounds, seed)
+    return _finish(spark, model, output)
+
+
 def kmeans_k_sweep(spark: SparkSession, root: str, markers: Sequence[str] | None = None,
                    ks: Sequence[int] = tuple(range(2, 11)), rounds: int = 10, seed: int = 42) -> DataFrame:
     """Fit every k in `ks` at once and report surviving clusters and squared error.

@@ -1,10 +1,11 @@
 """Jobs that keep state between runs: ingest raw files, upsert deliveries, grow counts.
 
 Each keeps its state in Parquet folders under a state folder (by default a
-new folder under the shared spark.checkpoint.dir).  A run writes its output
-partition first and its ledger entry last, and every write of a run is an
-overwrite of partitions named by that run, so a run stopped at any point can
-simply be run again: nothing is lost and nothing is counted twice.
+new folder under the shared spark.checkpoint.dir).  A run adds one numbered
+partition to its tables and records what it holds in a ledger as its last step.
+Readers take only recorded partitions, and stored ones are never changed.  A run
+stopped at any point can simply be run again: it writes its own partition anew,
+nothing is lost and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -35,24 +36,35 @@ def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
      .partitionBy(column).parquet(path))
 
 
+def _record(entries: DataFrame, state: str, batch: int) -> None:
+    """Add a run to the ledger, in one file, which is there as a whole or not at all."""
+    _overwrite_partition(entries.coalesce(1).withColumn("batch", F.lit(batch)), f"{state}/ledger", "batch")
+
+
+def _next_batch(ledger: DataFrame | None) -> int:
+    last = None if ledger is None else ledger.agg(F.max("batch")).first()[0]
+    return 0 if last is None else int(last) + 1
+
+
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_pending_files(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, state: str) -> int:
+def ingest_pending_files(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, state: str,
+                         batch: int | None = None) -> int:
     """Parse raw files not yet ingested into typed rows and quarantined lines.
 
     Layout under `state`: measurements/ and quarantine/ partitioned by batch,
     and ledger/ (file_name, batch).  Files already in the ledger are skipped.
+    A given `batch` number that is already recorded is written anew.
     Returns the batch number written, or -1 when nothing was pending.
     """
     ledger = _read_or_none(spark, f"{state}/ledger")
     files = lines.select("file_name").distinct()
     if ledger is not None:
-        files = files.join(ledger.select("file_name"), "file_name", "left_anti")
-        last = ledger.agg(F.max("batch")).first()[0]
-        batch = 0 if last is None else int(last) + 1
-    else:
-        batch = 0
+        done = ledger if batch is None else ledger.where(F.col("batch") != batch)
+        files = files.join(done.select("file_name"), "file_name", "left_anti")
+    if batch is None:
+        batch = _next_batch(ledger)
     pending = files.persist()
     try:
         if pending.limit(1).count() == 0:
@@ -65,14 +77,14 @@ def ingest_pending_files(spark: SparkSession, lines: DataFrame, deliveries: Data
                                  f"{state}/quarantine", "batch")
         finally:
             classified.unpersist()
-        _overwrite_partition(pending.withColumn("batch", F.lit(batch)), f"{state}/ledger", "batch")
+        _record(pending, state, batch)
         return batch
     finally:
         pending.unpersist()
 
 
 def committed(spark: SparkSession, state: str, name: str) -> DataFrame:
-    """Rows of `name` (measurements or quarantine) from batches recorded in the ledger."""
+    """Rows of table `name` from batches recorded in the ledger."""
     done = spark.read.parquet(f"{state}/ledger").select("batch").distinct()
     return spark.read.parquet(f"{state}/{name}").join(done, "batch", "left_semi").drop("batch")
 
@@ -87,113 +99,83 @@ def ingest_measurement_files(spark: SparkSession, root: str, state: str | None =
 # ---------------------------------------------------------------- upsert
 
 
-def merge_deliveries(spark: SparkSession, measurements: DataFrame, deliveries: DataFrame, state: str,
-                     buckets: int = 16) -> int:
-    """Upsert the rows of deliveries not yet merged into a table keyed by (source_file, event_no).
+def _pending_deliveries(deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Deliveries of table rows that are not in the ledger."""
+    landed = deliveries.where(F.col("landing") == "table")
+    if ledger is None:
+        return landed
+    done = ledger.select(F.col("delivery_id").alias("_id"), F.col("file_name").alias("_file"))
+    return landed.join(done, F.col("delivery_id").eqNullSafe(F.col("_id")) & F.col("file_name").eqNullSafe(F.col("_file")),
+                       "left_anti")
 
-    The table is partitioned by a hash bucket of source_file; a merge
-    rewrites only the buckets its files fall in.  The new content of those
-    buckets is staged first, then swapped in, then the deliveries are
-    recorded, so an interrupted merge can be rerun to the same result.
-    Returns the merge number, or -1 when nothing was pending.
+
+def merge_deliveries(spark: SparkSession, measurements: DataFrame, deliveries: DataFrame, state: str) -> int:
+    """Add the rows of deliveries not yet merged to a table keyed by (source_file, event_no).
+
+    A merge appends its rows to rows/; `merged_rows` reads the newest row of
+    each key.  Returns the merge number, or -1 when nothing was pending.
     """
-    merged = _read_or_none(spark, f"{state}/merged")
-    pending = deliveries.where(F.col("landing") == "table")
-    number = 0
-    if merged is not None:
-        pending = pending.join(merged.select("delivery_id"), "delivery_id", "left_anti")
-        last = merged.agg(F.max("merge_no")).first()[0]
-        number = 0 if last is None else int(last) + 1
-    pending = pending.select("delivery_id", "file_name").persist()
+    ledger = _read_or_none(spark, f"{state}/ledger")
+    number = _next_batch(ledger)
+    pending = _pending_deliveries(deliveries, ledger).select("delivery_id", "file_name").persist()
     try:
         if pending.limit(1).count() == 0:
             return -1
-        bucket = F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
         incoming = (measurements.join(pending.select(F.col("file_name").alias("source_file")).distinct(),
-                                      "source_file", "left_semi")
-                    .dropDuplicates(EVENT_KEY).withColumn("bucket", bucket))
-        current = _read_or_none(spark, f"{state}/table")
-        content = incoming
-        if current is not None:
-            touched = incoming.select("bucket").distinct()
-            kept = (current.join(touched, "bucket", "left_semi")
-                    .join(incoming.select(*EVENT_KEY), EVENT_KEY, "left_anti"))
-            content = kept.unionByName(incoming)
-        if current is None:
-            _overwrite_partition(content, f"{state}/table", "bucket")
-        else:
-            # The new buckets are read from the table being replaced, so they are staged first.
-            staging = f"{state}/staging/merge_no={number}"
-            content.write.mode("overwrite").parquet(staging)
-            _overwrite_partition(spark.read.parquet(staging), f"{state}/table", "bucket")
-        _overwrite_partition(pending.withColumn("merge_no", F.lit(number)), f"{state}/merged", "merge_no")
+                                      "source_file", "left_semi").dropDuplicates(EVENT_KEY))
+        _overwrite_partition(incoming.withColumn("batch", F.lit(number)), f"{state}/rows", "batch")
+        _record(pending, state, number)
         return number
     finally:
         pending.unpersist()
 
 
-def merge_deliveries_into_measurements(spark: SparkSession, root: str, state: str | None = None,
-                                       period: str = "month") -> DataFrame:
-    """Upsert deliveries into a curated measurements table, one merge per arrival period.
+def merged_rows(spark: SparkSession, state: str) -> DataFrame:
+    """The merged table: of each (source_file, event_no), the row of the newest recorded merge.
 
-    Deliveries are merged in order of arrival (`period` is 'month' or 'day'
-    of arrived_at, UTC); re-deliveries replace rather than add.
+    Only rows of files that several merges hold are compared.
     """
+    files = (spark.read.parquet(f"{state}/ledger").groupBy(F.col("file_name").alias("source_file"))
+             .agg(F.collect_set("batch").alias("batches")))
+    rows = spark.read.parquet(f"{state}/rows").join(files, "source_file").where(F.array_contains("batches", F.col("batch")))
+    once = rows.where(F.size("batches") == 1)
+    newest = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("batch"))
+    several = rows.where(F.size("batches") > 1).withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+    return once.unionByName(several).select(*MEASUREMENT_COLUMNS)
+
+
+def merge_deliveries_into_measurements(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Merge all deliveries since the last run into a curated table; re-deliveries replace rather than add."""
     state = state or run_folder(spark, "merge")
-    deliveries = tables.acquisition_files(spark, root)
-    unit = F.trunc(utc_day(F.col("arrived_at")), "month") if period == "month" else utc_day(F.col("arrived_at"))
-    deliveries = deliveries.withColumn("period", unit)
-    periods = [r[0] for r in deliveries.where(F.col("landing") == "table").select("period").distinct()
-               .orderBy("period").collect()]
-    m = tables.measurements(spark, root)
-    for p in periods:
-        merge_deliveries(spark, m, deliveries.where(F.col("period") <= F.lit(p)), state)
-    return spark.read.parquet(f"{state}/table").select(*MEASUREMENT_COLUMNS)
+    merge_deliveries(spark, tables.measurements(spark, root), tables.acquisition_files(spark, root), state)
+    return merged_rows(spark, state)
 
 
 # ---------------------------------------------------------------- counts
 
 
-def researcher_counts_incremental(spark: SparkSession, root: str, state: str | None = None,
-                                  days_per_run: int = 31) -> DataFrame:
-    """Maintain researcher counts by adding each arrival day's deliveries.
+def researcher_counts_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Maintain researcher counts by adding the deliveries that arrived since the last run.
 
-    The stored table holds, per finished day, the running total of every
-    researcher whose count changed that day (partition run_day).  Pending
-    days are processed in runs of up to `days_per_run` days; a run starts
-    from the latest stored totals, and a day already stored is not redone.
-    The current table is the latest total of each researcher.
+    counts/ holds each run's own counts per arrival day (UTC) and researcher.
+    The current table is their sum over all recorded runs, so a delivery that
+    turns up late for a day already counted adds to it.
     """
     state = state or run_folder(spark, "counts-incremental")
-    deliveries = (tables.acquisition_files(spark, root).where(F.col("landing") == "table")
-                  .withColumn("run_day", utc_day(F.col("arrived_at"))))
-    stored = _read_or_none(spark, f"{state}/totals")
-    done = set() if stored is None else {r[0] for r in stored.select("run_day").distinct().collect()}
-    days = [r[0] for r in deliveries.select("run_day").distinct().orderBy("run_day").collect() if r[0] not in done]
-    m = tables.measurements(spark, root)
-    sheet = tables.experiments(spark, root)
-    for start in range(0, len(days), days_per_run):
-        chunk = days[start:start + days_per_run]
-        runs = deliveries.where(F.col("run_day").isin(chunk)).select("run_day", "delivery_id",
-                                                                     F.col("file_name").alias("source_file"))
-        events = (scatter_gate(m).join(runs.select("source_file").distinct(), "source_file", "left_semi")
-                  .dropDuplicates(EVENT_KEY))
-        per_delivery = events.join(runs, "source_file")
-        deltas = credit_names(cells_per_sample(per_delivery, extra_keys=("run_day",)), sheet, extra_keys=("run_day",))
-        before = _read_or_none(spark, f"{state}/totals")
-        base = None
-        if before is not None:
-            latest = Window.partitionBy("researcher").orderBy(F.desc("run_day"))
-            base = (before.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-                    .select("researcher", F.col("n_measurements").alias("base")))
-        w = Window.partitionBy("researcher").orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0)
-        running = deltas.withColumn("cum", F.sum("n_measurements").over(w))
-        if base is not None:
-            running = running.join(base, "researcher", "left").withColumn(
-                "cum", F.col("cum") + F.coalesce("base", F.lit(0)))
-        _overwrite_partition(running.select("run_day", "researcher", F.col("cum").cast("bigint").alias("n_measurements")),
-                             f"{state}/totals", "run_day")
-    totals = spark.read.parquet(f"{state}/totals")
-    latest = Window.partitionBy("researcher").orderBy(F.desc("run_day"))
-    return (totals.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-            .select("researcher", "n_measurements"))
+    ledger = _read_or_none(spark, f"{state}/ledger")
+    number = _next_batch(ledger)
+    pending = _pending_deliveries(tables.acquisition_files(spark, root), ledger).select(
+        "delivery_id", "file_name", utc_day(F.col("arrived_at")).alias("run_day")).persist()
+    try:
+        if pending.limit(1).count():
+            arrivals = pending.groupBy(F.col("file_name").alias("source_file"), "run_day").agg(F.count(F.lit(1)).alias("times"))
+            events = (scatter_gate(tables.measurements(spark, root))
+                      .join(arrivals.select("source_file").distinct(), "source_file", "left_semi").dropDuplicates(EVENT_KEY))
+            per_sample = (cells_per_sample(events, extra_keys=("source_file",)).join(arrivals, "source_file")
+                          .groupBy("sample_id", "run_day").agg(F.sum(F.col("n_cells") * F.col("times")).alias("n_cells")))
+            counts = credit_names(per_sample, tables.experiments(spark, root), extra_keys=("run_day",))
+            _overwrite_partition(counts.withColumn("batch", F.lit(number)), f"{state}/counts", "batch")
+            _record(pending, state, number)
+    finally:
+        pending.unpersist()
+    return committed(spark, state, "counts").groupBy("researcher").agg(F.sum("n_measurements").alias("n_measurements"))

@@ -14,9 +14,9 @@ from cytoframe.operators.markers import non_null_points, select_markers
 from cytoframe.operators.ranking import rank_within
 from cytoframe.operators.trim import centroid_distances, score, trim, trimmed_then
 from cytoframe.functions.clock import utc_month
-from cytoframe.schema import DEFAULT_MODEL_ID, KEEP_FRACTION, MARKER_COLUMNS, MARKER_HEADERS
+from cytoframe.schema import DEFAULT_MODEL_ID, GATE_HIGH, GATE_LOW, KEEP_FRACTION, MARKER_COLUMNS, MARKER_HEADERS
 from cytoframe.session import run_folder
-from cytoframe.sources import rawtext, tables
+from cytoframe.sources import files, rawtext, tables
 from cytoframe.sources.models import (
     checked_model_frame, collect_model, load_all_models, load_model, model_rows, read_model_tsv,
     write_model_tsv)
@@ -26,9 +26,10 @@ from cytoframe.plans.profiling import wide_marker_stats
 CELL_KEYS = ("source_file", "event_no", "sample_id")
 
 
-def model_points(spark: SparkSession, root: str, markers: Sequence[str], keep: Sequence[str] = CELL_KEYS) -> DataFrame:
+def model_points(spark: SparkSession, root: str, markers: Sequence[str], keep: Sequence[str] = CELL_KEYS,
+                 low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
     """Gated cells with non-null x, y, z on a model's markers (NaN and infinities kept)."""
-    return non_null_points(select_markers(scatter_gate(tables.measurements(spark, root)), markers, keep))
+    return non_null_points(select_markers(scatter_gate(tables.measurements(spark, root), low, high), markers, keep))
 
 
 def scored_cells(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID,
@@ -129,15 +130,30 @@ def refit_points(spark: SparkSession, points: DataFrame, model: list, rounds: in
 
 
 def kmeans_trim_refit(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID, rounds: int = 10,
-                      keep_fraction: float = KEEP_FRACTION, output: str | None = None) -> DataFrame:
+                      keep_fraction: float = KEEP_FRACTION, output: str | None = None,
+                      low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
     """The refit job: trim each cluster of a saved model to its quota, then rerun k-means from it."""
     model, markers = load_model(tables.saved_models(spark, root), model_id)
-    final = refit_points(spark, model_points(spark, root, markers, ()), model, rounds, keep_fraction)
+    final = refit_points(spark, model_points(spark, root, markers, (), low, high), model, rounds, keep_fraction)
     frame = kmeans.model_frame(spark, final)
     write_model_tsv(frame, output or run_folder(spark, "refit-model"))
     return frame
 
 
+def refit_files(spark: SparkSession, measurements_path: str, model_path: str, markers: Sequence[str] | None = None,
+                rounds: int = 10, keep_fraction: float = KEEP_FRACTION, output: str | None = None,
+                low: int = GATE_LOW, high: int = GATE_HIGH) -> DataFrame:
+    """The refit job over measurement CSV files, from a TSV model file such as the fit job writes.
+
+    Markers are header names in the model's x, y, z order.
+    """
+    model = collect_model(read_model_tsv(spark, model_path))
+    points = scatter_gate(rawtext.scan_lenient(files.measurement_file_lines(spark, measurements_path), markers), low, high)
+    frame = kmeans.model_frame(spark, refit_points(spark, points, model, rounds, keep_fraction))
+    write_model_tsv(frame, output or run_folder(spark, "refit-model"))
+    return frame
+
+
 def kmeans_trim_refit_from_files(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID,
                                  rounds: int = 10, keep_fraction: float = KEEP_FRACTION) -> DataFrame:
     """The refit job over raw measurement text read leniently."""

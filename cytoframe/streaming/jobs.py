@@ -7,59 +7,70 @@ result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoframe.functions.clock import seconds_between, utc_day
-from cytoframe.operators.attribution import credit_names
+from cytoframe.operators.attribution import credit_names, explode_researchers
 from cytoframe.operators.dedupe import EVENT_KEY
 from cytoframe.operators.gate import gate_condition, scatter_gate
 from cytoframe.operators.kmeans import assign
 from cytoframe.operators.markers import finite_points, non_null_points, select_markers
 from cytoframe.operators.report import ordered_counts, with_tier
 from cytoframe.operators.trim import score
+from cytoframe.plans.ingest import committed, ingest_pending_files
 from cytoframe.schema import DEFAULT_MODEL_ID, MEASUREMENT_COLUMNS, MODEL_SCHEMA
-from cytoframe.sources import rawtext, tables
+from cytoframe.sources import tables
 from cytoframe.sources.models import load_model
 from cytoframe.streaming.runner import (
-    latest_version, run_until_caught_up, source, state_folder, upsert_version, write_version)
+    latest_version, newest_rows, run_until_caught_up, source, state_folder, write_version)
 
 
 def stream_researcher_counts(spark: SparkSession, root: str, state: str | None = None,
                              landing: str | None = None) -> DataFrame:
     """Researcher counts kept current as measurement rows arrive.
 
-    The stream keeps one running count per sample in Spark's state store;
-    after each batch the changed samples are merged into a per-sample totals
-    table and the researcher counts are republished from it and the static
-    sample sheet.  Cells never meet the sheet; only per-sample totals do.
+    The stream keeps one running count per sample in Spark's state store.  After
+    each batch the counts of the researchers whose samples changed are published.
+    Cells never meet the sample sheet; only per-sample totals do.
     """
     state = state_folder(spark, "stream-counts", state)
     sheet = tables.experiments(spark, root)
-    per_sample = scatter_gate(source(spark, root, "measurements", landing)).groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("n_cells"))
+    keys, values = "sample_id string", "n_cells bigint"
 
     def publish(updates: DataFrame, batch_id: int) -> None:
-        totals = upsert_version(spark, updates, f"{state}/sample_totals", batch_id, ["sample_id"])
-        counts = with_tier(credit_names(totals, sheet))
-        write_version(counts.select("researcher", "n_measurements", "tier"), f"{state}/published", batch_id)
+        changed = explode_researchers(sheet.join(updates, "sample_id", "left_semi")).select("researcher").distinct()
+        totals = newest_rows(spark, f"{state}/table", ["sample_id"], f"{keys}, {values}")
+        write_version(credit_names(totals, sheet).join(changed, "researcher", "left_semi"), f"{state}/published", batch_id)
 
-    run_until_caught_up(per_sample.writeStream.outputMode("update").foreachBatch(publish), f"{state}/checkpoint")
-    published = latest_version(spark, f"{state}/published")
-    if published is None:
-        return spark.createDataFrame([], "researcher string, n_measurements bigint, tier int")
-    return ordered_counts(published)
+    gated = scatter_gate(source(spark, root, "measurements", landing))
+    _keyed_counts(spark, state, gated, keys, [F.count(F.lit(1)).alias("n_cells")], values, publish)
+    schema = "researcher string, n_measurements bigint"
+    published = (spark.createDataFrame([], schema) if latest_version(spark, f"{state}/published") is None
+                 else newest_rows(spark, f"{state}/published", ["researcher"], schema))
+    return ordered_counts(with_tier(published).select("researcher", "n_measurements", "tier"))
 
 
-def _keyed_counts(spark, state, job, stream_df, keys, aggs) -> DataFrame:
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, updates, f"{state}/table", batch_id, keys)
+def _keyed_counts(spark: SparkSession, state: str, rows: DataFrame, keys: str, aggs: list, values: str,
+                  after: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Aggregates of a stream per key; `keys` and `values` name columns and types.
+
+    Each batch writes the keys it changed; `after` then gets these rows and the batch's number.
+    """
+    names = [column.split()[0] for column in keys.split(", ")]
+
+    def write(updates: DataFrame, batch_id: int) -> None:
+        write_version(updates, f"{state}/table", batch_id)
+        if after:
+            after(spark.read.schema(f"{keys}, {values}, v bigint").parquet(f"{state}/table").where(F.col("v") == batch_id).drop("v"), batch_id)
 
-    grouped = stream_df.groupBy(*keys).agg(*aggs)
-    run_until_caught_up(grouped.writeStream.outputMode("update").foreachBatch(publish), f"{state}/checkpoint")
-    return latest_version(spark, f"{state}/table")
+    run_until_caught_up(rows.groupBy(*names).agg(*aggs).writeStream.outputMode("update").foreachBatch(write), f"{state}/checkpoint")
+    if latest_version(spark, f"{state}/table") is None:
+        return spark.createDataFrame([], f"{keys}, {values}")
+    return newest_rows(spark, f"{state}/table", names, f"{keys}, {values}")
 
 
 def stream_hourly_sample_counts(spark: SparkSession, root: str, state: str | None = None,
@@ -68,11 +79,8 @@ def stream_hourly_sample_counts(spark: SparkSession, root: str, state: str | Non
     state = state_folder(spark, "stream-hourly", state)
     gated = scatter_gate(source(spark, root, "measurements", landing))
     hourly = gated.select("sample_id", F.window("acquired_at", "1 hour").start.alias("hour"))
-    result = _keyed_counts(spark, state, "hourly", hourly, ["sample_id", "hour"],
-                           [F.count(F.lit(1)).alias("n_gated")])
-    if result is None:
-        return spark.createDataFrame([], "sample_id string, hour timestamp, n_gated bigint")
-    return result.select("sample_id", "hour", "n_gated")
+    return _keyed_counts(spark, state, hourly, "sample_id string, hour timestamp", [F.count(F.lit(1)).alias("n_gated")],
+                         "n_gated bigint")
 
 
 def stream_hourly_counts_watermarked(spark: SparkSession, root: str, state: str | None = None,
@@ -99,10 +107,9 @@ def stream_gate_alerts(spark: SparkSession, root: str, state: str | None = None,
     rows = source(spark, root, "measurements", landing).select(
         F.substring_index("source_file", "/", 1).alias("instrument"), utc_day(F.col("acquired_at")).alias("day"),
         gate_condition().alias("gated"))
-    result = _keyed_counts(spark, state, "alerts", rows, ["instrument", "day"],
-                           [F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("gated")).alias("n_gated")])
-    if result is None:
-        return spark.createDataFrame([], "instrument string, day date, n_rows bigint, n_gated bigint, share double")
+    result = _keyed_counts(spark, state, rows, "instrument string, day date",
+                           [F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("gated")).alias("n_gated")],
+                           "n_rows bigint, n_gated bigint")
     return (result.withColumn("share", F.col("n_gated") / F.col("n_rows"))
             .where(F.col("share") < F.lit(threshold))
             .select("instrument", "day", "n_rows", "n_gated", "share"))
@@ -158,26 +165,20 @@ def stream_ingest_measurement_files(spark: SparkSession, root: str, state: str |
                                     landing: str | None = None) -> DataFrame:
     """Parse raw measurement lines as they land into typed rows, quarantining bad lines.
 
-    Each batch writes its rows and quarantined lines as partitions named by
-    the batch id, so a replayed batch replaces its own output.
+    Each file counts once: a ledger names the files of earlier batches, and a
+    replayed batch replaces its own output.  Files land whole; lines that a
+    batch holds twice, from a file that landed twice, count once.
     """
     state = state_folder(spark, "stream-ingest", state)
-    times = rawtext.file_acquisition_times(tables.acquisition_files(spark, root))
+    deliveries = tables.acquisition_files(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = rawtext.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, rows in (("measurements", rawtext.data_rows(classified, times)),
-                               ("quarantine", rawtext.quarantined(classified))):
-                (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{state}/{name}"))
-        finally:
-            classified.unpersist()
+        ingest_pending_files(spark, batch.dropDuplicates(["file_name", "line_no", "line"]), deliveries, state, batch_id)
 
     lines = source(spark, root, "measurement_lines", landing)
     run_until_caught_up(lines.writeStream.foreachBatch(write), f"{state}/checkpoint")
     try:
-        return spark.read.parquet(f"{state}/measurements").select(*MEASUREMENT_COLUMNS)
+        return committed(spark, state, "measurements").select(*MEASUREMENT_COLUMNS)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cytoframe.session import run_folder
 from cytoframe.sources import tables
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def state_folder(spark: SparkSession, job: str, state: str | None) -> str:
     return state or run_folder(spark, job)
@@ -34,19 +36,22 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, state_partiti
     """Process everything available now, then stop; progress is kept in `checkpoint`.
 
     A new query keeps its state in `state_partitions` partitions (default:
-    the cluster's cores).  A stream plans on a copy of the session taken when
-    it starts, so the setting is applied just for the start and the session's
-    own value is restored; a restarted query keeps the count recorded in its
-    checkpoint.
+    the cluster's cores), on the executors' disks rather than in their memory.
+    A stream plans on a copy of the session taken when it starts, so the
+    settings are applied just for the start and the session's own values are
+    restored; a restarted query keeps those recorded in its checkpoint.
     """
     spark = SparkSession.getActiveSession()
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -76,10 +81,8 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(path))
 
 
-def upsert_version(spark: SparkSession, updates: DataFrame, path: str, version: int, keys: Sequence[str]) -> DataFrame:
-    """Version `version` = the previous version with the rows of `updates` replacing theirs by key."""
-    previous = latest_version(spark, path, before=version)
-    merged = updates if previous is None else (
-        previous.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
-    write_version(merged, path, version)
-    return merged
+def newest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest row of each key of a table whose versions hold only the rows that changed."""
+    newest = Window.partitionBy(*keys).orderBy(F.desc("v"))
+    rows = spark.read.schema(f"{schema}, v bigint").parquet(path)
+    return rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "v")

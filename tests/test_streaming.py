@@ -54,3 +54,5 @@ def test_stream_ingest_equals_batch_ingest(spark, sf0001, tmp_path):
     ingest_pending_files(spark, lines, tables.acquisition_files(spark, sf0001), state)
     batch = committed(spark, state, "measurements")
     assert _sorted(streamed) == _sorted(batch.select(*streamed.columns))
+    _land(lines, landing, 2)  # every file lands again
+    assert _sorted(jobs.stream_ingest_measurement_files(spark, sf0001, str(tmp_path / "s"), landing)) == _sorted(streamed)
