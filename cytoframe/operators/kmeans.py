@@ -127,31 +127,10 @@ def _model_from_rows(rows) -> Model:
                    for r in rows), key=lambda c: c[0])
 
 
-# For a single model of up to this many centroids a round is one global
-# aggregate of per-centroid conditional sums (one row per task crosses the
-# network).  Larger models, and several models at once, use a grouped
-# aggregate, whose plan size does not grow with the number of centroids.
-WIDE_ROUND_LIMIT = 16
-
-
 def _next_models(assigned: DataFrame, keyed: Mapping[str, Model]) -> dict[str, Model]:
     """New centroids for each model key from points carrying `nearest` (and `model_key`)."""
-    slots = [(key, c[0]) for key, m in keyed.items() for c in m]
     new = {key: [] for key in keyed}
     single = list(keyed) == [None]
-    if single and len(slots) <= WIDE_ROUND_LIMIT:
-        cid = F.col("nearest.cluster_id")
-        aggs = []
-        for i, (key, c) in enumerate(slots):
-            hit = cid == F.lit(c) if single else (F.col("model_key") == F.lit(key)) & (cid == F.lit(c))
-            aggs += [F.count_if(hit).alias(f"n{i}"), F.sum(F.when(hit, F.col("x"))).alias(f"x{i}"),
-                     F.sum(F.when(hit, F.col("y"))).alias(f"y{i}"), F.sum(F.when(hit, F.col("z"))).alias(f"z{i}")]
-        row = assigned.agg(*aggs).first()
-        for i, (key, c) in enumerate(slots):
-            n = int(row[f"n{i}"])
-            if n > 0:
-                new[key].append((int(c), n, row[f"x{i}"] / n, row[f"y{i}"] / n, row[f"z{i}"] / n))
-        return {key: sorted(m) for key, m in new.items()}
     keys = () if single else ("model_key",)
     rows = cluster_sums(assigned, keys=keys).collect()
     for r in rows:
