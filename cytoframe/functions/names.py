@@ -25,6 +25,11 @@ def researcher_names(researchers: Column) -> Column:
     return F.split(F.regexp_replace(text, r"(; )+\z", ""), NAME_SEPARATOR, -1)
 
 
+def instrument_of(source_file: Column) -> Column:
+    """The instrument that wrote a file: its path up to the first '/', as spelled."""
+    return F.substring_index(source_file, "/", 1)
+
+
 def normalized_names(researchers: Column) -> Column:
     """Array of name keys after reconciling spellings.
 

@@ -135,12 +135,9 @@ def kmeans_fit_marker_sets(spark: SparkSession, root: str,
     _check(k, rounds)
     triples = [resolve_markers(t) for t in marker_sets]
     gated = scatter_gate(tables.measurements(spark, root))
-    parts = None
-    for t in triples:
-        part = finite_points(gated.select(F.lit(",".join(t)).alias("model_key"),
-                                          F.col(t[0]).alias("x"), F.col(t[1]).alias("y"), F.col(t[2]).alias("z")))
-        parts = part if parts is None else parts.unionByName(part)
-    cached = parts.persist(StorageLevel.MEMORY_AND_DISK)
+    entries = [F.struct(F.lit(",".join(t)).alias("model_key"), *[F.col(m).alias(a) for m, a in zip(t, "xyz")])
+               for t in triples]
+    cached = finite_points(gated.select(F.inline(F.array(*entries)))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bounds = {r["model_key"]: list(r)[1:7] for r in cached.groupBy("model_key").agg(
             F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.min("z"), F.max("z")).collect()}
@@ -264,12 +261,12 @@ def export_gated_points(spark: SparkSession, root: str, output: str | None = Non
     """Write finite gated points as Parquet partitioned by sample_id and return what was written.
 
     Re-exporting replaces the folders of the samples written again and leaves
-    other samples alone (dynamic partition overwrite).  Tasks write the
-    samples they hold, so a hot sample is spread over many files.
+    other samples alone (dynamic partition overwrite).  Cells are gathered by
+    sample before writing, and only a large sample is split over several files.
     """
     target = output or run_folder(spark, "gated-points")
     points = clustering_points(spark, root, markers, keep=("sample_id", "source_file", "event_no"))
-    (points.select("sample_id", "source_file", "event_no", "x", "y", "z")
+    (points.select("sample_id", "source_file", "event_no", "x", "y", "z").hint("rebalance", "sample_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sample_id").parquet(target))
     return spark.read.parquet(target).select("sample_id", "source_file", "event_no", "x", "y", "z")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cytoframe.functions.geometry import is_finite
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import resolve_markers
+from cytoframe.operators.medians import column_medians
 from cytoframe.schema import MARKER_COLUMNS
 from cytoframe.sources import tables
 
@@ -139,6 +140,39 @@ def marker_quantiles_by_sample(spark: SparkSession, root: str, markers: Sequence
                     F.col("q")[2].alias("p95")))
 
 
+def sample_marker_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample and marker: the exact median and its shift against the median over all gated cells."""
+    gated = scatter_gate(tables.measurements(spark, root))
+    panel = column_medians(gated, MARKER_COLUMNS).select("marker", F.col("median").alias("panel_median"))
+    return column_medians(gated, MARKER_COLUMNS, ["sample_id"]).join(panel, "marker").select(
+        "sample_id", "marker", "n", "median", "panel_median", (F.col("median") - F.col("panel_median")).alias("shift"))
+
+
+def stem_cell_frequency_by_sample(spark: SparkSession, root: str, cut: float = 3.5) -> DataFrame:
+    """Per sample, cells that pass each step of the stem-cell gating and their share of the step before.
+
+    lineage_negative: CD3/CD19/NK11, B220, CD11b and Ly6G below the cut; progenitor: of
+    these, SCA1 and CD117 above it; stem_cell: of these, CD48 below and CD150 above it.
+    """
+    def below(*markers: str) -> str:
+        return " AND ".join(f"{m} < {cut}D" for m in markers)
+
+    def above(*markers: str) -> str:
+        return " AND ".join(f"{m} > {cut}D AND NOT isnan({m})" for m in markers)
+
+    lineage = below("cd3_cd19_nk11", "b220", "cd11b", "ly6g")
+    progenitor = f"{lineage} AND {above('sca1', 'cd117')}"
+    stem = f"{progenitor} AND {below('cd48')} AND {above('cd150')}"
+    counts = scatter_gate(tables.measurements(spark, root)).groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("gated"), F.count_if(F.expr(lineage)).alias("lineage_negative"),
+        F.count_if(F.expr(progenitor)).alias("progenitor"), F.count_if(F.expr(stem)).alias("stem_cell"))
+    steps = ["gated", "lineage_negative", "progenitor", "stem_cell"]
+    rows = [F.struct(F.lit(step).alias("population"), F.col(step).alias("n_cells"), F.col(parent).alias("n_parent"))
+            for parent, step in zip(steps, steps[1:])]
+    return counts.select("sample_id", F.inline(F.array(*rows))).withColumn(
+        "share_of_parent", F.try_divide("n_cells", "n_parent"))
+
+
 def marker_values_long(spark: SparkSession, root: str) -> DataFrame:
     """One row per gated cell and marker of the panel, tagged with the marker's dye.
 
@@ -197,6 +231,28 @@ LEFT JOIN p ON p.marker_a = a.marker AND p.marker_b = b.marker
 GROUP BY a.marker, b.marker
 """
 
+SAMPLE_MARKER_DRIFT_SQL = f"""
+WITH g AS (SELECT sample_id, {_MARKERS} FROM measurements
+           WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+l AS MATERIALIZED (SELECT * FROM (UNPIVOT g ON {_MARKERS} INTO NAME marker VALUE value) WHERE isfinite(value)),
+p AS (SELECT marker, median(value) AS panel_median FROM l GROUP BY marker)
+SELECT sample_id, marker, count(*)::BIGINT AS n, median(value) AS median, panel_median, median(value) - panel_median AS shift
+FROM l JOIN p USING (marker) GROUP BY sample_id, marker, panel_median
+"""
+
+STEM_CELL_FREQUENCY_BY_SAMPLE_SQL = """
+WITH g AS (SELECT *, cd3_cd19_nk11 < 3.5 AND b220 < 3.5 AND cd11b < 3.5 AND ly6g < 3.5 AS a,
+                  sca1 > 3.5 AND NOT isnan(sca1) AND cd117 > 3.5 AND NOT isnan(cd117) AS b,
+                  cd48 < 3.5 AND cd150 > 3.5 AND NOT isnan(cd150) AS c
+           FROM measurements WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
+s AS (SELECT sample_id, count(*)::BIGINT AS n0, count(*) FILTER (WHERE a)::BIGINT AS n1,
+             count(*) FILTER (WHERE a AND b)::BIGINT AS n2, count(*) FILTER (WHERE a AND b AND c)::BIGINT AS n3
+      FROM g GROUP BY sample_id)
+SELECT sample_id, 'lineage_negative' AS population, n1, n0, n1 / nullif(n0, 0) FROM s
+UNION ALL SELECT sample_id, 'progenitor', n2, n1, n2 / nullif(n1, 0) FROM s
+UNION ALL SELECT sample_id, 'stem_cell', n3, n2, n3 / nullif(n2, 0) FROM s
+"""
+
 MARKER_VALUES_LONG_SQL = f"""
 WITH g AS (SELECT * FROM measurements WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000),
 w AS (SELECT source_file, event_no, sample_id, {_MARKERS} FROM g),

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytoframe.functions.geometry import nearest_centroid
 from cytoframe.operators import kmeans
 from cytoframe.operators.attribution import credit_names
 from cytoframe.operators.gate import scatter_gate
-from cytoframe.operators.markers import non_null_points, select_markers
+from cytoframe.operators.markers import finite_points, non_null_points, select_markers
 from cytoframe.operators.ranking import rank_within
 from cytoframe.operators.trim import centroid_distances, score, trim, trimmed_then
 from cytoframe.functions.clock import utc_month
@@ -175,16 +176,23 @@ def kmeans_fit_save_load_refit(spark: SparkSession, root: str, folder: str | Non
     return kmeans.model_frame(spark, refit_points(spark, points, model, rounds))
 
 
+def score_all_models(gated: DataFrame, models: dict) -> DataFrame:
+    """model_key, x, y, z, cluster_id, n_points, distance of every cell under every model, in one scan."""
+    entries = []
+    for model_id, (model, markers) in models.items():
+        x, y, z = (F.col(m) for m in markers)
+        entries.append(F.struct(F.lit(model_id).alias("model_key"), x.alias("x"), y.alias("y"), z.alias("z"),
+                                nearest_centroid(x, y, z, model).alias("nearest")))
+    return non_null_points(gated.select(F.inline(F.array(*entries)))).select(
+        "model_key", "x", "y", "z", "nearest.cluster_id", "nearest.n_points", "nearest.distance")
+
+
 def refit_all_models(spark: SparkSession, root: str, rounds: int = 10,
                      keep_fraction: float = KEEP_FRACTION) -> DataFrame:
     """The refit job once for every saved model, each on its own markers, advancing together."""
     models = load_all_models(tables.saved_models(spark, root))
     gated = scatter_gate(tables.measurements(spark, root))
-    scored = None
-    for model_id, (model, markers) in models.items():
-        pts = non_null_points(select_markers(gated, markers))
-        part = score(pts, model).withColumn("model_key", F.lit(model_id))
-        scored = part if scored is None else scored.unionByName(part)
+    scored = score_all_models(gated, models)
     starts = {m: v[0] for m, v in models.items()}
     final = trimmed_then(spark, scored, ["model_key", "cluster_id"], keep_fraction,
                          lambda kept: kmeans.iterate_many(kept.select("model_key", "x", "y", "z"), starts, rounds))
@@ -196,11 +204,7 @@ def cluster_inertia_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Every saved model evaluated on the current cells: assigned, unassigned, error, empty clusters."""
     models = load_all_models(tables.saved_models(spark, root))
     gated = scatter_gate(tables.measurements(spark, root))
-    scored = None
-    for model_id, (model, markers) in models.items():
-        part = score(non_null_points(select_markers(gated, markers)), model).select(
-            F.lit(model_id).alias("model_id"), "cluster_id", "distance")
-        scored = part if scored is None else scored.unionByName(part)
+    scored = score_all_models(gated, models).withColumnRenamed("model_key", "model_id")
     assigned = F.col("cluster_id") != -1
     stats = scored.groupBy("model_id").agg(
         F.count_if(assigned).alias("n_assigned"), F.count_if(~assigned).alias("n_unassigned"),
@@ -243,6 +247,74 @@ def cluster_share_by_month(spark: SparkSession, root: str, model_id: str = DEFAU
     return counts.withColumn("share", F.col("n_cells") / F.sum("n_cells").over(w))
 
 
+def cluster_transitions_between_models(spark: SparkSession, root: str, from_model: str = DEFAULT_MODEL_ID,
+                                       to_model: str = "km8-default-2026w30") -> DataFrame:
+    """How many cells move from each cluster of one saved model to each cluster of another.
+
+    The models must be on the same three markers, in any order.  Cluster -1
+    holds cells without a finite distance to any centroid.
+    """
+    saved = tables.saved_models(spark, root)
+    sides = {"from_cluster": load_model(saved, from_model), "to_cluster": load_model(saved, to_model)}
+    markers = sides["from_cluster"][1]
+    if set(markers) != set(sides["to_cluster"][1]):
+        raise ValueError(f"models {from_model!r} and {to_model!r} are not on the same markers")
+    cells = scatter_gate(tables.measurements(spark, root))
+    for m in markers:
+        cells = cells.where(F.col(m).isNotNull())
+    labelled = cells.select(*[nearest_centroid(*map(F.col, order), model)["cluster_id"].alias(side)
+                              for side, (model, order) in sides.items()])
+    counts = labelled.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("n_cells"))
+    return counts.withColumn("share", F.col("n_cells") / F.sum("n_cells").over(Window.partitionBy("from_cluster")))
+
+
+def sample_strains(experiments: DataFrame) -> DataFrame:
+    """sample_id and strain of the samples whose sheet rows name exactly one strain."""
+    return (experiments.where("strain <> ''").groupBy("sample_id")
+            .agg(F.min("strain").alias("strain"), F.max("strain").alias("_last"))
+            .where("strain = _last").drop("_last"))
+
+
+def cluster_shares_between_strains(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per strain and cluster: mean share of a sample's cells against that in all other strains, with Welch's t.
+
+    Samples weigh the same.  The other strains' moments are sums over the
+    strains before and after in name order, so that shares that are all zero
+    stay exactly zero.
+    """
+    model, markers = load_model(tables.saved_models(spark, root), model_id)
+    points = finite_points(select_markers(scatter_gate(tables.measurements(spark, root)), markers, ("sample_id",)))
+    scored = score(points, model, ("sample_id",))
+    per_sample = scored.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"), *[
+        F.count_if(F.col("cluster_id") == c[0]).alias(f"n{c[0]}") for c in model])
+    shares = per_sample.join(sample_strains(tables.experiments(spark, root)), "sample_id").select(
+        "strain", F.inline(F.array(*[F.struct(F.lit(c[0]).alias("cluster_id"), (F.col(f"n{c[0]}") / F.col("n")).alias("share"))
+                                     for c in model])))
+    moments = shares.groupBy("strain", "cluster_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("share").alias("s"), F.sum(F.col("share") * F.col("share")).alias("q"),
+        F.min("share").alias("lo"), F.max("share").alias("hi"))
+    by_name = Window.partitionBy("cluster_id").orderBy("strain")
+    sides = [by_name.rowsBetween(Window.unboundedPreceding, -1), by_name.rowsBetween(1, Window.unboundedFollowing)]
+
+    def others(c: str):
+        before, after = (F.coalesce(F.sum(c).over(w), F.lit(0)) for w in sides)
+        return (before + after).alias(f"{c}2")
+
+    both = moments.select(
+        "*", others("n"), others("s"), others("q"),
+        F.least(*[F.min("lo").over(w) for w in sides]).alias("lo2"),
+        F.greatest(*[F.max("hi").over(w) for w in sides]).alias("hi2"))
+
+    def variance(i: str):
+        n, s, q = (F.col(c + i) for c in "nsq")
+        return F.when(F.col("lo" + i) == F.col("hi" + i), 0.0).otherwise((q - s * s / n) / (n - 1))
+
+    mean, others_mean = F.col("s") / F.col("n"), F.try_divide("s2", "n2")
+    error = F.when((F.col("n") > 1) & (F.col("n2") > 1), F.sqrt(variance("") / F.col("n") + variance("2") / F.col("n2")))
+    return both.select("strain", "cluster_id", F.col("n").alias("n_samples"), mean.alias("mean_share"),
+                       others_mean.alias("others_mean_share"), F.try_divide(mean - others_mean, error).alias("t"))
+
+
 def cluster_marker_profile(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Mean and spread of all fourteen markers within each cluster (-1 included)."""
     scored, _ = scored_cells(spark, root, model_id, keep=tuple(MARKER_COLUMNS))
@@ -417,3 +489,45 @@ km(rnd, cluster_id, n_points, x, y, z) AS (
   GROUP BY rnd, cluster_id)
 SELECT cluster_id::INT AS cluster_id, n_points, x, y, z FROM km WHERE rnd = 10
 """
+
+# A cell's coordinates in the marker order that a saved model names.
+_COORDINATE = "CASE split_part(markers, ',', {i}) WHEN 'ly6c' THEN ly6c WHEN 'cd11b' THEN cd11b ELSE sca1 END"
+_SQUARES = " + ".join(f"pow({_COORDINATE.format(i=i)} - {a}, 2)" for i, a in enumerate("xyz", 1))
+
+CLUSTER_TRANSITIONS_BETWEEN_MODELS_SQL = f"""
+WITH p AS MATERIALIZED (SELECT row_number() OVER () AS pid, ly6c, cd11b, sca1 FROM measurements
+                        WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+                          AND ly6c IS NOT NULL AND cd11b IS NOT NULL AND sca1 IS NOT NULL),
+d AS (SELECT pid, model_id, cluster_id, sqrt({_SQUARES}) AS d FROM p CROSS JOIN saved_models
+      WHERE model_id IN ('km3-default-2026w10', 'km8-default-2026w30')),
+c AS (SELECT pid, model_id, coalesce(arg_min(cluster_id, (d, cluster_id)) FILTER (WHERE isfinite(d)), -1)::INT AS c
+      FROM d GROUP BY ALL),
+t AS (SELECT a.c AS from_cluster, b.c AS to_cluster, count(*)::BIGINT AS n_cells FROM c a JOIN c b USING (pid)
+      WHERE a.model_id = 'km3-default-2026w10' AND b.model_id = 'km8-default-2026w30' GROUP BY ALL)
+SELECT *, n_cells / sum(n_cells) OVER (PARTITION BY from_cluster) AS share FROM t
+"""
+
+CLUSTER_SHARES_BETWEEN_STRAINS_SQL = f"""
+WITH m AS (SELECT * FROM saved_models WHERE model_id = 'km3-default-2026w10'),
+p AS MATERIALIZED (SELECT row_number() OVER () AS pid, sample_id, ly6c, cd11b, sca1 FROM measurements
+                   WHERE fsc_a BETWEEN 1 AND 150000 AND ssc_a BETWEEN 1 AND 150000
+                     AND isfinite(ly6c) AND isfinite(cd11b) AND isfinite(sca1)),
+c AS (SELECT pid, sample_id, arg_min(cluster_id, (sqrt({_SQUARES}), cluster_id)) AS cluster_id
+      FROM p CROSS JOIN m GROUP BY ALL),
+n AS (SELECT sample_id, count(*) AS n FROM c GROUP BY ALL),
+e AS (SELECT sample_id, min(strain) AS strain FROM experiments WHERE strain <> ''
+      GROUP BY sample_id HAVING count(DISTINCT strain) = 1),
+s AS MATERIALIZED (SELECT n.sample_id, strain, m.cluster_id, count(c.pid) / any_value(n) AS share
+      FROM n JOIN e USING (sample_id) CROSS JOIN m
+      LEFT JOIN c ON c.sample_id = n.sample_id AND c.cluster_id = m.cluster_id GROUP BY ALL),
+k AS (SELECT DISTINCT strain FROM s),
+g AS (SELECT k.strain, cluster_id, count(*) FILTER (WHERE s.strain = k.strain) AS n1,
+             count(*) FILTER (WHERE s.strain <> k.strain) AS n2,
+             avg(share) FILTER (WHERE s.strain = k.strain) AS m1, avg(share) FILTER (WHERE s.strain <> k.strain) AS m2,
+             var_samp(share) FILTER (WHERE s.strain = k.strain) AS v1,
+             var_samp(share) FILTER (WHERE s.strain <> k.strain) AS v2
+      FROM k CROSS JOIN s GROUP BY ALL)
+SELECT strain, cluster_id, n1::BIGINT AS n_samples, m1 AS mean_share, m2 AS others_mean_share,
+       CASE WHEN n1 > 1 AND n2 > 1 AND v1 + v2 > 0 THEN (m1 - m2) / sqrt(v1 / n1 + v2 / n2) END AS t
+FROM g
+"""

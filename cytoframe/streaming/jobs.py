@@ -7,6 +7,7 @@ result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from cytoframe.functions.clock import seconds_between, utc_day
 from cytoframe.operators.attribution import credit_names, explode_researchers
 from cytoframe.operators.dedupe import EVENT_KEY
 from cytoframe.operators.gate import gate_condition, scatter_gate
-from cytoframe.operators.kmeans import assign
+from cytoframe.operators.kmeans import assign, kmeans_round
 from cytoframe.operators.markers import finite_points, non_null_points, select_markers
 from cytoframe.operators.report import ordered_counts, with_tier
 from cytoframe.operators.trim import score
@@ -218,3 +219,71 @@ def streaming_kmeans(spark: SparkSession, root: str, state: str | None = None, l
     run_until_caught_up(cells.writeStream.foreachBatch(update), f"{state}/checkpoint")
     model = latest_version(spark, f"{state}/model")
     return model if model is not None else spark.createDataFrame(start, MODEL_SCHEMA)
+
+
+WEEK_POINTS = "x double, y double, z double, week date, v bigint"
+WEEK_MODELS = "week date, cluster_id int, weight double, x double, y double, z double"
+BEFORE_ALL = datetime.date(1970, 1, 1)
+
+
+def _replay_weeks(spark: SparkSession, state: str, decay: float) -> None:
+    """Bring the models stored after each week up to date with the stored points.
+
+    Weeks before the first one with new points keep their models.  The models
+    of a replay are written together, under the newest batch they include, so
+    that a replay that was stopped is simply done again.
+    """
+    points = spark.read.schema(WEEK_POINTS).parquet(f"{state}/points")
+    parts = [(r["week"], r["v"]) for r in points.select("week", "v").distinct().collect()]
+    included = spark.read.schema(f"{WEEK_MODELS}, v bigint").parquet(f"{state}/models").agg(F.max("v")).first()[0]
+    first = min((week for week, v in parts if v > included), default=None)
+    if first is None:
+        return
+    earlier = newest_rows(spark, f"{state}/models", ["week", "cluster_id"], WEEK_MODELS).where(F.col("week") < first).collect()
+    last = max(r["week"] for r in earlier)
+    model = sorted(tuple(r)[1:] for r in earlier if r["week"] == last)
+    rows = []
+    for week in sorted({week for week, _ in parts if week >= first}):
+        moved = kmeans_round(points.where(F.col("week") == week), [(c, 0, *centre) for c, _, *centre in model])
+        sums = {r["cluster_id"]: r for r in moved.collect()}
+        for i, (cluster, weight, *centre) in enumerate(model):
+            weight *= decay
+            s = sums.get(cluster)
+            if s is not None:
+                total = weight + s["n_points"]
+                centre = [(weight * c + s[f"sum_{a}"]) / total for c, a in zip(centre, "xyz")]
+                weight = total
+            model[i] = (cluster, weight, *centre)
+        rows += [(week, *c) for c in model]
+    write_version(spark.createDataFrame(rows, WEEK_MODELS), f"{state}/models", max(v for _, v in parts))
+
+
+def streaming_kmeans_decay(spark: SparkSession, root: str, state: str | None = None, landing: str | None = None,
+                           model_id: str = DEFAULT_MODEL_ID, decay: float = 0.9) -> DataFrame:
+    """Keep a saved model current with arriving cells while older weeks fade.
+
+    Each UTC week of acquisition moves every centroid to the mean of its new
+    points and its former place, which counts `decay` times its former weight.
+    Arriving points are stored by week, and the weeks from the first changed
+    one on are gone through again; so late cells count in their own week and
+    the order of arrival does not matter.
+    """
+    state = state_folder(spark, "streaming-kmeans-decay", state)
+    start, markers = load_model(tables.saved_models(spark, root), model_id)
+    if latest_version(spark, f"{state}/models") is None:
+        rows = [(BEFORE_ALL, c, float(n), *centre) for c, n, *centre in start]
+        write_version(spark.createDataFrame(rows, WEEK_MODELS), f"{state}/models", -1)
+        spark.createDataFrame([], WEEK_POINTS).write.mode("append").partitionBy("week", "v").parquet(f"{state}/points")
+    gated = scatter_gate(source(spark, root, "measurements", landing))
+    cells = finite_points(select_markers(gated, markers, ("acquired_at",))).select(
+        "x", "y", "z", F.trunc(utc_day(F.col("acquired_at")), "week").alias("week"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("v", F.lit(batch_id)).hint("rebalance", "week").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("week", "v").parquet(f"{state}/points"))
+
+    run_until_caught_up(cells.writeStream.foreachBatch(store), f"{state}/checkpoint")
+    _replay_weeks(spark, state, decay)
+    models = newest_rows(spark, f"{state}/models", ["week", "cluster_id"], WEEK_MODELS)
+    last = models.agg(F.max("week")).first()[0]
+    return models.where(F.col("week") == last).drop("week")

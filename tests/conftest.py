@@ -8,7 +8,8 @@ import pytest
 
 from cytoframe.session import build_session
 
-TABLES = ["experiments", "measurements", "measurement_lines", "acquisition_files", "saved_models", "panel_markers"]
+TABLES = ["experiments", "measurements", "measurement_lines", "acquisition_files", "saved_models", "panel_markers",
+          "scatter_heights", "spillover"]
 
 
 @pytest.fixture(scope="session")
