@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped to lines, one for each block of the page.  Lines of menus,
-notices and other elements outside the article weigh nothing; the rest weigh
-their length.  Weights are summed over sliding windows of lines; the main text
-runs from the first surge of the sum to its last dive.
+Markup is stripped to lines, one for each block of the page.  A line weighs its
+length; links, and elements whose names tell that they stand beside the text,
+weigh a tenth.  Weights are summed over sliding windows of lines.  The main text
+runs from the surge of these sums over a threshold to their dive below it; the
+threshold is a share of the sum that is typical for the page's text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
+LIGHT = 0.1  # weight of a character in a link or beside the text
+SURGE = 0.25  # threshold as a share of the typical window sum
+PART = 0.25  # least weight of a stretch of text, as a share of the heaviest one
 # Elements whose text a reader does not see, and elements beside the article.
 HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|title"
-BESIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
+BESIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button"}
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -31,42 +37,62 @@ TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*
 SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 
-def lines(page: str) -> list[tuple[str, bool, bool]]:
-    """Text, whether it stands beside the article, and whether inside an article element, of every block."""
+class Line(NamedTuple):
+    """Text of one block of the page and where it stands."""
+
+    text: str
+    linked: int  # characters in links
+    side: int  # elements around it that look like side elements
+    bare: bool  # in a menu, footer or the like, with no article element between
+    article: bool
+    heading: bool
+    place: int  # equal for paragraphs and headings that follow each other in one element
+
+
+def lines(page: str) -> list[Line]:
+    """Every block of the page that has text."""
     out, text, at = [], [], 0
-    stack: list[str] = []  # open elements that tell where text stands
-    beside = article = 0
+    stack: list[tuple[str, int, int, bool]] = []  # open elements that tell where text stands, with the state before each
+    side = article = linked = place = 0
+    bare = link = heading = False
 
     def close():
+        nonlocal linked
         line = SPACE.sub(" ", html.unescape("".join(text))).strip(" ")
         if line:
-            out.append((line, beside > 0, article > 0))
+            out.append(Line(line, min(linked, len(line)), side, bare, article > 0, heading, place))
         text.clear()
+        linked = 0
 
     for tag in TAG.finditer(page):
         text.append(page[at:tag.start()])
+        if link:
+            linked += tag.start() - at
         at = tag.end()
         name = (tag[3] or "").lower()
         if name == "br":
             text.append(" ")
+        elif name == "a":
+            link = not tag[2]
         if not name or name in INLINE:
             continue
         close()
         if name in VOID:
             continue
+        heading = name in HEADINGS and not tag[2]
+        place += name != "p" and name not in HEADINGS
         if not tag[2]:
-            kind = "beside" if name in BESIDE and not (name == "header" and article) or BESIDE_NAME.search(tag[4]) else \
-                "article" if name in ARTICLE else ""
-            if kind or any(s.split(" ")[0] == name for s in stack):
-                stack.append(f"{name} {kind}")
-                beside += kind == "beside"
-                article += kind == "article"
+            closed = name in BESIDE and not (name == "header" and article)
+            beside = closed or name == "form" or bool(BESIDE_NAME.search(tag[4]))
+            if beside or name in ARTICLE or any(s[0] == name for s in stack):
+                stack.append((name, side, article, bare))
+                side += beside
+                article += name in ARTICLE
+                bare = name not in ARTICLE and (bare or closed)
         else:
-            here = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(" ")[0] == name), None)
+            here = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if here is not None:
-                for gone in stack[here:]:
-                    beside -= gone.endswith(" beside")
-                    article -= gone.endswith(" article")
+                _, side, article, bare = stack[here]
                 del stack[here:]
     text.append(page[at:])
     close()
@@ -74,16 +100,42 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
 
 
 def main_text(page: str, window: int = WINDOW_LINES) -> str:
-    """The blocks between the first surge and the last dive of text, joined by an empty line."""
-    found = lines(page)
-    inside = any(article and not beside for _, beside, article in found)
-    weight = np.array([0 if beside or inside and not article else len(line) for line, beside, article in found], np.int64)
-    if not weight.any():
+    """The blocks between the surge and the dive of text, joined by an empty line."""
+    found = [line for line in lines(page) if not line.bare]
+    if not found:
         return ""
-    sums = np.convolve(weight, np.ones(window, np.int64))  # sums[i]: the window that ends at line i
-    surge = int(np.flatnonzero(sums > 0)[0])
-    dive = int(np.flatnonzero(sums > 0)[-1]) - window + 1
-    return "\n\n".join(found[i][0] for i in range(surge, dive + 1) if weight[i])
+    _, linked, side, _, article, heading, place = (np.array(c) for c in zip(*found, strict=True))
+    size = np.array([len(line.text) for line in found])
+    weight = (size - (1 - LIGHT) * linked) * LIGHT ** side
+    # A side element around the whole text is none: what counts is how deep most of the text stands.
+    level = int(np.bincount(side, weight).argmax())
+    article &= side == level
+    # An article element counts unless it is only a teaser beside the text.
+    article &= weight[article].sum() >= LIGHT * weight.sum()
+    if article.any():
+        weight[~article] *= LIGHT
+
+    def sums():
+        return np.convolve(weight, np.ones(window))[window // 2:][:len(weight)]
+
+    order = np.argsort(sums())
+    half = np.searchsorted(np.cumsum(weight[order]), weight.sum() / 2)
+    threshold = SURGE * sums()[order[min(half, len(order) - 1)]]
+    weight[article] = np.maximum(weight[article], threshold)  # short lines of an article do not end it
+    high = sums() >= threshold * (1 - 1e-9)
+    edges = np.flatnonzero(np.diff(high, prepend=False, append=False)).reshape(-1, 2)
+    mass = np.array([weight[a:b].sum() for a, b in edges])
+    text = edges[mass >= PART * mass.max()]
+    # Windows reach over the edge of the text; a line there counts if it has its part of the threshold.
+    own = weight >= threshold / window * (1 - 1e-9)
+    inside = np.flatnonzero(own[text[0, 0]:text[-1, 1]]) + text[0, 0]
+    surge, dive = int(inside[0]), int(inside[-1])
+    # Short paragraphs beside the outer ones belong to them, and so do headings above.
+    while surge and (heading[surge - 1] or place[surge - 1] == place[surge]) and side[surge - 1] <= level:
+        surge -= 1
+    dive = max([dive, *np.flatnonzero((place == place[dive]) & ~heading & (side <= level))])
+    kept = (side <= level) & (own | ~article.any()) & (own | (2 * linked <= size))
+    return "\n\n".join(found[i].text for i in range(surge, dive + 1) if kept[i])
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -189,6 +189,20 @@ def test_page_text():
     assert html_text.main_text("") == html_text.main_text("<nav>only</nav>") == ""
 
 
+STORY = [" ".join(["The river rose at night and people carried what they could to the mill."] * n) for n in (3, 2, 5, 1, 4)]
+BODY = "<h1>Flood</h1>" + "".join(f"<p>{p}</p>" for p in STORY) + "<p>The end.</p>"
+STORY_TEXT = "\n\n".join(["Flood", *STORY, "The end."])
+
+
+def test_page_text_without_telling_names():
+    """Menus, link lists and notices in plain div elements are told from the text by their length alone."""
+    menu = "".join(f"<div>Section {i}</div>" for i in range(9))
+    links = "".join(f"<div><a href='/{i}'>A longer link to another story {i}</a></div>" for i in range(9))
+    page = f"<body>{menu}<div>We use cookies.</div><div>{BODY}</div><div>Imprint</div>{links}<div>All rights reserved.</div></body>"
+    assert html_text.main_text(page) == STORY_TEXT
+    assert html_text.main_text(f"<div>{BODY}</div><div><article>A teaser</article></div>") == STORY_TEXT
+
+
 def test_byte_bpe_round_trip(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     whole = byte_bpe.encoding(byte_bpe.read_ranks(path))
