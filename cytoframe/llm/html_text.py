@@ -27,12 +27,15 @@ PART = 0.25  # least weight of a stretch of text, as a share of the heaviest one
 HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|title"
 BESIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button"}
 ARTICLE = {"article", "main"}
+WHOLE = ARTICLE | {"html", "body"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-BESIDE_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|cookie\w*|notice|popup|"""
-                         r"""sidebar|comments?|navigation|menu|breadcrumbs?|share|social|related|newsletter)\b""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+SIDE_WORD = (r"(?:ads?|advert\w*|banner|sponsor\w*|cookies?|notice|popup|sidebar|comments?|navigation|menu|breadcrumbs?|share|social|"
+             r"related|newsletter)")
+SIDE_NAME = re.compile(rf"{SIDE_WORD}(?:[-_]{SIDE_WORD})*", re.I)
 TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>", re.S | re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
@@ -49,6 +52,11 @@ class Line(NamedTuple):
     place: int  # equal for paragraphs and headings that follow each other in one element
 
 
+def named_beside(attributes: str) -> bool:
+    """Whether a whole class, id or role says that an element stands beside the text."""
+    return any(SIDE_NAME.fullmatch(name) for found in NAMES.findall(attributes) for name in "".join(found).split())
+
+
 def lines(page: str) -> list[Line]:
     """Every block of the page that has text."""
     out, text, at = [], [], 0
@@ -83,7 +91,7 @@ def lines(page: str) -> list[Line]:
         place += name != "p" and name not in HEADINGS
         if not tag[2]:
             closed = name in BESIDE and not (name == "header" and article)
-            beside = closed or name == "form" or bool(BESIDE_NAME.search(tag[4]))
+            beside = closed or name == "form" or name not in WHOLE and named_beside(tag[4])
             if beside or name in ARTICLE or any(s[0] == name for s in stack):
                 stack.append((name, side, article, bare))
                 side += beside

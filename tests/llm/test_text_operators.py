@@ -203,6 +203,14 @@ def test_page_text_without_telling_names():
     assert html_text.main_text(f"<div>{BODY}</div><div><article>A teaser</article></div>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form><nav>Menu</nav><article>{}</article></form></body>", "<div>Motto</div><form><div>{}</div><div class=ad>Buy</div></form>",
+    "<body class='single no-sidebar'><article class='post has-comments'>{}</article><div class='cookie-notice'>Cookies</div></body>",
+    "<body class='menu'><main class='comments'>{}</main></body>", "<aside><article>{}</article></aside>"])
+def test_page_text_inside_elements_named_like_side_elements(page):
+    assert html_text.main_text(page.format(BODY)) == STORY_TEXT
+
+
 def test_byte_bpe_round_trip(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
     whole = byte_bpe.encoding(byte_bpe.read_ranks(path))
