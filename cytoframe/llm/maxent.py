@@ -1,15 +1,19 @@
 """Score texts with a hashed maximum-entropy language model trained on the corpus.
 
-The model predicts a token's class from the two tokens before it: one hashed
-feature for the last token, one for the pair, and one that skips the last.
+The model predicts a token's class from the two tokens before it: one feature
+for the last token, one for the pair, and one that skips the last, each with a
+weight for every class seen behind it.  Contexts are hashed to slots, about 64
+for each token to learn from, so that hardly any two share one in a corpus of
+any size.
 Classes are ranges of token frequency with about equal shares of the corpus,
 and a token has its share of its class.  Tokens seen at most once form one
 class; tokens never seen count as one type in it, with the share that
 Good-Turing estimation gives them.
 
 Token counts are summed over slices of the hash range and sent back to the
-blocks that asked.  Tasks then run gradient steps over their part of the
-training text, and the driver averages the weights, whose size is fixed.
+blocks that asked.  Weights are kept in slices of the slots: a block asks for
+those of its own contexts, runs gradient steps over its part of the training
+text, and sends back what changed, which the slices average.
 """
 
 from __future__ import annotations
@@ -25,11 +29,12 @@ from pyspark.sql import functions as F
 from cytoframe.llm import blocks as B
 from cytoframe.session import run_folder
 
-CLASSES, HASHED, ROUNDS = 24, 4096, 4
+CLASSES, ROUNDS = 24, 4
 BATCH, RATE = 4096, 0.5
 BINS = 4 * 64  # quarter powers of two of a count
 END = np.uint64(0x5EED)
-STREAM = "block long, turn int, ids binary, ends binary, classes binary, buckets binary, facts binary"
+STREAM = "block long, turn int, ids binary, ends binary, classes binary, words binary, places binary, facts binary"
+MODEL = "slice int, cells binary, weights binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -94,9 +99,9 @@ class Classes:
 
 
 def _stream(block: B.Block, answers: list[bytes], classes: Classes) -> pa.Table:
-    """The block's tokens as classes and hash buckets, with sums that need no context."""
+    """The block's tokens as classes and places in its list of words, with sums that need no context."""
     code, doc = tokens(block)
-    _, at = np.unique(code, return_inverse=True)
+    known, at = np.unique(code, return_inverse=True)
     parts = sorted(answers, key=lambda a: int.from_bytes(a[:8], "little"))
     count = np.concatenate([B.unpack_planes(a[8:]) for a in parts])[at]
     n = len(block.ids)
@@ -106,22 +111,41 @@ def _stream(block: B.Block, answers: list[bytes], classes: Classes) -> pa.Table:
     return pa.table({"block": [block.number], "turn": pa.array([(block.number + (block.number >> 32)) % ROUNDS], pa.int32()),
                      "ids": [block.ids.tobytes()], "ends": [np.cumsum(size).tobytes()],
                      "classes": [classes.of_bin[frequency_bin(count)].astype(np.uint8).tobytes()],
-                     "buckets": [(code >> np.uint64(48)).astype(np.uint16).tobytes()], "facts": [facts.astype(float).tobytes()]})
+                     "words": [B.pack_sorted(known)], "places": [at.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()],
+                     "facts": [facts.astype(float).tobytes()]})
+
+
+def slot_bits(n_tokens: int) -> int:
+    """Bits of a slot number: 64 slots for each of the three contexts that a token can add."""
+    return min(59, max(32, (3 * n_tokens).bit_length() + 6))
+
 
+def features(row: dict, bits: int, training: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of the block's contexts in order; three places in them for every token, its class, its document; the documents' facts.
 
-def features(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Three feature numbers of every token, its class, its document, and the documents' facts."""
+    With `training`, only tokens of documents to learn from count.
+    """
     ends = np.frombuffer(row["ends"], np.int64)
     size = np.diff(ends, prepend=0)
-    bucket = np.frombuffer(row["buckets"], np.uint16).astype(np.int64)
-    last, skip = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64)
-    last[1:], skip[2:] = bucket[:-1], bucket[:-2]
+    known = np.append(B.unpack_sorted(row["words"]), np.uint64(0))  # the last one stands before a text
+    at = np.ascontiguousarray(np.frombuffer(row["places"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel().astype(np.int64)
+    last, skip = np.full(len(at), len(known) - 1), np.full(len(at), len(known) - 1)
+    last[1:], skip[2:] = at[:-1], at[:-2]
     start = ends - size
-    last[start] = skip[start] = 0
-    skip[start[size > 1] + 1] = 0
-    pair = (last * 40503 + skip * 30011 + 7) % 65521
-    found = np.stack([last % HASHED, HASHED + pair % HASHED, 2 * HASHED + skip % HASHED])
-    return found, np.frombuffer(row["classes"], np.uint8), np.repeat(np.arange(len(ends)), size), np.frombuffer(row["facts"]).reshape(4, -1)
+    last[start] = skip[start] = len(known) - 1
+    skip[start[size > 1] + 1] = len(known) - 1
+    target, doc = np.frombuffer(row["classes"], np.uint8), np.repeat(np.arange(len(ends)), size)
+    facts = np.frombuffer(row["facts"]).reshape(4, -1)
+    if training:
+        take = facts[0][doc] > 0
+        last, skip, target, doc = last[take], skip[take], target[take], doc[take]
+    pair, of_pair = np.unique(last * len(known) + skip, return_inverse=True)
+    codes = [B.mix(known + np.uint64(1)), B.mix(known[pair // len(known)] * np.uint64(B.STEP) + known[pair % len(known)]), B.mix(known + np.uint64(2))]
+    used = [np.unique(last), np.arange(len(pair)), np.unique(skip)]
+    slots, place = np.unique(np.concatenate([c[u] for c, u in zip(codes, used, strict=True)]) >> np.uint64(64 - bits), return_inverse=True)
+    a, b = len(used[0]), len(used[0]) + len(pair)
+    found = np.stack([place[np.searchsorted(used[0], last)], place[a + of_pair], place[b + np.searchsorted(used[2], skip)]])
+    return slots, found, target, doc, facts
 
 
 def probabilities(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -133,8 +157,8 @@ def probabilities(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     return out
 
 
-def descend(weights: np.ndarray, found: np.ndarray, target: np.ndarray, used: np.ndarray) -> None:
-    """Gradient steps over one block's training tokens, batch by batch, in place."""
+def descend(weights: np.ndarray, found: np.ndarray, target: np.ndarray, used: np.ndarray, seen: np.ndarray) -> None:
+    """Gradient steps over one block's training tokens, batch by batch, in place; only classes seen behind a context have weights."""
     for at in range(0, len(target), BATCH):
         some, want = found[:, at:at + BATCH], target[at:at + BATCH]
         error = -probabilities(weights, some)
@@ -144,41 +168,115 @@ def descend(weights: np.ndarray, found: np.ndarray, target: np.ndarray, used: np
             own = name[order]
             first = np.flatnonzero(np.diff(own, prepend=-1))
             count = np.diff(np.append(first, len(own)))
-            weights[own[first]] += RATE * np.add.reduceat(error[order], first) / (count[:, None] + 4)
+            weights[own[first]] += seen[own[first]] * (RATE * np.add.reduceat(error[order], first) / (count[:, None] + 4))
             used[own[first]] += count
 
 
-def train(stream: DataFrame, prior: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights after each training text was seen once, a part of the blocks in every round."""
-    weights = np.zeros((3 * HASHED + 1, len(prior)), np.float32)
-    weights[-1] = np.log(prior)
-    pieces = 16
+def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... for each pair, count numbers each."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def add_cells(cells: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct cells in order and the sum of each one's values.  A cell is a slot times 32 plus a class."""
+    known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *cells]), return_inverse=True)
+    return known, np.bincount(at, np.concatenate([np.zeros(0), *values]), len(known))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, used, any_ = sent.value.copy(), np.zeros(len(weights)), False
+
+def weights_of(stream: DataFrame, model: DataFrame, slices: int, bits: int, training: bool) -> DataFrame:
+    """For every block, the weights of its contexts, one answer from each slice."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                found, target, doc, facts = features(row)
-                take = facts[0][doc] > 0
-                descend(own, found[:, take], target[take], used)
-                any_ = True
-        if any_:
-            change = ((own - sent.value) * used[:, None]).astype(np.float32)
-            for i, rows in enumerate(np.array_split(np.column_stack([change, used.astype(np.float32)]), pieces)):
-                yield pa.RecordBatch.from_pydict({"piece": pa.array([i], pa.int32()), "payload": pa.array([rows.tobytes()], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(p.as_py(), np.float32).astype(float) for p in table.column("payload"))
-        return pa.table({"piece": table.column("piece").slice(0, 1), "payload": pa.array([total.tobytes()], pa.binary())})
-
+                slots = features(row, bits, training)[0]
+                parts = [(n, B.pack_sorted(slots[part])) for n, part in B.by_slice(slots, slices, bits)]
+                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in parts], pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()),
+                                                  pa.array([p for _, p in parts], pa.binary())], ["slice", "block", "payload"])
+
+    def answer(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
+        cells, weights = add_cells([B.unpack_sorted(c.as_py()) for c in held.column("cells")],
+                                   [np.frombuffer(w.as_py(), np.float32) for w in held.column("weights")])
+        out = []
+        for payload in asked.column("payload"):
+            slots = B.unpack_sorted(payload.as_py()) * np.uint64(32)
+            first = np.searchsorted(cells, slots)
+            count = np.searchsorted(cells, slots + np.uint64(32)) - first
+            some = ragged(first, count)
+            out.append(np.array([key[0].as_py(), len(slots)]).tobytes() + count.astype(np.uint8).tobytes()
+                       + (cells[some] % np.uint64(32)).astype(np.uint8).tobytes() + weights[some].astype(np.float16).tobytes())
+        return pa.table({"block": asked.column("block").cast(pa.int64()), "payload": pa.array(out, pa.binary())})
+
+    return (stream.mapInArrow(ask, B.KEYED_SCHEMA).groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(answer, B.ANSWER_SCHEMA))
+
+
+def own_weights(n_slots: int, answers: list[bytes], prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of a block's contexts by class, the shared ones last, and which of them the model has."""
+    weights, seen = np.zeros((n_slots + 1, len(prior)), np.float32), np.zeros((n_slots + 1, len(prior)), bool)
+    weights[-1] = np.log(prior)
+    at = 0
+    for data in sorted(answers, key=lambda a: int.from_bytes(a[:8], "little")):
+        n = int.from_bytes(data[8:16], "little")
+        count = np.frombuffer(data, np.uint8, n, 16)
+        total = int(count.sum())
+        cell = np.repeat(np.arange(at, at + n), count), np.frombuffer(data, np.uint8, total, 16 + n)
+        weights[cell] = np.frombuffer(data[16 + n + total:], np.float16)
+        seen[cell] = True
+        at += n
+    return weights, seen
+
+
+def train(stream: DataFrame, prior: np.ndarray, folder: str, slices: int, bits: int, rounds: int = ROUNDS) -> DataFrame:
+    """Weights after each training text was seen once, a part of the blocks in every round.
+
+    Each round writes the changes of its contexts' weights; a weight is their sum.
+    """
+    spark = stream.sparkSession
+
+    def learn(left: pa.Table, right: pa.Table) -> pa.Table:
+        out = []
+        for row in left.to_pylist():
+            slots, found, target, _, _ = features(row, bits, training=True)
+            weights, seen = own_weights(len(slots), right.column("payload").to_pylist(), prior)
+            for name in found:
+                seen[name, target] = True
+            before, used = weights.copy(), np.zeros(len(weights), np.int64)
+            descend(weights, found, target, used, seen)
+            weights -= before
+            for number, part in B.by_slice(slots, slices, bits):
+                place, kind = np.nonzero(seen[part])
+                out.append((number, row["block"], len(slots[part]).to_bytes(8, "little") + B.pack_sorted(slots[part]) + used[part].astype(np.uint32).tobytes()
+                            + seen[part].sum(axis=1).astype(np.uint8).tobytes() + kind.astype(np.uint8).tobytes()
+                            + weights[part][place, kind].astype(np.float16).tobytes()))
+        return pa.table({"slice": pa.array([o[0] for o in out], pa.int32()), "block": pa.array([o[1] for o in out], pa.int64()),
+                         "payload": pa.array([o[2] for o in out], pa.binary())})
+
+    def average(key: tuple, table: pa.Table) -> pa.Table:
+        """Changes of all blocks, each counted as often as the block used the context."""
+        all_slots, all_used, cells, changes = [], [], [], []
+        for data in (p.as_py() for p in table.column("payload")):
+            n = int.from_bytes(data[:8], "little")
+            slots, used = B.unpack_sorted(data[8:8 + 8 * n]), np.frombuffer(data, np.uint32, n, 8 + 8 * n)
+            count = np.frombuffer(data, np.uint8, n, 8 + 12 * n)
+            total = int(count.sum())
+            cells.append(np.repeat(slots, count) * np.uint64(32) + np.frombuffer(data, np.uint8, total, 8 + 13 * n))
+            changes.append(np.frombuffer(data[8 + 13 * n + total:], np.float16) * np.repeat(used, count).astype(float))
+            all_slots.append(slots)
+            all_used.append(used)
+        known, change = add_cells(cells, changes)
+        slots, used = add_cells(all_slots, all_used)
+        change /= used[np.searchsorted(slots, known // np.uint64(32))]
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([B.pack_sorted(known)], pa.binary()),
+                         "weights": pa.array([change.astype(np.float32).tobytes()], pa.binary())})
+
+    model = spark.createDataFrame([], MODEL)
     for turn in range(rounds):
-        sent = stream.sparkSession.sparkContext.broadcast(weights)
-        sums = (stream.where(F.col("turn") == turn).mapInArrow(learn, "piece int, payload binary")
-                .groupBy("piece").applyInArrow(add, "piece int, payload binary").orderBy("piece").collect())
-        if sums:
-            total = np.concatenate([np.frombuffer(r["payload"]) for r in sums]).reshape(len(weights), -1)
-            weights = weights + (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
-    return weights
+        part = stream.where(F.col("turn") == turn)
+        answers = weights_of(part, model, slices, bits, training=True)
+        (part.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(learn, B.KEYED_SCHEMA)
+         .groupBy("slice").applyInArrow(average, MODEL).write.option("compression", "zstd").parquet(f"{folder}/model/{turn}"))
+        model = spark.read.schema(MODEL).parquet(*(f"{folder}/model/{t}" for t in range(turn + 1)))
+    return model
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,20 +298,24 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     B.meet_blocks(blocks, counts.where("block >= 0"), lambda b, a: _stream(b, a, classes), STREAM).write.option("compression", "zstd").parquet(f"{folder}/stream")
     stream = spark.read.schema(STREAM).parquet(f"{folder}/stream")
     prior = (classes.mass + 1) / (classes.mass + 1).sum()
-    weights = spark.sparkContext.broadcast(train(stream, prior))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                found, target, doc, facts = features(row)
-                own = np.concatenate([np.log10(probabilities(weights.value, found[:, a:a + BATCH])[np.arange(len(target[a:a + BATCH])), target[a:a + BATCH]])
-                                      for a in range(0, len(target), BATCH)])
-                ids = np.frombuffer(row["ids"], np.int64)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(ids, mask=ids == B.NO_ID), "held_out": pa.array(facts[0] == 0), "n_tokens": pa.array(np.bincount(doc), pa.int64()),
-                    "n_known": pa.array(facts[1].astype(np.int64)), "base_score": pa.array(facts[2]), "score": pa.array(facts[3] + np.bincount(doc, own))})
-
-    return (stream.mapInArrow(run, SCORES).withColumn("train_tokens", F.lit(classes.total).cast("long"))
+    bits = slot_bits(classes.total)
+    model = train(stream, prior, folder, slices, bits)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        out = []
+        for row in left.to_pylist():
+            slots, found, target, doc, facts = features(row, bits)
+            weights, _ = own_weights(len(slots), right.column("payload").to_pylist(), prior)
+            own = np.concatenate([np.log10(probabilities(weights, found[:, a:a + BATCH])[np.arange(len(target[a:a + BATCH])), target[a:a + BATCH]])
+                                  for a in range(0, len(target), BATCH)])
+            ids = np.frombuffer(row["ids"], np.int64)
+            out.append(pa.table({
+                "doc_id": pa.array(ids, mask=ids == B.NO_ID), "held_out": pa.array(facts[0] == 0), "n_tokens": pa.array(np.bincount(doc), pa.int64()),
+                "n_known": pa.array(facts[1].astype(np.int64)), "base_score": pa.array(facts[2]), "score": pa.array(facts[3] + np.bincount(doc, own))}))
+        return pa.concat_tables(out)
+
+    scored = stream.groupBy("block").cogroup(weights_of(stream, model, slices, bits, training=False).groupBy("block")).applyInArrow(run, SCORES)
+    return (scored.withColumn("train_tokens", F.lit(classes.total).cast("long"))
             .select(F.col("doc_id").alias(id_col), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 
 

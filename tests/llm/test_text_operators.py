@@ -6,9 +6,10 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
-from cytoframe.llm import byte_bpe, chat, decontamination, html_text, jaccard, maxent, quality, substrings, suffixes, warc
+from cytoframe.llm import blocks, byte_bpe, chat, decontamination, html_text, jaccard, maxent, quality, substrings, suffixes, warc
 
 WORDS = r"[^\x20\x09-\x0D]+"
 RANDOM = random.Random(5)
@@ -227,6 +228,16 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+@pytest.mark.parametrize("n", [1000, 100_000])
+def test_language_model_keeps_contexts_apart(n):
+    """Texts of distinct words have three contexts a word, and at any size hardly two share weights."""
+    words = np.sort(np.random.default_rng(3).integers(1, 1 << 63, n, dtype=np.uint64))
+    row = {"ends": np.array([n]).tobytes(), "classes": bytes(n), "facts": np.ones((4, 1)).tobytes(), "words": blocks.pack_sorted(words),
+           "places": np.arange(n, dtype=np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()}
+    slots, found, *_ = maxent.features(row, maxent.slot_bits(n))
+    assert found.shape == (3, n) and len(slots) > 0.98 * 3 * n
+
+
 @pytest.mark.parametrize("operator", [substrings.remove_repeated_windows, suffixes.remove_repeated_bytes, jaccard.group_similar, quality.judge, maxent.score])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
