@@ -3,9 +3,9 @@
 An item is in a document if at least a share of its word shingles is.  Items
 are partitioned by size, and an item of n shingles keeps its m smallest
 hashes, where m is one more than the shingles it may miss: a document that
-holds the item holds at least one of them.  Documents emit only hashes up to
-the largest one kept, so long texts send a part of their shingles.  Exact
-containment then decides about each candidate.
+holds the item holds at least one of them.  Documents send each partition only
+hashes up to the largest one kept there, so long texts send a part of their
+shingles.  Exact containment then decides about each candidate.
 """
 
 from __future__ import annotations
@@ -42,11 +42,12 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     index = item.select("item", F.floor(F.log2(F.size("own"))).cast("int").alias("band"),
                         F.explode(F.slice(F.sort_array("own"), F.lit(1), kept)).alias("hash"))
     # One bound for each power of two of item sizes, so at most 31 numbers.
-    bounds = [row["top"] for row in index.groupBy("band").agg(F.max("hash").alias("top")).collect()]
+    bounds = {row["band"]: row["top"] for row in index.groupBy("band").agg(F.max("hash").alias("top")).collect()}
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    top = max(bounds, default=-(1 << 63))
+    top = max(bounds.values(), default=-(1 << 63))
     sent = rows.select("id", F.explode(F.filter(shingle_hashes(F.col("text")), lambda h: h <= F.lit(top))).alias("hash"))
-    candidates = sent.join(index, "hash").select("id", "item").distinct()
+    bands = F.array_compact(F.array(*(F.when(F.col("hash") <= F.lit(most), F.lit(band)) for band, most in bounds.items())).cast("array<int>"))
+    candidates = sent.select("id", "hash", F.explode(bands).alias("band")).join(index, ["band", "hash"]).select("id", "item").distinct()
     found = (candidates.join(item, "item").join(rows.withColumnRenamed("id", "doc"), F.col("id").eqNullSafe(F.col("doc")))
              .select("id", "item", (F.size(F.array_intersect("own", shingle_hashes(F.col("text")))) / F.size("own")).alias("containment")))
     return (found.where(F.col("containment") >= containment).groupBy("id", "item").agg(F.max("containment").alias("containment"))

@@ -151,6 +151,12 @@ def test_benchmark_items(spark, docs, rows):
     assert got == {(i, k) for i, t in rows for k, s in sets.items() if s and len(s & shingles(t)) >= 0.75 * len(s)}
 
 
+def test_benchmark_items_are_searched_by_size(spark, docs):
+    items = spark.createDataFrame([(1, PASSAGE), (2, prose(5)), (3, prose(300))], "item_id long, text string")
+    plan = decontamination.find_items(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(*band#\d+ = band#\d+\) AND \(hash#\d+L = hash#\d+L\)", plan)
+
+
 def test_quality_measures(docs, rows):
     for row in quality.judge(docs).collect():
         text = dict(rows)[row.doc_id] or ""
