@@ -151,6 +151,13 @@ def test_benchmark_items(spark, docs, rows):
     assert got == {(i, k) for i, t in rows for k, s in sets.items() if s and len(s & shingles(t)) >= 0.75 * len(s)}
 
 
+def test_short_benchmark_items_inside_longer_texts(spark):
+    texts = [(1, "We saw the Red\n fox run over the hill"), (2, "red fox"), (3, "the red old fox"), (4, "fox"), (5, None), (None, "a red fox")]
+    items = [(1, "red fox"), (2, "FOX"), (3, "red fox run over"), (4, ""), (5, "fox run over the hill")]
+    found = decontamination.find_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 2), (1, 3), (1, 5), (2, 1), (2, 2), (3, 2), (4, 2), (None, 1), (None, 2)}
+
+
 def test_benchmark_items_are_searched_by_size(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, prose(5)), (3, prose(300))], "item_id long, text string")
     plan = decontamination.find_items(docs, items)._jdf.queryExecution().optimizedPlan().toString()
