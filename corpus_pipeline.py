@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, sf_dir) and returns what goes on.  run() writes
-every stage's result to the shared folder and reads it for the next one.
+every stage's result to the shared folder and reads it for the next one.  The
+first stage gives each row a key, as ids can be null or repeated.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from cytoframe.session import run_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.judge(docs).where("kept").select(docs.columns)
+    """Documents that pass the quality rules, each with a row_key; it holds once the result is stored."""
+    return quality.judge(docs).where("kept").select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = jaccard.group_similar(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    groups = jaccard.group_similar(docs, id_col="row_key").select("row_key", "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # null ids come last
+    first = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    return docs.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="row_key")
+    return docs.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cytoframe.llm import blocks, byte_bpe, chat, decontamination, html_text, jaccard, maxent, quality, substrings, suffixes, warc
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -164,6 +165,18 @@ def test_benchmark_items_are_searched_by_size(spark, docs):
     assert re.search(r"Join Inner, \(*band#\d+ = band#\d+\) AND \(hash#\d+L = hash#\d+L\)", plan)
 
 
+def test_corpus_rows_without_own_ids(spark, tmp_path):
+    """Rows with null or repeated ids leave the corpus for their own text only."""
+    folder = f"{tmp_path}/rows"
+    copy, other, clean = prose(80), prose(80), prose(80)
+    texts = [(1, copy), (None, copy), (2, other), (2, copy), (3, f"{clean} {PASSAGE}"), (3, clean[::-1]), (None, f"{PASSAGE} {other[::-1]}")]
+    spark.createDataFrame([(*t, k) for k, t in enumerate(texts)], "doc_id long, text string, row_key long").write.parquet(folder)
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(folder)
+    assert {r.row_key for r in corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()} == {0, 2, 4, 5, 6}
+    assert {r.row_key for r in corpus_pipeline.without_benchmark_items(spark, docs, str(tmp_path)).collect()} == {0, 1, 2, 3, 5}
+
+
 def test_quality_measures(docs, rows):
     for row in quality.judge(docs).collect():
         text = dict(rows)[row.doc_id] or ""
