@@ -246,6 +246,11 @@ def test_byte_bpe_round_trip(docs, rows):
         assert row.token_ids == whole.encode_ordinary(text) and bytes(row.decoded) == text.encode()
 
 
+def test_corpus_tokens_decode_to_their_texts(spark, docs, rows):
+    got = corpus_pipeline.encoded(spark, docs, "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in got} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in rows}
+
+
 def test_language_model_beats_unigrams_on_held_out_texts(spark):
     order = [f"v{i}" for i in range(40)]
     texts = [(i, " ".join(order[(i + j) % 40] for j in range(60)) + f" new{i}") for i in range(300)]
