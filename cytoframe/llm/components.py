@@ -14,6 +14,7 @@ def connect(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     Each round links every node and its neighbours to the smallest of them,
     first on the larger side, then on the smaller, until nothing changes.
     Rounds are written to the shared folder, so a lost executor costs one round.
+    Their number grows with the logarithm of the links; 63 rounds without an end are an error.
     """
     spark = links.sparkSession
     folder = run_folder(spark, "components")
@@ -34,5 +35,7 @@ def connect(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
         last, sums = sums, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if sums == last:
             break
+    else:
+        raise RuntimeError(f"components are unfinished after {turn} rounds")
     return edges.groupBy("u").agg(F.min("v").alias("label")).unionByName(
         edges.select(F.col("v").alias("u"), F.col("v").alias("label")).distinct()).withColumnRenamed("u", "node")
