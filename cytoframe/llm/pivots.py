@@ -33,7 +33,7 @@ def choose_pivots(sample: list[list[float]], pivots: int = PIVOTS) -> np.ndarray
     out = np.zeros((0, max(map(len, sample), default=0)))
     for vector in sample:
         unit = np.zeros(out.shape[1])
-        unit[:len(vector)] = vector
+        unit[:len(vector)] = np.array(vector) / np.abs(vector).max()
         unit /= np.linalg.norm(unit)
         if len(out) < pivots and (out @ unit < APART).all():
             out = np.vstack([out, unit])
