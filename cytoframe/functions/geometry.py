@@ -58,14 +58,25 @@ def nearest_of(distances: Sequence[tuple]) -> Column:
     return F.least(*candidates, fallback)
 
 
-def nearest_centroid(x: Column, y: Column, z: Column, centroids: Sequence) -> Column:
-    """Struct (distance, cluster_id, n_points) of the nearest of `centroids`.
+def _double(value: float) -> str:
+    """A double as SQL text that reads back to the same value."""
+    return f"double('{float(value)!r}')"
 
-    `centroids` holds (cluster_id, n_points, cx, cy, cz) tuples, written into
-    the plan as literals.
+
+def nearest_centroid(x: str, y: str, z: str, centroids: Sequence) -> Column:
+    """The struct of `nearest_of` for columns x, y, z and (cluster_id, n_points, cx, cy, cz) tuples.
+
+    The expression is given to Spark as one text.  Building it column by column
+    takes longer than a k-means round over a million points.
     """
-    ordered = sorted(centroids, key=lambda c: c[0])
-    return nearest_of([(cid, n, distance(x, y, z, cx, cy, cz)) for cid, n, cx, cy, cz in ordered])
+    choices = []
+    for cid, n, *centre in centroids:
+        steps = [f"(`{name}` - {_double(at)})" for name, at in zip((x, y, z), centre, strict=True)]
+        choices.append(f"named_struct('distance', sqrt({' + '.join(f'{d} * {d}' for d in steps)}), 'rank', 0, "
+                       f"'cluster_id', {int(cid)}, 'n_points', {int(n)}L)")
+    fallback = f"named_struct('distance', {_double(MAX_DOUBLE)}, 'rank', 1, 'cluster_id', -1, 'n_points', 0L)"
+    known = " AND ".join(f"`{name}` IS NOT NULL" for name in (x, y, z))
+    return F.expr(f"CASE WHEN {known} THEN least({', '.join([*choices, fallback])}) ELSE {fallback} END" if choices else fallback)
 
 
 def is_finite(c: Column) -> Column:

@@ -3,8 +3,8 @@
 A model is a short list of (cluster_id, n_points, x, y, z) tuples.  Points
 stay on the executors: each round is one scan of the persisted points that
 labels every point with its nearest centroid (a literal expression, no join)
-and one hash aggregate whose partial sums are combined map-side, so only k
-rows per task cross the network and only k rows reach the Spark driver.
+and one aggregate whose partial sums are combined map-side, so only k sums
+per task cross the network and only k centroids reach the Spark driver.
 
 Rules kept from the fit job: empty clusters vanish for good and ids are never
 renumbered; a round's n_points is the count of that round's assignment; ties
@@ -25,6 +25,7 @@ from cytoframe.functions.geometry import nearest_centroid, nearest_of
 from cytoframe.schema import MODEL_SCHEMA
 
 Model = list  # list of (cluster_id, n_points, x, y, z)
+SMALL = 12  # clusters of a model whose sums fit into one aggregate without groups
 
 
 def feature_bounds(points: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def random_centroids(spark: SparkSession, points: DataFrame, k: int) -> Model:
 
 def assign(points: DataFrame, model: Model) -> DataFrame:
     """Add struct column `nearest` (distance, rank, cluster_id, n_points) to every point."""
-    return points.withColumn("nearest", nearest_centroid(F.col("x"), F.col("y"), F.col("z"), model))
+    return points.withColumn("nearest", nearest_centroid("x", "y", "z", model))
 
 
 def cluster_sums(assigned: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -128,17 +129,31 @@ def _model_from_rows(rows) -> Model:
 
 
 def _next_models(assigned: DataFrame, keyed: Mapping[str, Model]) -> dict[str, Model]:
-    """New centroids for each model key from points carrying `nearest` (and `model_key`)."""
+    """New centroids for each model key from points carrying `nearest` and `model_key`."""
     new = {key: [] for key in keyed}
-    single = list(keyed) == [None]
-    keys = () if single else ("model_key",)
-    rows = cluster_sums(assigned, keys=keys).collect()
-    for r in rows:
-        new[None if single else r["model_key"]].append(
-            (int(r["cluster_id"]), int(r["n_points"]), float(r["x"]), float(r["y"]), float(r["z"])))
+    for r in cluster_sums(assigned, keys=["model_key"]).collect():
+        new[r["model_key"]].append((int(r["cluster_id"]), int(r["n_points"]), float(r["x"]), float(r["y"]), float(r["z"])))
     return {key: sorted(m) for key, m in new.items()}
 
 
+def next_model(points: DataFrame, model: Model) -> Model:
+    """The centroids after one round.
+
+    A model of up to SMALL clusters takes one aggregate without groups, with a few sums
+    for each cluster.  More sums than that would no longer be compiled, so a larger
+    model groups the points by cluster.  Both give equal models.
+    """
+    if not model:
+        return []
+    if len(model) > SMALL:
+        return _model_from_rows(kmeans_round(points, model).collect())
+    sums = [text for cluster, *_ in model for text in (
+        f"count_if(own = {cluster})", *(f"sum(CASE WHEN own = {cluster} THEN {axis} END)" for axis in "xyz"))]
+    row = iter(assign(points, model).selectExpr("x", "y", "z", "nearest.cluster_id AS own").selectExpr(*sums).first())
+    rounds = [(cluster, next(row), [next(row) for _ in "xyz"]) for cluster, *_ in model]
+    return sorted((cluster, n, *(total / n for total in totals)) for cluster, n, totals in rounds if n)
+
+
 def iterate(points: DataFrame, model: Model, rounds: int, until_stable: bool = False) -> tuple[Model, int]:
     """Run k-means rounds from `model`; returns (final model, rounds run).
 
@@ -150,7 +165,7 @@ def iterate(points: DataFrame, model: Model, rounds: int, until_stable: bool = F
         raise ValueError("the number of rounds must be at least 1")
     done = 0
     for _ in range(rounds):
-        new = _next_models(assign(points, model), {None: model})[None] if model else []
+        new = next_model(points, model)
         done += 1
         if until_stable and new == model:
             model = new
@@ -203,13 +218,13 @@ def iterate_many(points: DataFrame, models: Mapping[str, Model], rounds: int) ->
     spark = points.sparkSession
     models = dict(models)
     width = max([len(m) for m in models.values()] + [1])
+    nearest = slot_nearest(width).alias("nearest")
     for _ in range(rounds):
         live = {k: m for k, m in models.items() if m}
         if not live:
             break
         table = F.broadcast(centroid_table(spark, live, width))
-        assigned = points.join(table, "model_key").select(
-            "model_key", "x", "y", "z", slot_nearest(width).alias("nearest"))
+        assigned = points.join(table, "model_key").select("model_key", "x", "y", "z", nearest)
         new = _next_models(assigned, live)
         models = {k: new.get(k, []) for k in models}
     return models

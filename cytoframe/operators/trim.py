@@ -49,7 +49,7 @@ def score(points: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFram
     Output: keep..., x, y, z, cluster_id, n_points, distance.  A point with no
     finite distance gets cluster -1, size 0 and the largest double.
     """
-    nc = nearest_centroid(F.col("x"), F.col("y"), F.col("z"), model)
+    nc = nearest_centroid("x", "y", "z", model)
     return points.select(*keep, "x", "y", "z", nc.alias("nearest")).select(
         *keep, "x", "y", "z",
         F.col("nearest.cluster_id").alias("cluster_id"),

@@ -197,12 +197,12 @@ def kmeans_fit_per_sample(spark: SparkSession, root: str, markers: Sequence[str]
                                F.lit(0).cast("bigint").alias("n_points"), *coords).checkpoint()
         n_samples = centroids.select("sample_id").distinct().count()
         small_enough = n_samples * (24 * k + 64) <= broadcast_bytes
+        nearest = _nearest_of_flat(k).alias("nearest")
         for r in range(1, rounds + 1):
             table = _flat_centroids(centroids, k)
             if small_enough:
                 table = F.broadcast(table)
-            assigned = cached.join(table, "sample_id").select(
-                "sample_id", "x", "y", "z", _nearest_of_flat(k).alias("nearest"))
+            assigned = cached.join(table, "sample_id").select("sample_id", "x", "y", "z", nearest)
             centroids = (assigned.where(F.col("nearest.cluster_id") != -1)
                          .groupBy("sample_id", F.col("nearest.cluster_id").alias("cluster_id"))
                          .agg(F.count(F.lit(1)).alias("n_points"), F.sum("x").alias("sx"),

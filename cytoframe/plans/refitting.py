@@ -180,9 +180,9 @@ def score_all_models(gated: DataFrame, models: dict) -> DataFrame:
     """model_key, x, y, z, cluster_id, n_points, distance of every cell under every model, in one scan."""
     entries = []
     for model_id, (model, markers) in models.items():
-        x, y, z = (F.col(m) for m in markers)
-        entries.append(F.struct(F.lit(model_id).alias("model_key"), x.alias("x"), y.alias("y"), z.alias("z"),
-                                nearest_centroid(x, y, z, model).alias("nearest")))
+        axes = [F.col(m).alias(axis) for m, axis in zip(markers, "xyz", strict=True)]
+        entries.append(F.struct(F.lit(model_id).alias("model_key"), *axes,
+                                nearest_centroid(*markers, model).alias("nearest")))
     return non_null_points(gated.select(F.inline(F.array(*entries)))).select(
         "model_key", "x", "y", "z", "nearest.cluster_id", "nearest.n_points", "nearest.distance")
 
@@ -262,7 +262,7 @@ def cluster_transitions_between_models(spark: SparkSession, root: str, from_mode
     cells = scatter_gate(tables.measurements(spark, root))
     for m in markers:
         cells = cells.where(F.col(m).isNotNull())
-    labelled = cells.select(*[nearest_centroid(*map(F.col, order), model)["cluster_id"].alias(side)
+    labelled = cells.select(*[nearest_centroid(*order, model)["cluster_id"].alias(side)
                               for side, (model, order) in sides.items()])
     counts = labelled.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("n_cells"))
     return counts.withColumn("share", F.col("n_cells") / F.sum("n_cells").over(Window.partitionBy("from_cluster")))

@@ -127,3 +127,12 @@ def test_rounds_and_k_must_be_positive(spark):
         kmeans.fit(points(spark, WORKED), [(1, 0, 0.0, 0.0, 0.0)], 0)
     with pytest.raises(ValueError):
         kmeans.init_centroids_frame(spark, [0.0, 1.0, 0.0, 1.0, 0.0, 1.0], 0, 42)
+
+
+def test_grouped_and_ungrouped_rounds_give_equal_models(spark, monkeypatch):
+    draw = random.Random(3)
+    cells = points(spark, [[draw.gauss(c, 2) for _ in "xyz"] for c in (0, 5, 9) for _ in range(200)] + [(float("nan"), 0, 0)]).coalesce(2).cache()
+    start = [(i, 0, draw.gauss(4, 4), draw.gauss(4, 4), 3.5) for i in (7, 2, 4)] + [(9, 0, 900.0, 900.0, 900.0)]
+    ungrouped = kmeans.iterate(cells, start, 5)
+    monkeypatch.setattr(kmeans, "SMALL", 0)
+    assert kmeans.iterate(cells, start, 5) == ungrouped and len(ungrouped[0]) == 3
