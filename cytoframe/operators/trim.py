@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from cytoframe.functions.geometry import distance, nearest_centroid
 from cytoframe.operators.kmeans import Model
 from cytoframe.schema import KEEP_FRACTION
-from cytoframe.session import checkpoint_root
+from cytoframe.session import run_folder
 
 TUPLE_COLS = ["distance", "x", "y", "z"]
 
@@ -216,12 +216,13 @@ def trim(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str] = ("c
 
     `scored` needs group_cols, n_points (stored size), distance, x, y, z.
     Cluster -1 (no finite distance) keeps nothing.  The scored cells are
-    checkpointed once to the shared checkpoint folder; the statistics passes
-    and both returned frames read that copy, so scoring runs once and the
-    returned frames carry no lineage back to the scan.
+    written once to the shared folder; the statistics passes and both returned
+    frames read that copy, so scoring runs once and the returned frames carry no
+    lineage back to the scan.
     """
-    checkpoint_root(spark)
-    saved = scored.checkpoint()
+    folder = run_folder(spark, "scored-cells")
+    scored.write.parquet(folder)
+    saved = spark.read.schema(scored.schema).parquet(folder)
     plan = plan_trim(saved, group_cols, keep, accuracy)
     plan.partitions = max(1, saved.rdd.getNumPartitions())
     kept, dropped = split_by_quota(spark, saved, plan, group_cols)

@@ -263,14 +263,16 @@ def export_gated_points(spark: SparkSession, root: str, output: str | None = Non
     Re-exporting replaces the folders of the samples written again and leaves
     other samples alone (dynamic partition overwrite).  Cells are gathered by
     sample before writing, and only a large sample is split over several files.
+    The files hold the id too, as `sample`: a folder name can't tell an empty id from a
+    missing one, and readers that guess its type turn 007 into 7.
     """
     target = output or run_folder(spark, "gated-points")
     points = clustering_points(spark, root, markers, keep=("sample_id", "source_file", "event_no"))
-    (points.select("sample_id", "source_file", "event_no", "x", "y", "z").hint("rebalance", "sample_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = points.select("sample_id", F.col("sample_id").alias("sample"), "source_file", "event_no", "x", "y", "z")
+    (written.hint("rebalance", "sample_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sample_id").parquet(target))
-    return spark.read.parquet(target).select("sample_id", "source_file", "event_no", "x", "y", "z")
-
+    return (spark.read.schema(written.schema).parquet(target)
+            .select(F.col("sample").alias("sample_id"), "source_file", "event_no", "x", "y", "z"))
 
 
 # Expected results stated in DuckDB SQL over views named after the tables.
