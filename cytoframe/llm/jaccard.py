@@ -37,7 +37,7 @@ SHINGLE_WORDS = 5
 FEW = 8
 AT_ONCE = 1 << 20  # pairs held before equal ones are added up
 SPREAD = 0x9E3779B1  # members of one first set meet it in up to 64 places
-DOCUMENTS = "doc_id long, n_shingles long, code long"
+DOCUMENTS = "block long, doc_id long, n_shingles long, code long"
 FOUND = "kind int, target long, payload binary"
 LINKS = "a long, b long"
 
@@ -151,15 +151,15 @@ def _similar_sizes(size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return 4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])
 
 
-def _requests(pairs: np.ndarray, need: np.ndarray, code: np.ndarray, block: np.ndarray):
-    """Tell the blocks that hold the sets of each pair how many signatures they share here, and need to share."""
+def _requests(pairs: np.ndarray, need: np.ndarray, code: np.ndarray, group: np.ndarray, block: np.ndarray):
+    """Tell the blocks that hold the sets of each pair their groups, and how many signatures they share here and need to share."""
     a, b, count = pairs
-    rows = np.stack([code[a], code[b], count, need, block[a], block[b]], axis=1)
+    rows = np.stack([code[a], code[b], count, need, group[a], group[b], block[a], block[b]], axis=1)
     for side in (0, 1):
-        order = np.argsort(rows[:, 4 + side], kind="stable")
+        order = np.argsort(rows[:, 6 + side], kind="stable")
         own = rows[order]
-        for some in np.split(own, np.flatnonzero(np.diff(own[:, 4 + side])) + 1) if len(own) else ():
-            yield 0, int(some[0, 4 + side]), bytes([side]) + np.ascontiguousarray(some[:, :4]).tobytes()
+        for some in np.split(own, np.flatnonzero(np.diff(own[:, 6 + side])) + 1) if len(own) else ():
+            yield 0, int(some[0, 6 + side]), bytes([side]) + np.ascontiguousarray(some[:, :6]).tobytes()
 
 
 def _count_pairs(pairs: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -197,7 +197,7 @@ def _candidates(table: pa.Table, parts: int) -> pa.Table:
     pairs = np.stack([a[fits], b[fits], np.ones(fits.sum(), np.int64)])
     pairs = _count_pairs(pairs, code)
     # Similar sets that are not both crowded share over a quarter of the extra signatures outside the common ones.
-    out = list(_requests(pairs, extra(np.minimum(size[pairs[0]], size[pairs[1]])) // 4 + 1, code, block))
+    out = list(_requests(pairs, extra(np.minimum(size[pairs[0]], size[pairs[1]])) // 4 + 1, code, code, block))
     common, first, count = np.unique(code[many], return_index=True, return_counts=True)
     place = common.view(np.uint64)
     for part, rows in B.by_slice(place[np.argsort(place)], parts) if len(common) else ():
@@ -210,28 +210,32 @@ def _emit(block: B.Block, answers: list[bytes], parts: int) -> pa.Table:
     """Send the text of each set to where it meets those that share enough signatures, once for each place."""
     wanted = defaultdict(set)
     for side in (0, 1):
-        rows = [np.frombuffer(data, np.int64, -1, 1).reshape(-1, 4) for data in answers if data[0] == side]
+        rows = [np.frombuffer(data, np.int64, -1, 1).reshape(-1, 6) for data in answers if data[0] == side]
         if not rows:
             continue
         rows = np.concatenate(rows)
         rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
         first = np.flatnonzero(np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1))))
         enough = np.add.reduceat(rows[:, 2], first) >= rows[first, 3]
-        for hub, member in rows[first[enough], :2].tolist():
-            wanted[(hub ^ member % 64 * SPREAD) % parts].add((hub, member, member if side else hub))
+        for hub, member, _, _, *groups in rows[first[enough]].tolist():
+            wanted[(hub ^ member % 64 * SPREAD) % parts].add((hub, member, *groups, member if side else hub))
     codes = shingle_sets(block)[3] if wanted else np.zeros(0, np.int64)
     index = dict(zip(codes[::-1].tolist(), range(len(codes) - 1, -1, -1), strict=True))
     squeeze = zstandard.ZstdCompressor(level=3)
     rows = []
     for part, pairs in wanted.items():
-        texts = {own: block.text[block.starts[index[own]]:block.ends[index[own]]].tobytes() for own in {p[2] for p in pairs}}
-        rows.append((part, squeeze.compress(pickle.dumps(([p[:2] for p in pairs], texts)))))
+        texts = {own: block.text[block.starts[index[own]]:block.ends[index[own]]].tobytes() for own in {p[-1] for p in pairs}}
+        rows.append((part, squeeze.compress(pickle.dumps(([p[:-1] for p in pairs], texts)))))
     return pa.table({"slice": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block.number] * len(rows), pa.int64()),
                      "payload": pa.array([r[1] for r in rows], pa.binary())})
 
 
 def _verify(table: pa.Table) -> pa.Table:
-    """Pairs whose sets have 75 % of their union in common."""
+    """Links between groups of sets, through sets with 75 % of their union in common.
+
+    Pairs whose groups are linked already, directly or through others here, are not
+    compared: there are fewer links than groups, whatever the number of pairs.
+    """
     pairs, texts = set(), {}
     for data in table.column("payload").to_pylist():
         some, more = pickle.loads(zstandard.ZstdDecompressor().decompress(data))
@@ -244,12 +248,22 @@ def _verify(table: pa.Table) -> pa.Table:
         shingle, doc, size, _ = shingle_sets(one)
         for name, own in zip(names, np.split(shingle, np.cumsum(size)[:-1]), strict=True):
             sets[name] = own
-    links = []
-    for a, b in pairs:
+    links, joined = [], {}
+
+    def first_of(group):
+        while group in joined:
+            group = joined[group]
+        return group
+
+    for a, b, *groups in sorted(pairs):
+        one, other = map(first_of, groups)
+        if one == other:
+            continue
         x, y = sets[a], sets[b]
         common = int(B.contains(x, y).sum())
         if 100 * common >= 75 * (len(x) + len(y) - common):
-            links.append((a, b))
+            joined[max(one, other)] = min(one, other)
+            links.append(groups)
     return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
@@ -337,7 +351,7 @@ def _rest(table: pa.Table) -> pa.Table:
             if held > AT_ONCE:
                 rows, held = [_count_pairs(np.concatenate(rows, axis=1), code)], 0
     pairs = _count_pairs(np.concatenate(rows, axis=1), code)
-    return _table(list(_requests(pairs, np.ones(pairs.shape[1], np.int64), code, block)))
+    return _table(list(_requests(pairs, np.ones(pairs.shape[1], np.int64), code, label, block)))
 
 
 def _more_links(blocks: DataFrame, crowded: DataFrame, slices: int, folder: str) -> DataFrame:
@@ -360,25 +374,12 @@ def _more_links(blocks: DataFrame, crowded: DataFrame, slices: int, folder: str)
     return blocks.sparkSession.read.schema(LINKS).parquet(f"{folder}/more")
 
 
-def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, n_shingles, and component_id, the smallest id reachable by links.
-
-    ASCII case is ignored.  Texts without words, null ones too, are linked with
-    nothing.  A null id counts as the largest.  Other columns are not returned.
-    """
-    spark = docs.sparkSession
+def group_links(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(links, node and label): links that hold groups of similar sets together, and the group of each linked set, by codes of sets."""
+    spark = blocks.sparkSession
     folder = run_folder(spark, "similar-documents")
-    blocks = B.write_blocks(docs, "similar-documents", id_col, text_col)
     slices = 4 * B.slice_count(blocks)  # pairs take more room than keys
 
-    def describe(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                block = B.Block(batch.slice(i, 1).to_pylist()[0])
-                _, _, size, codes = shingle_sets(block)
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(block.ids), "n_shingles": pa.array(size, pa.int64()),
-                                                  "code": pa.array(codes, mask=size == 0)})
-
     def count(block: B.Block):
         shingle, doc, size, codes = shingle_sets(block)
         key, d = signatures(shingle, doc, size)
@@ -404,14 +405,40 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .cogroup(labels.withColumn("target", part).groupBy("target")).applyInArrow(_crowded, FOUND))
     more = _more_links(blocks, crowded, slices, folder)
     if more.limit(1).count():
-        labels = connect(links.unionByName(more))
+        links = links.unionByName(more).distinct()
+        labels = connect(links)
+    return links, labels
+
 
-    each = blocks.mapInArrow(describe, DOCUMENTS)
-    named = each.join(labels, each.code == labels.node, "left").withColumn("label", F.coalesce("label", "code"))
-    least = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("least"))
+def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: id, n_shingles, and component_id, the smallest id reachable by links.
+
+    ASCII case is ignored.  Texts without words, null ones too, are linked with
+    nothing.  A null id counts as the largest.  Other columns are not returned.
+    """
+    spark = docs.sparkSession
+    blocks = B.write_blocks(docs, "similar-documents", id_col, text_col)
+
+    def describe(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = B.Block(batch.slice(i, 1).to_pylist()[0])
+                _, _, size, codes = shingle_sets(block)
+                yield pa.RecordBatch.from_pydict({"block": pa.array(np.full(len(size), block.number)), "doc_id": pa.array(block.ids),
+                                                  "n_shingles": pa.array(size, pa.int64()), "code": pa.array(codes, mask=size == 0)})
+
+    folder = run_folder(spark, "shingle-sets")
+    blocks.mapInArrow(describe, DOCUMENTS).write.parquet(folder)
+    each = spark.read.schema(DOCUMENTS).parquet(folder)
+    _, labels = group_links(blocks)
+    # A block asks once for each of its distinct sets, so copies of one text don't meet in one task.
+    asked = each.where("code IS NOT NULL").groupBy("block", "code").agg(F.min("doc_id").alias("least"))
+    named = asked.join(labels, asked.code == labels.node, "left").withColumn("label", F.coalesce("label", "code"))
+    least = named.groupBy("label").agg(F.min("least").alias("component"))
+    answers = named.join(least, "label").select("block", "code", "component")
     no_id = F.lit(B.NO_ID)
-    return named.join(least, "label", "left").select(
-        F.nullif("doc_id", no_id).alias(id_col), "n_shingles", F.nullif(F.coalesce("least", "doc_id"), no_id).alias("component_id"))
+    grouped = each.join(answers, ["block", "code"]).unionByName(each.where("code IS NULL").withColumn("component", F.col("doc_id")))
+    return grouped.select(F.nullif("doc_id", no_id).alias(id_col), "n_shingles", F.nullif("component", no_id).alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cytoframe.llm import blocks, byte_bpe, chat, decontamination, html_text, jaccard, maxent, quality, substrings, suffixes, warc
@@ -145,6 +146,21 @@ def test_similar_groups(spark, rows):
     assert got == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def test_links_grow_with_the_family(spark):
+    """Near copies of one text are held together by a few links each, not by links between all of them."""
+    for n in (400, 1600):
+        base = prose(200).split()
+        texts = []
+        for i in range(n):
+            own = list(base)
+            for _ in range(RANDOM.randint(1, 4)):
+                own[RANDOM.randrange(200)] = f"edit{RANDOM.randrange(10 ** 6)}"
+            texts.append((i, " ".join(own)))
+        links, labels = jaccard.group_links(blocks.write_blocks(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), "family"))
+        assert labels.agg(F.count("*"), F.count_distinct("label")).first() == (n, 1)
+        assert links.count() < 3 * n
+
+
 def test_benchmark_items(spark, docs, rows):
     items = {1: PASSAGE, 2: prose(25), 3: "short text", 4: None, 5: PASSAGE + " " + prose(4)}
     sets = {i: shingles(t) for i, t in items.items()}
