@@ -1,11 +1,11 @@
 """Write web pages as WARC archives and read them back.
 
-Records are sorted by page id over ranges, each range written by one task as
-a series of files that roll at a compressed size.  Every record is its own gzip
-member, with headers and digests made anew from the payload, and no clock or
-random value enters, so a repeated task writes the same bytes.  A task writes
-under temporary names and returns manifest rows; only files in the finished
-manifest get their final names.  Equal payloads are stored once: the page with
+Records are sorted by page id and payload digest over ranges, each range written
+by one task as a series of files that roll at a compressed size.  Every record is
+its own gzip member, with headers and digests made anew from the payload, and no
+clock or random value enters, so a repeated task or run writes the same bytes.  A
+task writes under temporary names and returns manifest rows; only files in the
+finished manifest get their final names.  Equal payloads are stored once: the page with
 the largest id holds the payload, the others are revisit records.
 """
 
@@ -19,15 +19,17 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoframe.session import run_folder
 
 FILE_BYTES = 16 << 20
+SHARD_BYTES, MOST_SHARDS = 16 << 20, 1 << 16  # payload of one task; beyond that many tasks each gets more
 MANIFEST = "part int, roll int, temporary string, final string, n_records long, n_bytes long"
 RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -80,8 +82,30 @@ def read_records(data: bytes) -> Iterator[dict]:
                "payload": payload if fields["WARC-Type"] == "response" else None}
 
 
+def place() -> Column:
+    """Text that sorts by page_id, pages without id first, and then by the digest `sha` of the payload."""
+    number = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-1 << 63))), 16, "0")
+    return F.concat(F.coalesce(F.concat(F.lit("+"), number), F.lit("")), F.lower(F.hex("sha")))
+
+
+def shard_bounds(keys: DataFrame, shard_bytes: int) -> np.ndarray:
+    """Places that cut all pages into shards of about equal bytes.
+
+    They come from the pages whose hash falls below a threshold, about sixteen a shard, so they are
+    the same in every run.  A larger page is taken more often, and counts as several if it has more than its share.
+    """
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    step = max(shard_bytes, total // MOST_SHARDS) / 16
+    chance = F.shiftrightunsigned(F.xxhash64("page_id", "sha"), 32) / 2 ** 32
+    taken = keys.where(chance * step < F.col("size")).select(place().alias("place"), F.ceil(F.col("size") / step).alias("n")).distinct()
+    rows = sorted((r["place"], r["n"]) for r in taken.collect())
+    places = np.array([r[0] for r in rows], object)
+    before = np.cumsum([0, *(r[1] for r in rows)])[:-1] // 16
+    return places[np.flatnonzero(np.diff(before, prepend=0))] if rows else places
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, revisit_bytes: int = 0,
-                   date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+                   date: str = "2000-01-01T00:00:00Z", shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write page_id, url and html into `folder` and return the manifest.
 
     Payloads of at least `revisit_bytes` bytes are stored once.  A null html is an
@@ -89,18 +113,32 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     holds a payload hold it too.  Pages without id come first, hold their own
     payloads and are never referred to.
     """
+    spark = pages.sparkSession
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    # Few pages repeat a payload, so the pages meet a short table of those that do.
-    keys = rows.where(F.octet_length("payload") >= revisit_bytes).select("page_id", F.sha1("payload").alias("sha"))
-    last = keys.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = keys.join(last, "sha").where("page_id <> refers_to").distinct()
-    linked = (rows.withColumn("sha", F.sha1("payload")).join(revisits, ["page_id", "sha"], "left")
-              .select("page_id", "url", "payload", "refers_to").repartitionByRange("page_id").sortWithinPartitions("page_id", "url"))
+    keys = rows.select("page_id", F.unhex(F.sha1("payload")).alias("sha"), F.octet_length("payload").alias("size"))
+    keys.write.parquet(f"{folder}/keys")
+    keys = spark.read.schema(keys.schema).parquet(f"{folder}/keys")
+    bounds = shard_bounds(keys, shard_bytes)
+
+    large = keys.where(F.col("size") >= revisit_bytes)
+    last = large.groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = large.join(last, "sha").where("page_id <> refers_to").select("page_id", "sha", "refers_to").distinct()
+
+    # The short row that names the page to refer to stands before the pages with its id and payload.
+    both = revisits.unionByName(rows.withColumn("sha", F.unhex(F.sha1("payload"))), allowMissingColumns=True).withColumn("place", place())
+
+    @F.pandas_udf("int")
+    def shard(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, places.to_numpy(object), side="right").astype(np.int32))
+
+    linked = (both.withColumn("shard", shard("place")).repartitionById(len(bounds) + 1, "shard")
+              .sortWithinPartitions("shard", "place", F.col("refers_to").desc_nulls_last(), "url")
+              .select("shard", "place", "page_id", "url", "payload", "refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/temporary", recursive=True)
-        part, roll, held, count = TaskContext.get().partitionId(), 0, io.BytesIO(), 0
+        part, roll, held, count, known = -1, 0, io.BytesIO(), 0, (None, None)
 
         def finish():
             temporary = f"temporary/{uuid.uuid4().hex}"
@@ -112,11 +150,16 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                                                                 ("final", pa.string()), ("n_records", pa.int64()), ("n_bytes", pa.int64())]))
 
         for batch in batches:
-            for page_id, url, payload, refers_to in zip(*batch.columns, strict=True):
-                data = record(page_id.as_py(), url.as_py(), payload.as_py(), refers_to.as_py(), date)
-                if count and held.tell() + len(data) > file_bytes:
+            for shard, place, page_id, url, payload, refers_to in ((x.as_py() for x in row) for row in zip(*batch.columns, strict=True)):
+                if refers_to is not None:
+                    known = place, refers_to
+                    continue
+                data = record(page_id, url, payload, known[1] if known[0] == place else None, date)
+                if count and (shard != part or held.tell() + len(data) > file_bytes):
                     yield finish()
                     roll, held, count = roll + 1, io.BytesIO(), 0
+                if shard != part:
+                    part, roll = shard, 0
                 held.write(data)
                 count += 1
         if count:
@@ -131,7 +174,6 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                     store.move(f"{root}/{row['temporary']}", f"{root}/{row['final']}")
             yield batch
 
-    spark = pages.sparkSession
     linked.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     manifest.mapInArrow(commit, MANIFEST).write.parquet(f"{folder}/committed")

@@ -1,5 +1,6 @@
 """Text operators against plain versions over small rows made up for the tests."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -215,6 +216,30 @@ def test_archives_round_trip(spark, tmp_path):
                    4: ("http://d", "response", None, b""), 5: ("http://e", "response", None, "été\r\n\r\n".encode()), None: (None, "response", None, b"x")}
 
 
+def test_archives_do_not_depend_on_the_order_of_pages(spark, tmp_path):
+    """Many shards and files, repeated payloads and ids, against a plain version; a second run in another order writes equal bytes."""
+    pages = [(RANDOM.choice([None, -5, *range(200)]), f"http://{i}", RANDOM.choice([None, "", prose(40), "same", "short"])) for i in range(400)]
+    written = []
+    for name in "ab":
+        RANDOM.shuffle(pages)
+        df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
+        warc.write_archives(df, f"file://{tmp_path}/{name}", file_bytes=2000, revisit_bytes=5, shard_bytes=2000)
+        written.append({f.name: f.read_bytes() for f in (tmp_path / name).glob("*.warc.gz")})
+    assert written[0] == written[1] and len({n.split("-")[1] for n in written[0]}) > 3
+    largest = {}
+    for page_id, _, html in pages:
+        if page_id is not None:
+            largest[html or ""] = max(page_id, largest.get(html or "", page_id))
+    want = []
+    for page_id, url, html in pages:
+        payload = (html or "").encode()
+        to = largest.get(html or "") if len(payload) >= 5 and page_id is not None else page_id
+        want.append((page_id, url, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "response" if to == page_id else "revisit",
+                     None if to == page_id else to))
+    got = [tuple(r) for r in warc.read_archives(spark, f"file://{tmp_path}/a").drop("payload").collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_chat_masks_hold_assistant_texts(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "hi <|end|>"), (1, 1, "assistant", "<|turn|>a<\\|b <|text|> \n"), (1, 2, "assistant", " ünd\U0001f600"), (2, 0, None, None), (None, 5, "assistant", "x")]
