@@ -50,3 +50,15 @@ def _name_keys(values: pd.Series) -> pd.Series:
         parts = (p.strip() for p in text.split(";"))
         return [unicodedata.normalize("NFC", p).casefold() for p in parts if p]
     return values.map(keys)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def listed_names(values: pd.Series) -> pd.Series:
+    """Distinct names between semicolons, trimmed, in lower case and composed Unicode form, in code point order; null gives none.
+
+    Arrow-batched, once per sheet row: Spark has no Unicode normalisation function.
+    """
+    def names(text: str | None) -> list[str]:
+        parts = (unicodedata.normalize("NFC", unicodedata.normalize("NFC", p.strip()).lower()) for p in (text or "").split(";"))
+        return sorted({p for p in parts if p})
+    return values.map(names)
