@@ -3,8 +3,8 @@
 Points stay on the executors.  A round splits every point among the components
 and adds up, task by task, the weight, the sum and the products that each
 component got; only these sums reach the Spark driver, ten numbers a component.
-Sums are taken around the component's last mean, so that covariances don't
-suffer from large coordinates.
+Sums are taken around the mixture's last mean, so that covariances don't suffer
+from large coordinates.
 """
 
 from __future__ import annotations
@@ -47,11 +47,13 @@ def _symmetric(upper: np.ndarray) -> np.ndarray:
 
 def log_densities(points: np.ndarray, mixture: Mixture) -> np.ndarray:
     """log(weight * normal density) of every point under every component."""
-    root = np.linalg.cholesky(mixture.covariance)
-    apart = np.linalg.solve(root, (points - mixture.mean[:, None]).transpose(0, 2, 1))
+    k, center = len(mixture.weight), mixture.weight @ mixture.mean
+    whiten = np.linalg.inv(np.linalg.cholesky(mixture.covariance))
+    apart = (points - center) @ whiten.reshape(3 * k, 3).T - np.einsum("kij,kj->ki", whiten, mixture.mean - center).ravel()
+    np.square(apart, out=apart)
     with np.errstate(divide="ignore"):
-        scale = np.log(mixture.weight) - np.log(root[:, range(3), range(3)]).sum(axis=1) - 1.5 * np.log(2 * np.pi)
-    return (scale[:, None] - 0.5 * np.square(apart).sum(axis=1)).T
+        scale = np.log(mixture.weight) + np.log(whiten[:, range(3), range(3)]).sum(axis=1) - 1.5 * np.log(2 * np.pi)
+    return scale - 0.5 * (apart[:, 0::3] + apart[:, 1::3] + apart[:, 2::3])
 
 
 def shares(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,17 +65,17 @@ def shares(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sums(points: DataFrame, mixture: Mixture) -> np.ndarray:
-    """Per component: weight, three sums and six products around its mean; the points' log density and number come last."""
-    k = len(mixture.weight)
+    """Per component: weight, three sums and six products around the mixture's mean; the points' log density and number come last."""
+    k, center = len(mixture.weight), mixture.weight @ mixture.mean
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(10 * k + 2)
         for batch in batches:
             xyz = np.stack([c.to_numpy() for c in batch.columns], axis=1)
             part, density = shares(log_densities(xyz, mixture))
-            apart = xyz[:, None] - mixture.mean
-            terms = np.concatenate([np.ones((*part.shape, 1)), apart, apart[..., UPPER[0]] * apart[..., UPPER[1]]], axis=2)
-            total += np.append(np.einsum("nk,nkt->kt", part, terms), [density.sum(), len(xyz)])
+            apart = xyz - center
+            terms = np.concatenate([np.ones((len(xyz), 1)), apart, apart[:, UPPER[0]] * apart[:, UPPER[1]]], axis=1)
+            total += np.append(part.T @ terms, [density.sum(), len(xyz)])
         yield pa.RecordBatch.from_pydict({"i": pa.array(np.arange(len(total)), pa.int32()), "total": pa.array(total)})
 
     rows = points.select("x", "y", "z").mapInArrow(add, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).collect()
@@ -88,7 +90,7 @@ def next_mixture(points: DataFrame, mixture: Mixture) -> Mixture:
     some = weight > 0
     mean, covariance = mixture.mean.copy(), mixture.covariance.copy()
     moved = own[some, 1:4] / weight[some, None]
-    mean[some] += moved
+    mean[some] = mixture.weight @ mixture.mean + moved
     covariance[some] = _symmetric(own[some, 4:] / weight[some, None] - moved[:, UPPER[0]] * moved[:, UPPER[1]])
     return Mixture(weight / sums[-1], mean, covariance)
 

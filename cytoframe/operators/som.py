@@ -8,7 +8,7 @@ new nodes follow from these sums on the Spark driver: one row of sums a node.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +31,10 @@ def start_nodes(points: DataFrame, n_nodes: int, seed: int) -> np.ndarray | None
 
 def nearest_nodes(points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Place of each point's nearest node; ties go to the first."""
-    out = np.empty(len(points), np.int64)
-    for at in range(0, len(points), BATCH):
-        some = points[at:at + BATCH]
-        apart = np.zeros((len(some), len(nodes)))
-        for j in range(nodes.shape[1]):
-            apart += np.square(some[:, j, None] - nodes[:, j])
-        out[at:at + BATCH] = apart.argmin(axis=1)
-    return out
+    center = nodes.mean(axis=0)
+    around = nodes - center
+    size = np.square(around).sum(axis=1)
+    return np.concatenate([(size - 2 * ((points[at:at + BATCH] - center) @ around.T)).argmin(axis=1) for at in range(0, len(points), BATCH)])
 
 
 def node_sums(points: DataFrame, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +86,14 @@ def merge_nodes(nodes: np.ndarray, groups: int) -> list[int]:
     Groups are numbered from 1 in the order of their first nodes.  Among equal distances the first pair merges.
     """
     apart = np.sqrt(np.square(nodes[:, None] - nodes).sum(axis=2))
-    members: Sequence[list[int]] = [[i] for i in range(len(nodes))]
+    apart[np.tril_indices(len(nodes))] = np.inf
+    members = {i: [i] for i in range(len(nodes))}
     while len(members) > groups:
-        _, a, b = min((apart[np.ix_(x, y)].mean(), i, j) for i, x in enumerate(members) for j, y in enumerate(members) if i < j)
-        members[a] = sorted(members[a] + members.pop(b))
-    number = {node: i for i, group in enumerate(sorted(members), 1) for node in group}
+        a, b = np.unravel_index(apart.argmin(), apart.shape)
+        one, other = (np.minimum(apart[i], apart[:, i]) for i in (a, b))
+        mean = (len(members[a]) * one + len(members[b]) * other) / (len(members[a]) + len(members[b]))
+        apart[a, a + 1:], apart[:a, a] = mean[a + 1:], mean[:a]
+        apart[b], apart[:, b] = np.inf, np.inf
+        members[a] += members.pop(b)
+    number = {node: i for i, (_, group) in enumerate(sorted(members.items()), 1) for node in group}
     return [number[i] for i in range(len(nodes))]
