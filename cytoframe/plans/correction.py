@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoframe.functions.geometry import is_finite
 from cytoframe.functions.names import instrument_of
-from cytoframe.operators.dedupe import dedupe_events
+from cytoframe.operators import kmeans
+from cytoframe.operators.dedupe import EVENT_KEY, dedupe_events
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.medians import column_medians
-from cytoframe.schema import MARKER_COLUMNS
-from cytoframe.session import checkpoint_root
+from cytoframe.plans.clustering import fit_points
+from cytoframe.schema import DEFAULT_MARKERS, MARKER_COLUMNS
+from cytoframe.session import checkpoint_root, run_folder
 from cytoframe.sources import tables
+from cytoframe.sources.models import write_model_tsv
 
 CONTROL_SAMPLE = "S-POOL-CTRL"
 
@@ -85,6 +91,14 @@ def singlet_gate(spark: SparkSession, root: str, least: float = 0.85) -> DataFra
         "source_file", "event_no", "sample_id", "ratio", (F.col("ratio") >= least * F.col("median")).alias("is_singlet"))
 
 
+def control_offsets(control: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """Per instrument that ran the control, `offset_<marker>`: the control's median there minus its median everywhere."""
+    overall = column_medians(control, markers).select("marker", F.col("median").alias("overall"))
+    shifts = column_medians(control, markers, ["instrument"]).join(overall, "marker")
+    return shifts.groupBy("instrument").agg(*[
+        F.max(F.when(F.col("marker") == m, F.col("median") - F.col("overall"))).alias(f"offset_{m}") for m in markers])
+
+
 def align_markers_to_control(spark: SparkSession, root: str, control_sample: str = CONTROL_SAMPLE) -> DataFrame:
     """Every gated event with its markers shifted so that the control sample agrees on all instruments.
 
@@ -93,16 +107,48 @@ def align_markers_to_control(spark: SparkSession, root: str, control_sample: str
     """
     gated = scatter_gate(tables.measurements(spark, root)).withColumn("instrument", instrument_of(F.col("source_file")))
     control = dedupe_events(gated.where(F.col("sample_id") == control_sample))
-    overall = column_medians(control, MARKER_COLUMNS).select("marker", F.col("median").alias("overall"))
-    shifts = column_medians(control, MARKER_COLUMNS, ["instrument"]).join(overall, "marker")
-    offsets = shifts.groupBy("instrument").agg(*[
-        F.max(F.when(F.col("marker") == m, F.col("median") - F.col("overall"))).alias(f"offset_{m}") for m in MARKER_COLUMNS])
+    offsets = control_offsets(control, MARKER_COLUMNS)
     ran = control.select("instrument", F.lit(True).alias("ran")).distinct().join(offsets, "instrument", "left")
     return dedupe_events(gated).join(ran, "instrument", "left").select(
         "source_file", "event_no", "sample_id", "instrument", F.col("ran").isNotNull().alias("aligned"),
         *[(F.col(m) - F.coalesce(f"offset_{m}", F.lit(0.0))).alias(m) for m in MARKER_COLUMNS])
 
 
+def cleaned_cells(spark: SparkSession, root: str, markers: Sequence[str] = DEFAULT_MARKERS, control_sample: str = CONTROL_SAMPLE) -> DataFrame:
+    """Single cells, each once, with x, y, z: markers without dye spillover, aligned to the control.
+
+    Only events that pass the singlet gate and could be compensated are left, and only
+    they decide the instruments' offsets.  They are written to the shared folder.
+    """
+    folder = run_folder(spark, "cleaned-cells")
+    single = singlet_gate(spark, root).where("is_singlet").select(*EVENT_KEY)
+    compensated = compensate_markers(spark, root).where(F.col(markers[0]).isNotNull()).select(*EVENT_KEY, "sample_id", *markers)
+    compensated.join(single, EVENT_KEY).withColumn("instrument", instrument_of(F.col("source_file"))).write.parquet(folder)
+    kept = spark.read.parquet(folder)
+    offsets = control_offsets(kept.where(F.col("sample_id") == control_sample), markers)
+    return kept.join(offsets, "instrument", "left").select(
+        *EVENT_KEY, "sample_id", *[(F.col(m) - F.coalesce(f"offset_{m}", F.lit(0.0))).alias(a) for m, a in zip(markers, "xyz", strict=True)])
+
+
+def cluster_cleaned_cells(spark: SparkSession, root: str, k: int = 3, rounds: int = 10, seed: int = 42, output: str | None = None) -> DataFrame:
+    """Each sample's share of cells in every cluster, after all corrections that a study needs.
+
+    k-means is fitted on the cleaned cells, and its model written as headerless TSV to `output` or a new run folder.
+    """
+    cells = cleaned_cells(spark, root).select("sample_id", "x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
+    model, _ = fit_points(spark, cells, k, rounds, seed)
+    write_model_tsv(kmeans.model_frame(spark, model), output or run_folder(spark, "model"))
+    own = F.col("nearest.cluster_id")
+    counts = [F.struct(F.lit(c[0]).alias("cluster_id"), F.count_if(own == c[0]).alias("n_cells")) for c in model]
+    shares = kmeans.assign(cells, model).groupBy("sample_id").agg(F.count("*").alias("total"), F.array(*counts).cast(
+        "array<struct<cluster_id: int, n_cells: bigint>>").alias("clusters"))
+    folder = run_folder(spark, "cluster-shares")
+    shares.select("sample_id", "total", F.inline("clusters")).select(
+        "sample_id", "cluster_id", "n_cells", (F.col("n_cells") / F.col("total")).alias("share")).write.parquet(folder)
+    cells.unpersist()
+    return spark.read.parquet(folder)
+
+
 # Expected results stated in DuckDB SQL over views named after the tables.
 GATED_EVENTS_SQL = """
 SELECT DISTINCT ON (source_file, event_no) *, split_part(source_file, '/', 1) AS instrument FROM measurements

@@ -10,7 +10,9 @@ import pytest
 
 from cytoframe.operators.medians import column_medians
 from cytoframe.plans import correction
+from cytoframe.plans.clustering import fit_points
 from cytoframe.schema import DEFAULT_MODEL_ID, MARKER_COLUMNS, MEASUREMENT_SCHEMA
+from cytoframe.sources.models import read_model_tsv
 from cytoframe.streaming import jobs
 
 MONDAY = datetime.datetime(2026, 3, 2)
@@ -79,3 +81,24 @@ def test_fading_model_does_not_depend_on_arrival(spark, tmp_path):
         spark.createDataFrame(rows[week], MEASUREMENT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/landing")
         got = jobs.streaming_kmeans_decay(spark, str(tmp_path), state=f"{tmp_path}/state", landing=f"{tmp_path}/landing")
     assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_clusters_of_cleaned_cells(spark, sf0001, tmp_path):
+    """The corrections, put together in plain Python from the single jobs' results."""
+    got = correction.cluster_cleaned_cells(spark, sf0001, output=f"{tmp_path}/model").collect()
+    single = {(r.source_file, r.event_no) for r in correction.singlet_gate(spark, sf0001).collect() if r.is_singlet}
+    kept = [r for r in correction.compensate_markers(spark, sf0001).collect() if r.ly6c is not None and (r.source_file, r.event_no) in single]
+    markers, instrument = ("ly6c", "cd11b", "sca1"), {r: r.source_file.split("/")[0] for r in kept}
+    control = [r for r in kept if r.sample_id == correction.CONTROL_SAMPLE]
+
+    def offset(name, m):
+        own = [r[m] for r in control if instrument[r] == name]
+        return statistics.median(own) - statistics.median([r[m] for r in control]) if own else 0.0
+
+    offsets = {name: [offset(name, m) for m in markers] for name in set(instrument.values())}
+    cells = [(r.sample_id, *(r[m] - o for m, o in zip(markers, offsets[instrument[r]], strict=True))) for r in kept]
+    model, _ = fit_points(spark, spark.createDataFrame(cells, "sample_id string, x double, y double, z double"), 3, 10, 42)
+    nearest = [(c[0], min(model, key=lambda m: (math.dist(m[2:], c[1:]), m[0]))[0]) for c in cells]
+    assert {(r.sample_id, r.cluster_id): r.n_cells for r in got} == {(s, m[0]): nearest.count((s, m[0])) for s in {c[0] for c in cells} for m in model}
+    assert sum(r.share for r in got) == pytest.approx(len({c[0] for c in cells}))
+    assert [tuple(r)[:2] for r in read_model_tsv(spark, f"{tmp_path}/model").orderBy("cluster_id").collect()] == [m[:2] for m in model]
