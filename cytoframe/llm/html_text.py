@@ -35,8 +35,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SIDE_WORD = (r"(?:ads?|advert\w*|banner|sponsor\w*|cookies?|notice|popup|sidebar|comments?|navigation|menu|breadcrumbs?|share|social|"
              r"related|newsletter)")
-SIDE_NAME = re.compile(rf"{SIDE_WORD}(?:[-_]{SIDE_WORD})*", re.I)
-TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>", re.S | re.I)
+SHAPE_WORD = "(?:area|bar|block|box|container|form|list|section|signup|slot|unit|widget|wrapper)"
+SIDE_NAME = re.compile(rf"{SIDE_WORD}(?:[-_](?:{SIDE_WORD}|{SHAPE_WORD}))*", re.I)
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""  # a quoted value may hold ">"
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>|<({HIDDEN})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
+                 rf"<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>", re.S | re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 

@@ -249,6 +249,26 @@ def test_chat_masks_hold_assistant_texts(spark):
     assert got == {1: ([t[2:] for t in turns[:3]], turns[1][3] + turns[2][3]), 2: ([("", "")], ""), None: ([("assistant", "x")], "x")}
 
 
+@pytest.mark.parametrize("extra", [
+    "<svg/>", "<svg class='icon' viewBox='0 0 1 1' />", "<template-view></template-view>", "<p title='a > b'></p>", '<img alt="x > y">',
+    "<div class='comments-area'>Nice</div>", "<ol class=comment-list><li>So true</ol>", "<div id='ad-slot'>Buy</div>", "<div class='newsletter-signup'>Join</div>",
+    "<script type='a>b'>var x</script>", "<svg><text>drawn</text></svg>"])
+def test_page_parts_that_are_no_text(extra):
+    """Made-up page parts before and after an article leave its text as it is."""
+    body = "<article><p>The first paragraph of the article, long enough to read.</p><p>And a second one that follows it closely.</p></article>"
+    want = "The first paragraph of the article, long enough to read.\n\nAnd a second one that follows it closely."
+    assert html_text.main_text(extra + body) == want
+    assert html_text.main_text(body + extra) == want
+
+
+def test_page_texts_of_odd_rows(spark):
+    rows = [(1, None, None, "x"), (2, "u", "<p>One &amp; two</p>", "y"), (2, "u", "<p>One &amp; two</p>", "y"), (None, None, "<p class='a'", None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = [tuple(r) for r in html_text.extract(df).collect()]
+    assert got[:3] == [(1, None, ""), (2, "u", "One & two"), (2, "u", "One & two")]
+    assert html_text.extract(df.limit(0)).count() == 0
+
+
 def test_page_text():
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
             "<article><h1>Head &amp; line</h1><p>One\n two<br><p>Three<b>four</b></article><div class='comments'>Nice</div><footer>&copy;</footer>")
