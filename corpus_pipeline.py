@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cytoframe.llm import byte_bpe, decontamination, jaccard, quality, substrings
 from cytoframe.session import run_folder
 
+# JSON keeps microseconds only if told to.
+WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, each with a row_key; it holds once the result is stored."""
@@ -30,13 +32,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that earlier ones hold; those left without a word go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = substrings.remove_repeated_windows(docs, more=F.to_json(F.struct(*others)))
+    """Documents without passages that rows before them hold; those left without a word go."""
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = substrings.remove_repeated_windows(docs, id_col="row_key", more=F.to_json(F.struct(*others), WHOLE_TIMES))
     kinds = docs.select(*others).schema
     return (kept.where("n_removed = 0 OR n_removed < n_words")
-            .select("doc_id", F.col("kept_text").alias("text"), F.from_json("more", kinds).alias("o"))
-            .select("doc_id", "text", "o.*", F.char_length("text").cast("long").alias("n_chars")).select(docs.columns))
+            .select(F.col("kept_text").alias("text"), F.from_json("more", kinds, WHOLE_TIMES).alias("o"))
+            .select("text", "o.*", F.char_length("text").cast("long").alias("n_chars")).select(docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
