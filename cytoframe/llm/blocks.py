@@ -43,14 +43,14 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def write_blocks(docs: DataFrame, job: str, id_col: str = "doc_id", text_col: str = "text",
-                 more: Column | None = None) -> DataFrame:
-    """Pack (id, text) rows into blocks and write them to a new run folder.
+                 more: Column | None = None, folder: str | None = None) -> DataFrame:
+    """Pack (id, text) rows into blocks and write them to `folder` or a new run folder.
 
     `more` is a string without newlines that travels with each row.
     Each text is followed by one newline.  A null text counts as empty; a null
     id counts as larger than every other id and comes back as null.
     """
-    folder = run_folder(docs.sparkSession, job)
+    folder = folder or run_folder(docs.sparkSession, job)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.lit("").alias("more") if more is None else F.coalesce(more, F.lit("")).alias("more"))
     rows.mapInArrow(_pack, BLOCK_SCHEMA).write.option("compression", "none").parquet(folder)

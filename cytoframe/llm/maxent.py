@@ -13,7 +13,9 @@ Good-Turing estimation gives them.
 Token counts are summed over slices of the hash range and sent back to the
 blocks that asked.  Weights are kept in slices of the slots: a block asks for
 those of its own contexts, runs gradient steps over its part of the training
-text, and sends back what changed, which the slices average.
+text, and sends back what changed, which the slices average.  Training and
+scoring take a part of the blocks at a time, and what a finished step leaves is
+removed, so that the disk holds the weights for one part only.
 """
 
 from __future__ import annotations
@@ -23,17 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoframe.llm import blocks as B
-from cytoframe.session import run_folder
+from cytoframe.session import remove_folder, run_folder, shuffles_released
 
 CLASSES, ROUNDS = 24, 4
 BATCH, RATE = 4096, 0.5
 BINS = 4 * 64  # quarter powers of two of a count
 END = np.uint64(0x5EED)
-STREAM = "block long, turn int, ids binary, ends binary, classes binary, words binary, places binary, facts binary"
+STREAM = "block long, part int, ids binary, ends binary, classes binary, words binary, places binary, facts binary"
 MODEL = "slice int, cells binary, weights binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -108,7 +111,7 @@ def _stream(block: B.Block, answers: list[bytes], classes: Classes) -> pa.Table:
     size = np.bincount(doc, minlength=n)
     base = np.bincount(doc, np.log10(count + 1), n) - size * np.log10(classes.total + classes.types + 1)
     facts = np.stack([in_training(block.ids), np.bincount(doc, count > 0, n), base, np.bincount(doc, classes.share(count), n)])
-    return pa.table({"block": [block.number], "turn": pa.array([(block.number + (block.number >> 32)) % ROUNDS], pa.int32()),
+    return pa.table({"block": [block.number], "part": pa.array([(block.number + (block.number >> 32)) % ROUNDS], pa.int32()),
                      "ids": [block.ids.tobytes()], "ends": [np.cumsum(size).tobytes()],
                      "classes": [classes.of_bin[frequency_bin(count)].astype(np.uint8).tobytes()],
                      "words": [B.pack_sorted(known)], "places": [at.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()],
@@ -120,6 +123,22 @@ def slot_bits(n_tokens: int) -> int:
     return min(59, max(32, (3 * n_tokens).bit_length() + 6))
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order and each one's place among them, as np.unique gives them.
+
+    Values with room for their positions in the lower bits are sorted together with them, which is several times as fast.
+    """
+    low = len(values).bit_length()
+    if not len(values) or int(values.max()).bit_length() + low > 64:
+        return np.unique(values, return_inverse=True)
+    both = np.sort((values.astype(np.uint64) << np.uint64(low)) | np.arange(len(values), dtype=np.uint64))
+    ordered = both >> np.uint64(low)
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    place = np.empty(len(values), np.int64)
+    place[(both & np.uint64((1 << low) - 1)).astype(np.int64)] = np.cumsum(new) - 1
+    return ordered[new].astype(values.dtype), place
+
+
 def features(row: dict, bits: int, training: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Slots of the block's contexts in order; three places in them for every token, its class, its document; the documents' facts.
 
@@ -139,12 +158,12 @@ def features(row: dict, bits: int, training: bool = False) -> tuple[np.ndarray,
     if training:
         take = facts[0][doc] > 0
         last, skip, target, doc = last[take], skip[take], target[take], doc[take]
-    pair, of_pair = np.unique(last * len(known) + skip, return_inverse=True)
+    pair, of_pair = ranked(last * len(known) + skip)
     codes = [B.mix(known + np.uint64(1)), B.mix(known[pair // len(known)] * np.uint64(B.STEP) + known[pair % len(known)]), B.mix(known + np.uint64(2))]
-    used = [np.unique(last), np.arange(len(pair)), np.unique(skip)]
-    slots, place = np.unique(np.concatenate([c[u] for c, u in zip(codes, used, strict=True)]) >> np.uint64(64 - bits), return_inverse=True)
-    a, b = len(used[0]), len(used[0]) + len(pair)
-    found = np.stack([place[np.searchsorted(used[0], last)], place[a + of_pair], place[b + np.searchsorted(used[2], skip)]])
+    alone = [np.bincount(x, minlength=len(known)) > 0 for x in (last, skip)]
+    slots, place = ranked(np.concatenate([codes[0][alone[0]], codes[1], codes[2][alone[1]]]) >> np.uint64(64 - bits))
+    a, b = np.count_nonzero(alone[0]), np.count_nonzero(alone[0]) + len(pair)
+    found = np.stack([place[np.cumsum(alone[0])[last] - 1], place[a + of_pair], place[b + np.cumsum(alone[1])[skip] - 1]])
     return slots, found, target, doc, facts
 
 
@@ -164,12 +183,18 @@ def descend(weights: np.ndarray, found: np.ndarray, target: np.ndarray, used: np
         error = -probabilities(weights, some)
         error[np.arange(len(want)), want] += 1
         for name in some:
-            order = np.argsort(name)
-            own = name[order]
-            first = np.flatnonzero(np.diff(own, prepend=-1))
-            count = np.diff(np.append(first, len(own)))
-            weights[own[first]] += seen[own[first]] * (RATE * np.add.reduceat(error[order], first) / (count[:, None] + 4))
-            used[own[first]] += count
+            own, at_own = ranked(name)
+            count = np.bincount(at_own)
+            total = np.empty((len(own), error.shape[1]), np.float32)
+            total[at_own] = error  # all there is to add for a context that occurs once
+            again = np.flatnonzero(count > 1)
+            some = np.flatnonzero(count[at_own] > 1)
+            some = some[np.argsort(at_own[some], kind="stable")]
+            total[again] = np.add.reduceat(error[some], np.cumsum(count[again]) - count[again]) if len(again) else 0
+            total *= (RATE / (count + 4)).astype(np.float32)[:, None]
+            total *= seen[own]
+            weights[own] += total
+            used[own] += count
 
 
 def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -177,9 +202,18 @@ def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
+def half_planes(values: np.ndarray) -> bytes:
+    """Numbers in half precision, first all of their lower bytes, then the upper ones, which compress well."""
+    return values.astype(np.float16).view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def halves(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(2, -1).T).view(np.float16).ravel()
+
+
 def add_cells(cells: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct cells in order and the sum of each one's values.  A cell is a slot times 32 plus a class."""
-    known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *cells]), return_inverse=True)
+    known, at = ranked(np.concatenate([np.zeros(0, np.uint64), *cells]))
     return known, np.bincount(at, np.concatenate([np.zeros(0), *values]), len(known))
 
 
@@ -196,15 +230,16 @@ def weights_of(stream: DataFrame, model: DataFrame, slices: int, bits: int, trai
 
     def answer(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
         cells, weights = add_cells([B.unpack_sorted(c.as_py()) for c in held.column("cells")],
-                                   [np.frombuffer(w.as_py(), np.float32) for w in held.column("weights")])
+                                   [halves(w.as_py()) for w in held.column("weights")])
         out = []
         for payload in asked.column("payload"):
             slots = B.unpack_sorted(payload.as_py()) * np.uint64(32)
             first = np.searchsorted(cells, slots)
             count = np.searchsorted(cells, slots + np.uint64(32)) - first
             some = ragged(first, count)
-            out.append(np.array([key[0].as_py(), len(slots)]).tobytes() + count.astype(np.uint8).tobytes()
-                       + (cells[some] % np.uint64(32)).astype(np.uint8).tobytes() + weights[some].astype(np.float16).tobytes())
+            out.append(key[0].as_py().to_bytes(8, "little") + zstandard.compress(
+                len(slots).to_bytes(8, "little") + count.astype(np.uint8).tobytes() + (cells[some] % np.uint64(32)).astype(np.uint8).tobytes()
+                + half_planes(weights[some]), 1))
         return pa.table({"block": asked.column("block").cast(pa.int64()), "payload": pa.array(out, pa.binary())})
 
     return (stream.mapInArrow(ask, B.KEYED_SCHEMA).groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(answer, B.ANSWER_SCHEMA))
@@ -216,17 +251,18 @@ def own_weights(n_slots: int, answers: list[bytes], prior: np.ndarray) -> tuple[
     weights[-1] = np.log(prior)
     at = 0
     for data in sorted(answers, key=lambda a: int.from_bytes(a[:8], "little")):
-        n = int.from_bytes(data[8:16], "little")
-        count = np.frombuffer(data, np.uint8, n, 16)
+        data = zstandard.decompress(data[8:])
+        n = int.from_bytes(data[:8], "little")
+        count = np.frombuffer(data, np.uint8, n, 8)
         total = int(count.sum())
-        cell = np.repeat(np.arange(at, at + n), count), np.frombuffer(data, np.uint8, total, 16 + n)
-        weights[cell] = np.frombuffer(data[16 + n + total:], np.float16)
+        cell = np.repeat(np.arange(at, at + n), count), np.frombuffer(data, np.uint8, total, 8 + n)
+        weights[cell] = halves(data[8 + n + total:])
         seen[cell] = True
         at += n
     return weights, seen
 
 
-def train(stream: DataFrame, prior: np.ndarray, folder: str, slices: int, bits: int, rounds: int = ROUNDS) -> DataFrame:
+def train(stream: DataFrame, prior: np.ndarray, folder: str, slices: int, bits: int) -> DataFrame:
     """Weights after each training text was seen once, a part of the blocks in every round.
 
     Each round writes the changes of its contexts' weights; a weight is their sum.
@@ -267,16 +303,24 @@ def train(stream: DataFrame, prior: np.ndarray, folder: str, slices: int, bits:
         slots, used = add_cells(all_slots, all_used)
         change /= used[np.searchsorted(slots, known // np.uint64(32))]
         return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([B.pack_sorted(known)], pa.binary()),
-                         "weights": pa.array([change.astype(np.float32).tobytes()], pa.binary())})
+                         "weights": pa.array([half_planes(change)], pa.binary())})
 
     model = spark.createDataFrame([], MODEL)
-    for turn in range(rounds):
-        part = stream.where(F.col("turn") == turn)
+    for turn in range(ROUNDS):
+        part = stream.where(F.col("part") == turn)
         answers = weights_of(part, model, slices, bits, training=True)
         (part.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(learn, B.KEYED_SCHEMA)
          .groupBy("slice").applyInArrow(average, MODEL).write.option("compression", "zstd").parquet(f"{folder}/model/{turn}"))
         model = spark.read.schema(MODEL).parquet(*(f"{folder}/model/{t}" for t in range(turn + 1)))
-    return model
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        cells, weights = add_cells([B.unpack_sorted(c.as_py()) for c in table.column("cells")], [halves(w.as_py()) for w in table.column("weights")])
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([B.pack_sorted(cells)], pa.binary()),
+                         "weights": pa.array([half_planes(weights)], pa.binary())})
+
+    model.groupBy("slice").applyInArrow(merge, MODEL).write.option("compression", "zstd").parquet(f"{folder}/merged")
+    remove_folder(spark, f"{folder}/model")
+    return spark.read.schema(MODEL).parquet(f"{folder}/merged")
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -284,9 +328,14 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
     Null and empty texts consist of the end token.  Other columns are not returned.
     """
+    with shuffles_released(docs.sparkSession):
+        return _score(docs, id_col, text_col)
+
+
+def _score(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    blocks = B.write_blocks(docs, "language-model", id_col, text_col)
+    blocks = B.write_blocks(docs, "language-model", id_col, text_col, folder=f"{folder}/blocks")
     slices = B.slice_count(blocks)
     (B.map_blocks(blocks, lambda b: _count(b, slices), B.KEYED_SCHEMA).groupBy("slice").applyInArrow(_sum, B.ANSWER_SCHEMA)
      .write.parquet(f"{folder}/counts"))
@@ -295,7 +344,9 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     total = (counts.where("block = -1").mapInArrow(_numbers, "i int, x long").groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").collect())
     histogram = np.array([r["x"] for r in total] or [0] * 2 * BINS, np.int64).reshape(2, BINS)
     classes = Classes(*histogram)
-    B.meet_blocks(blocks, counts.where("block >= 0"), lambda b, a: _stream(b, a, classes), STREAM).write.option("compression", "zstd").parquet(f"{folder}/stream")
+    B.meet_blocks(blocks, counts.where("block >= 0"), lambda b, a: _stream(b, a, classes), STREAM).write.option("compression", "zstd").partitionBy("part").parquet(f"{folder}/stream")
+    remove_folder(spark, f"{folder}/blocks")
+    remove_folder(spark, f"{folder}/counts")
     stream = spark.read.schema(STREAM).parquet(f"{folder}/stream")
     prior = (classes.mass + 1) / (classes.mass + 1).sum()
     bits = slot_bits(classes.total)
@@ -314,7 +365,11 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                 "n_known": pa.array(facts[1].astype(np.int64)), "base_score": pa.array(facts[2]), "score": pa.array(facts[3] + np.bincount(doc, own))}))
         return pa.concat_tables(out)
 
-    scored = stream.groupBy("block").cogroup(weights_of(stream, model, slices, bits, training=False).groupBy("block")).applyInArrow(run, SCORES)
+    for number in range(ROUNDS):  # only the weights for one part of the blocks are on the move
+        part = stream.where(F.col("part") == number)
+        (part.groupBy("block").cogroup(weights_of(part, model, slices, bits, training=False).groupBy("block")).applyInArrow(run, SCORES)
+         .write.parquet(f"{folder}/scores/{number}"))
+    scored = spark.read.schema(SCORES).parquet(*(f"{folder}/scores/{number}" for number in range(ROUNDS)))
     return (scored.withColumn("train_tokens", F.lit(classes.total).cast("long"))
             .select(F.col("doc_id").alias(id_col), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 

@@ -320,6 +320,21 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_language_model_leaves_no_finished_steps_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(maxent, "run_folder", lambda spark, job: str(tmp_path / job))
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    assert maxent.score(spark.createDataFrame([(i, f"a b c{i % 7} d") for i in range(50)], "doc_id long, text string")).count() == 50
+    assert sorted(os.listdir(tmp_path / "language-model")) == ["merged", "scores", "stream"]
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("values", [np.array([5, 3, 5, 0, 3], np.uint64), np.array([1 << 63, 7, 1 << 63], np.uint64), np.zeros(0, np.uint64)])
+def test_ranked_equals_unique(values):
+    for got, want in zip(maxent.ranked(values), np.unique(values, return_inverse=True), strict=True):
+        assert got.tolist() == want.tolist()
+
+
 @pytest.mark.parametrize("n", [1000, 100_000])
 def test_language_model_keeps_contexts_apart(n):
     """Texts of distinct words have three contexts a word, and at any size hardly two share weights."""
