@@ -14,17 +14,22 @@ go to the lowest id; a point with no finite distance joins no cluster.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoframe.functions.draws import seeded_uniform
-from cytoframe.functions.geometry import nearest_centroid, nearest_of
+from cytoframe.functions.geometry import nearest_centroid
 from cytoframe.schema import MODEL_SCHEMA
 
 Model = list  # list of (cluster_id, n_points, x, y, z)
+AT_ONCE = 1 << 14  # points compared together, few enough to stay in cache
+SUMS = pa.schema([("model_key", pa.string()), ("cluster_id", pa.int32()), ("n_points", pa.int64()),
+                  *((c, pa.float64()) for c in ("sum_x", "sum_y", "sum_z", "squares"))])
 SMALL = 12  # clusters of a model whose sums fit into one aggregate without groups
 
 
@@ -128,14 +133,6 @@ def _model_from_rows(rows) -> Model:
                    for r in rows), key=lambda c: c[0])
 
 
-def _next_models(assigned: DataFrame, keyed: Mapping[str, Model]) -> dict[str, Model]:
-    """New centroids for each model key from points carrying `nearest` and `model_key`."""
-    new = {key: [] for key in keyed}
-    for r in cluster_sums(assigned, keys=["model_key"]).collect():
-        new[r["model_key"]].append((int(r["cluster_id"]), int(r["n_points"]), float(r["x"]), float(r["y"]), float(r["z"])))
-    return {key: sorted(m) for key, m in new.items()}
-
-
 def next_model(points: DataFrame, model: Model) -> Model:
     """The centroids after one round.
 
@@ -183,60 +180,66 @@ def fit(points: DataFrame, model: Model, rounds: int, until_stable: bool = False
         cached.unpersist()
 
 
-def centroid_table(spark: SparkSession, models: Mapping[str, Model], width: int) -> DataFrame:
-    """One row per model key with `width` centroid slots (id, size, x, y, z); empty slots are null."""
-    fields = ["model_key string"] + [f"i{j} int, n{j} bigint, x{j} double, y{j} double, z{j} double"
-                                     for j in range(width)]
-    rows = []
-    for key, model in models.items():
-        slots = [v for c in sorted(model) for v in (int(c[0]), int(c[1]), float(c[2]), float(c[3]), float(c[4]))]
-        rows.append((key, *slots, *([None] * (5 * width - len(slots)))))
-    return spark.createDataFrame(rows, ", ".join(fields))
+def _sums_of(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the count, coordinate sums and squared distances of the points nearest to it; ties go to the first."""
+    least, nearest = np.full(x.shape[1], np.inf), np.full(x.shape[1], len(centres))
+    for i, centre in enumerate(centres):
+        a, b, c = (own - at for own, at in zip(x, centre, strict=True))
+        away = np.sqrt(a * a + b * b + c * c)
+        nearest[away < least] = i
+        np.fmin(least, away, out=least)
+    some = [None, *x, least * least]  # points without a finite distance come last and are left out
+    return np.stack([np.bincount(nearest, v, len(centres) + 1)[:-1] for v in some], axis=1)
 
 
-def slot_nearest(width: int) -> Column:
-    """Nearest centroid among the slots of a joined centroid_table row (null slots are skipped)."""
-    slots = []
-    for j in range(width):
-        dx, dy, dz = (F.col(a) - F.col(f"{a}{j}") for a in "xyz")
-        slots.append((F.col(f"i{j}"), F.col(f"n{j}"), F.sqrt(dx * dx + dy * dy + dz * dz)))
-    return nearest_of(slots)
+def sums_of_many(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """One row for each cluster of each model with points: model_key, cluster_id, n_points, sum_x, sum_y, sum_z and squared distances.
+
+    Points with a `model_key` count for that model only, others for every model.  A task reads its
+    points once, whatever the number of models, and returns one row for each cluster.
+    """
+    keyed = "model_key" in points.columns
+    centres = {key: np.array([c[2:] for c in sorted(model)], float) for key, model in models.items() if model}
+    ids = {key: sorted(int(c[0]) for c in model) for key, model in models.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {key: np.zeros((len(c), 5)) for key, c in centres.items()}
+        for batch in batches:
+            x = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in "xyz"])
+            name = batch.column("model_key").dictionary_encode() if keyed else None
+            of = {key: i for i, key in enumerate(name.dictionary.to_pylist())} if keyed else {}
+            for key, centre in centres.items():
+                if not keyed or key in of:
+                    own = x[:, name.indices.to_numpy(zero_copy_only=False) == of[key]] if keyed else x
+                    for at in range(0, own.shape[1], AT_ONCE):
+                        sums[key] += _sums_of(own[:, at:at + AT_ONCE], centre)
+        rows = [(key, cluster, int(s[0]), *s[1:].tolist()) for key, part in sums.items() for cluster, s in zip(ids[key], part, strict=True) if s[0]]
+        yield pa.RecordBatch.from_pylist([dict(zip(SUMS.names, row, strict=True)) for row in rows], SUMS)
+
+    totals = [F.sum(c).alias(c) for c in SUMS.names[2:]]
+    return (points.select(*(["model_key"] if keyed else []), "x", "y", "z")
+            .mapInArrow(run, "model_key string, cluster_id int, n_points bigint, sum_x double, sum_y double, sum_z double, squares double")
+            .groupBy("model_key", "cluster_id").agg(*totals))
 
 
 def iterate_many(points: DataFrame, models: Mapping[str, Model], rounds: int) -> dict[str, Model]:
-    """Advance several models at once over points keyed by `model_key`.
-
-    The centroids travel as data: a broadcast table with one row per model
-    (the models are given on the Spark driver, so its size is known) joined
-    to the points on model_key.  The generated code is therefore the same in
-    every round and compiles once.  Every round is a single scan and a
-    single grouped aggregate for all models.  A model that has lost every
-    cluster stays empty.
+    """Advance several models at once, each over the points with its `model_key`, or all over the same points.
+
+    Every round is a single scan for all models.  A model that has lost every cluster stays empty.
     """
     if rounds < 1:
         raise ValueError("the number of rounds must be at least 1")
-    spark = points.sparkSession
     models = dict(models)
-    width = max([len(m) for m in models.values()] + [1])
-    nearest = slot_nearest(width).alias("nearest")
     for _ in range(rounds):
-        live = {k: m for k, m in models.items() if m}
-        if not live:
+        if not any(models.values()):
             break
-        table = F.broadcast(centroid_table(spark, live, width))
-        assigned = points.join(table, "model_key").select("model_key", "x", "y", "z", nearest)
-        new = _next_models(assigned, live)
-        models = {k: new.get(k, []) for k in models}
+        new = {key: [] for key in models}
+        for r in sums_of_many(points, models).collect():
+            new[r["model_key"]].append((r["cluster_id"], r["n_points"], *(r[f"sum_{c}"] / r["n_points"] for c in "xyz")))
+        models = {key: sorted(model) for key, model in new.items()}
     return models
 
 
-def keyed_assign(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Points keyed by `model_key` with the `nearest` struct of their model's centroids."""
-    width = max([len(m) for m in models.values()] + [1])
-    table = F.broadcast(centroid_table(points.sparkSession, {k: m for k, m in models.items() if m}, width))
-    return points.join(table, "model_key").select("model_key", "x", "y", "z", slot_nearest(width).alias("nearest"))
-
-
 def model_frame(spark: SparkSession, model: Model) -> DataFrame:
     """A model as a DataFrame ordered by cluster_id, in one partition."""
     return spark.createDataFrame(model, MODEL_SCHEMA).coalesce(1).sortWithinPartitions("cluster_id")

@@ -104,7 +104,7 @@ def kmeans_k_sweep(spark: SparkSession, root: str, markers: Sequence[str] | None
     """Fit every k in `ks` at once and report surviving clusters and squared error.
 
     All fits share one persisted copy of the points and advance together: a
-    round is one scan that labels each point under every k and one aggregate.
+    round is one scan that compares each point with the centroids of every k.
     """
     points = clustering_points(spark, root, markers).select("x", "y", "z")
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
@@ -113,15 +113,8 @@ def kmeans_k_sweep(spark: SparkSession, root: str, markers: Sequence[str] | None
         for k in ks:
             _check(k, rounds)
         starts = {str(k): kmeans.seeded_start(bounds, k, seed) for k in ks}
-        keyed = cached.select(F.explode(F.array(*[F.lit(str(k)) for k in ks])).alias("model_key"), "x", "y", "z")
-        final = kmeans.iterate_many(keyed, starts, rounds)
-        live = {key: m for key, m in final.items() if m}
-        errors = {}
-        if live:
-            assigned = kmeans.keyed_assign(keyed, live)
-            errors = {r["model_key"]: r["inertia"] for r in assigned.where(F.col("nearest.cluster_id") != -1)
-                      .groupBy("model_key").agg(F.sum(F.col("nearest.distance") * F.col("nearest.distance")).alias("inertia"))
-                      .collect()}
+        final = kmeans.iterate_many(cached, starts, rounds)
+        errors = {r["model_key"]: r["inertia"] for r in kmeans.sums_of_many(cached, final).groupBy("model_key").agg(F.sum("squares").alias("inertia")).collect()}
     finally:
         cached.unpersist()
     rows = [(int(k), len(final[str(k)]), errors.get(str(k), 0.0 if not final[str(k)] else None)) for k in ks]

@@ -136,3 +136,11 @@ def test_grouped_and_ungrouped_rounds_give_equal_models(spark, monkeypatch):
     ungrouped = kmeans.iterate(cells, start, 5)
     monkeypatch.setattr(kmeans, "SMALL", 0)
     assert kmeans.iterate(cells, start, 5) == ungrouped and len(ungrouped[0]) == 3
+
+
+def test_sums_of_many_models_in_one_pass(spark):
+    """Points without a model key count for every model; ties go to the lowest id and infinite distances to none."""
+    points = spark.createDataFrame([(0.0, 0.0, 0.0), (1.0, 0.0, 0.0), (2.0, 0.0, 0.0), (float("inf"), 0.0, 0.0)], "x double, y double, z double")
+    models = {"a": [(2, 0, 2.0, 0.0, 0.0), (1, 0, 0.0, 0.0, 0.0)], "b": [(7, 0, 0.0, 3.0, 4.0), (8, 0, 900.0, 0.0, 0.0)], "c": []}
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in kmeans.sums_of_many(points, models).collect()}
+    assert got == {("a", 1): (2, 1.0, 0.0, 0.0, 1.0), ("a", 2): (1, 2.0, 0.0, 0.0, 0.0), ("b", 7): (3, 3.0, 0.0, 0.0, pytest.approx(80.0))}
