@@ -5,24 +5,17 @@ the centroid, ties broken by x, y, z.  The quota comes from the size stored
 in the model, not from the cells now in the cluster.
 
 A window partitioned by cluster would put every cell of a cluster (a third
-of the data or more) in one task.  Instead the boundary is located with
-approximate quantiles and then settled exactly:
-
-1. live cells per cluster (one aggregate);
-2. for each cluster that keeps some but not all of its cells, the distances
-   at rank fractions just below and above quota/live (percentile_approx,
-   partial sketches merged map-side);
-3. exact counts below and up to those distances prove that the quota-th
-   cell lies between them (a cluster that fails the check falls back to the
-   whole distance range, which is still exact);
-4. cells below the lower distance are kept and cells above the upper one are
-   dropped without any shuffle; only the narrow band between the two is
-   grouped into distinct (distance, x, y, z) tuples and ranked.
-
-Within a band tuple all cells are identical in the output columns, so when
-the quota ends inside one tuple the right number of its copies is emitted
-from a distributed range.  Nothing is capped or sampled: the result equals
-the window form row for row.
+of the data or more) in one task.  Instead the boundary is located in two steps:
+
+1. cells are counted by cluster and narrow range of distance, before the
+   shuffle, which tells the range that the quota ends in;
+2. only the cells in that range are grouped into distinct (distance, x, y, z)
+   tuples and ranked, which gives the tuple that the quota ends at.
+
+Cells before that tuple are kept and cells behind it are dropped by comparing
+them with it, without any shuffle.  Copies of the tuple itself are identical in
+the output columns, so the right number of them is emitted from a distributed
+range.  Nothing is capped or sampled: the result equals the window form row for row.
 """
 
 from __future__ import annotations
@@ -41,6 +34,8 @@ from cytoframe.schema import KEEP_FRACTION
 from cytoframe.session import run_folder
 
 TUPLE_COLS = ["distance", "x", "y", "z"]
+ACCURACY = 4096  # ranges of distance for every doubling
+COPIES = 1 << 20  # copies of one cell that a task emits
 
 
 def score(points: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,76 +75,52 @@ def quota_of(stored: int, keep: float = KEEP_FRACTION) -> int:
 
 @dataclass
 class TrimPlan:
-    """Per group: stored size, quota, live cells and the band that settles the boundary."""
-    groups: list  # (group key tuple, stored, quota, live, lo, hi, below)
+    """Where each group's quota ends."""
+    limits: list  # (*group key, distance, x, y, z): cells before it are kept, cells behind it dropped
+    ends: list  # (*group key, distance, x, y, z, copies to keep, copies to drop) of the limits that are cells
     partitions: int = 1  # partitions of the scored cells
 
 
-def _key_match(group_cols: Sequence[str], key: tuple) -> Column:
-    cond = F.lit(True)
-    for c, v in zip(group_cols, key):
-        cond = cond & (F.col(c) == F.lit(v))
-    return cond
+def _range_of(accuracy: int) -> Column:
+    """Number of the distance's range, `accuracy` of them for every doubling; a distance of 0 has one of its own."""
+    return F.coalesce(F.floor(F.log2("distance") * accuracy), F.lit(-1 << 40))
 
 
-def _case(group_cols: Sequence[str], entries: list, default) -> Column:
-    """CASE over group keys returning per-group literals."""
-    expr = None
-    for key, value in entries:
-        cond = _key_match(group_cols, key)
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))
+def _keyed(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str], rows: list, more: str) -> DataFrame:
+    """A small table with one row for each group, for a broadcast join."""
+    keys = ", ".join(f"{c} {scored.schema[c].dataType.simpleString()}" for c in group_cols)
+    return F.broadcast(spark.createDataFrame(rows, f"{keys}, {more}"))
 
 
 def plan_trim(scored: DataFrame, group_cols: Sequence[str], keep: float = KEEP_FRACTION,
-              accuracy: int = 100000) -> TrimPlan:
-    """Locate each group's quota boundary; `scored` should be persisted by the caller."""
-    group_cols = list(group_cols)
-    live_rows = scored.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("live"), F.max("n_points").alias("stored")).collect()
-    groups = []
-    partial = []
-    for r in live_rows:
+              accuracy: int = ACCURACY) -> TrimPlan:
+    """Locate each group's quota boundary; `scored` is read twice."""
+    group_cols, spark = list(group_cols), scored.sparkSession
+    group = Window.partitionBy(*group_cols)
+    quota = F.when(F.col("cluster_id") == -1, 0).otherwise(F.greatest(F.lit(0), F.floor(F.lit(float(keep)) * F.col("stored").cast("double"))))
+    ranges = (scored.groupBy(*group_cols, _range_of(accuracy).alias("range")).agg(F.count(F.lit(1)).alias("n"), F.max("n_points").alias("stored"))
+              .select(*group_cols, "range", "n", F.max("stored").over(group).alias("stored"), F.sum("n").over(group).alias("live"),
+                      F.sum("n").over(group.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"))
+              .withColumn("quota", quota.cast("bigint")))
+    last = ranges.where("upto = live OR (upto >= quota AND upto - n < quota)").groupBy(*group_cols).agg(
+        F.min(F.struct("range", (F.col("quota") - F.col("upto") + F.col("n")).alias("need"))).alias("at"),
+        F.max("quota").alias("quota"), F.max("live").alias("live")).collect()
+    limits, partial = [], []
+    for r in last:
         key = tuple(r[c] for c in group_cols)
-        stored = int(r["stored"]) if r["cluster_id"] != -1 else 0
-        quota = quota_of(stored, keep) if r["cluster_id"] != -1 else 0
-        live = int(r["live"])
-        groups.append([key, stored, quota, live, None, None, None])
-        if 0 < quota < live:
-            partial.append(len(groups) - 1)
-    if partial:
-        delta = 3.0 / accuracy
-        fractions = sorted({min(1.0, max(0.0, f)) for i in partial
-                            for f in (groups[i][2] / groups[i][3] - delta, groups[i][2] / groups[i][3] + delta)})
-        in_partial = F.lit(False)
-        for i in partial:
-            in_partial = in_partial | _key_match(group_cols, groups[i][0])
-        qrows = (scored.where(in_partial).groupBy(*group_cols)
-                 .agg(F.percentile_approx("distance", F.array(*[F.lit(f) for f in fractions]), accuracy).alias("q"))
-                 .collect())
-        qmap = {tuple(r[c] for c in group_cols): r["q"] for r in qrows}
-        for i in partial:
-            key, _s, quota, live = groups[i][:4]
-            q = quota / live
-            lo_f = min(1.0, max(0.0, q - delta))
-            hi_f = min(1.0, max(0.0, q + delta))
-            groups[i][4] = float(qmap[key][fractions.index(lo_f)])
-            groups[i][5] = float(qmap[key][fractions.index(hi_f)])
-        lo_c = _case(group_cols, [(groups[i][0], groups[i][4]) for i in partial], None)
-        hi_c = _case(group_cols, [(groups[i][0], groups[i][5]) for i in partial], None)
-        crow = (scored.where(in_partial).groupBy(*group_cols)
-                .agg(F.count_if(F.col("distance") < lo_c).alias("below"),
-                     F.count_if(F.col("distance") <= hi_c).alias("upto")).collect())
-        cmap = {tuple(r[c] for c in group_cols): (int(r["below"]), int(r["upto"])) for r in crow}
-        for i in partial:
-            below, upto = cmap[groups[i][0]]
-            if below <= groups[i][2] <= upto:
-                groups[i][6] = below
-            else:
-                groups[i][4], groups[i][5], groups[i][6] = float("-inf"), float("inf"), 0
-    return TrimPlan([tuple(g) for g in groups])
+        if 0 < r["quota"] < r["live"]:
+            partial.append((*key, r["at"]["range"], r["at"]["need"]))
+        else:
+            limits.append((*key, math.inf if r["quota"] else -1.0, 0.0, 0.0, 0.0))
+    if not partial:
+        return TrimPlan(limits, [])
+    before = group.orderBy(*TUPLE_COLS).rowsBetween(Window.unboundedPreceding, -1)
+    ends = (scored.join(_keyed(spark, scored, group_cols, partial, "range bigint, need bigint"), group_cols)
+            .where(_range_of(accuracy) == F.col("range")).groupBy(*group_cols, "need", *TUPLE_COLS).agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("take", F.col("need") - F.coalesce(F.sum("copies").over(before), F.lit(0)))
+            .where("take BETWEEN 1 AND copies").select(*group_cols, *TUPLE_COLS, "take", F.col("copies") - F.col("take")))
+    found = [tuple(r) for r in ends.collect()]
+    return TrimPlan([*limits, *(r[:-2] for r in found)], found)
 
 
 def split_by_quota(spark: SparkSession, scored: DataFrame, plan: TrimPlan,
@@ -157,50 +128,24 @@ def split_by_quota(spark: SparkSession, scored: DataFrame, plan: TrimPlan,
     """(kept, dropped) cells as group_cols + distance, x, y, z, following `plan`."""
     group_cols = list(group_cols)
     out_cols = [*group_cols, *TUPLE_COLS]
-    keep_all = [g[0] for g in plan.groups if g[2] >= g[3]]
-    partial = [g for g in plan.groups if 0 < g[2] < g[3]]
-
-    def any_of(keys):
-        cond = F.lit(False)
-        for k in keys:
-            cond = cond | _key_match(group_cols, k)
-        return cond
-
-    lo = _case(group_cols, [(g[0], g[4]) for g in partial], None)
-    hi = _case(group_cols, [(g[0], g[5]) for g in partial], None)
-    is_partial = any_of([g[0] for g in partial])
-    base = scored.select(*out_cols)
-    kept = base.where(any_of(keep_all) | (is_partial & (F.col("distance") < lo)))
-    dropped = base.where(~any_of(keep_all) & ~is_partial | (is_partial & (F.col("distance") > hi)))
-    if not partial:
-        return kept, dropped
-
-    need = _case(group_cols, [(g[0], g[2] - g[6]) for g in partial], 0)
-    band = base.where(is_partial & (F.col("distance") >= lo) & (F.col("distance") <= hi))
-    before = Window.partitionBy(*group_cols).orderBy(*TUPLE_COLS).rowsBetween(Window.unboundedPreceding, -1)
-    tuples = (band.groupBy(*out_cols).agg(F.count(F.lit(1)).alias("copies"))
-              .withColumn("ahead", F.coalesce(F.sum("copies").over(before), F.lit(0)))
-              .withColumn("take", F.greatest(F.lit(0), F.least(F.col("copies"), need - F.col("ahead")))))
-    decided = tuples.where((F.col("take") == 0) | (F.col("take") == F.col("copies"))).select(
-        *out_cols, (F.col("take") > 0).alias("keep_tuple"))
-    band_rows = band.join(decided, out_cols, "inner")
-    kept = kept.unionByName(band_rows.where("keep_tuple").select(*out_cols))
-    dropped = dropped.unionByName(band_rows.where(~F.col("keep_tuple")).select(*out_cols))
-    split_rows = tuples.where((F.col("take") > 0) & (F.col("take") < F.col("copies"))).collect()
-    for r in split_rows:
-        literals = [F.lit(r[c]).cast(scored.schema[c].dataType).alias(c) for c in out_cols]
-        kept = kept.unionByName(spark.range(int(r["take"])).select(*literals))
-        dropped = dropped.unionByName(spark.range(int(r["copies"]) - int(r["take"])).select(*literals))
-    return kept, dropped
+    limits = _keyed(spark, scored, group_cols, plan.limits, ", ".join(f"to_{c} double" for c in TUPLE_COLS))
+    placed = scored.select(*out_cols).join(limits, group_cols)
+    own, limit = F.struct(*TUPLE_COLS), F.struct(*[F.col(f"to_{c}").alias(c) for c in TUPLE_COLS])
+    sides = [placed.where(own < limit).select(*out_cols), placed.where(own > limit).select(*out_cols)]
+    for *values, take, leave in plan.ends:
+        literals = [F.lit(v).cast(scored.schema[c].dataType).alias(c) for c, v in zip(out_cols, values, strict=True)]
+        for i, copies in enumerate((take, leave)):
+            if copies:
+                sides[i] = sides[i].unionByName(spark.range(0, copies, 1, 1 + copies // COPIES).select(*literals))
+    return sides[0], sides[1]
 
 
 def trimmed_then(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str], keep: float,
-                 use, accuracy: int = 100000):
+                 use, accuracy: int = ACCURACY):
     """Trim, persist the kept cells and call use(kept); the kept cells are released afterwards.
 
-    The kept cells are a union of three pieces; they are coalesced (no
-    shuffle) back to the partition count of the scored cells so that every
-    later pass over them runs one task per original partition.
+    The kept cells are coalesced (no shuffle) back to the partition count of the
+    scored cells, so that copies added at a boundary take no tasks of their own.
     """
     kept, _, plan = trim(spark, scored, group_cols, keep, accuracy)
     kept_cached = kept.coalesce(plan.partitions).persist(StorageLevel.MEMORY_AND_DISK)
@@ -211,7 +156,7 @@ def trimmed_then(spark: SparkSession, scored: DataFrame, group_cols: Sequence[st
 
 
 def trim(spark: SparkSession, scored: DataFrame, group_cols: Sequence[str] = ("cluster_id",),
-         keep: float = KEEP_FRACTION, accuracy: int = 100000) -> tuple[DataFrame, DataFrame, TrimPlan]:
+         keep: float = KEEP_FRACTION, accuracy: int = ACCURACY) -> tuple[DataFrame, DataFrame, TrimPlan]:
     """Split scored cells into (kept, dropped) by each group's quota.
 
     `scored` needs group_cols, n_points (stored size), distance, x, y, z.

@@ -144,3 +144,13 @@ def test_sums_of_many_models_in_one_pass(spark):
     models = {"a": [(2, 0, 2.0, 0.0, 0.0), (1, 0, 0.0, 0.0, 0.0)], "b": [(7, 0, 0.0, 3.0, 4.0), (8, 0, 900.0, 0.0, 0.0)], "c": []}
     got = {tuple(r)[:2]: tuple(r)[2:] for r in kmeans.sums_of_many(points, models).collect()}
     assert got == {("a", 1): (2, 1.0, 0.0, 0.0, 1.0), ("a", 2): (1, 2.0, 0.0, 0.0, 0.0), ("b", 7): (3, 3.0, 0.0, 0.0, pytest.approx(80.0))}
+
+
+def test_kept_cells_need_no_shuffle(spark):
+    """Cells at the boundary are told by comparison, so a task holds no sorted cells or hash tables for them."""
+    cells = points(spark, [(i % 50, i % 7, 0) for i in range(400)])
+    kept, dropped, _ = trim(spark, score(cells, [(1, 200, 0.0, 0.0, 0.0)]))
+    for side in (kept, dropped):
+        plan = side._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert kept.count() == 180 and dropped.count() == 220
