@@ -180,14 +180,20 @@ def fit(points: DataFrame, model: Model, rounds: int, until_stable: bool = False
         cached.unpersist()
 
 
-def _sums_of(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the count, coordinate sums and squared distances of the points nearest to it; ties go to the first."""
+def nearest_of_points(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each point's nearest centre and its distance; ties go to the first, and without a finite distance to none, one past the last."""
     least, nearest = np.full(x.shape[1], np.inf), np.full(x.shape[1], len(centres))
     for i, centre in enumerate(centres):
         a, b, c = (own - at for own, at in zip(x, centre, strict=True))
         away = np.sqrt(a * a + b * b + c * c)
         nearest[away < least] = i
         np.fmin(least, away, out=least)
+    return nearest, least
+
+
+def _sums_of(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the count, coordinate sums and squared distances of the points nearest to it."""
+    nearest, least = nearest_of_points(x, centres)
     some = [None, *x, least * least]  # points without a finite distance come last and are left out
     return np.stack([np.bincount(nearest, v, len(centres) + 1)[:-1] for v in some], axis=1)
 

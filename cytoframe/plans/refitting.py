@@ -13,6 +13,7 @@ from cytoframe.operators.attribution import credit_names
 from cytoframe.operators.gate import scatter_gate
 from cytoframe.operators.markers import finite_points, non_null_points, select_markers
 from cytoframe.operators.ranking import rank_within
+from cytoframe.operators.scoring import quota_distances, score_all_models
 from cytoframe.operators.trim import centroid_distances, score, trim, trimmed_then
 from cytoframe.functions.clock import utc_month
 from cytoframe.schema import DEFAULT_MODEL_ID, GATE_HIGH, GATE_LOW, KEEP_FRACTION, MARKER_COLUMNS, MARKER_HEADERS
@@ -176,23 +177,16 @@ def kmeans_fit_save_load_refit(spark: SparkSession, root: str, folder: str | Non
     return kmeans.model_frame(spark, refit_points(spark, points, model, rounds))
 
 
-def score_all_models(gated: DataFrame, models: dict) -> DataFrame:
-    """model_key, x, y, z, cluster_id, n_points, distance of every cell under every model, in one scan."""
-    entries = []
-    for model_id, (model, markers) in models.items():
-        axes = [F.col(m).alias(axis) for m, axis in zip(markers, "xyz", strict=True)]
-        entries.append(F.struct(F.lit(model_id).alias("model_key"), *axes,
-                                nearest_centroid(*markers, model).alias("nearest")))
-    return non_null_points(gated.select(F.inline(F.array(*entries)))).select(
-        "model_key", "x", "y", "z", "nearest.cluster_id", "nearest.n_points", "nearest.distance")
-
-
 def refit_all_models(spark: SparkSession, root: str, rounds: int = 10,
                      keep_fraction: float = KEEP_FRACTION) -> DataFrame:
-    """The refit job once for every saved model, each on its own markers, advancing together."""
+    """The refit job once for every saved model, each on its own markers, advancing together.
+
+    A first scan finds how far from its centroid a cell can be and still be kept, so that only
+    such cells are written for the trim, not every cell once for each model.
+    """
     models = load_all_models(tables.saved_models(spark, root))
     gated = scatter_gate(tables.measurements(spark, root))
-    scored = score_all_models(gated, models)
+    scored = score_all_models(gated, models, quota_distances(gated, models, keep_fraction))
     starts = {m: v[0] for m, v in models.items()}
     final = trimmed_then(spark, scored, ["model_key", "cluster_id"], keep_fraction,
                          lambda kept: kmeans.iterate_many(kept.select("model_key", "x", "y", "z"), starts, rounds))
