@@ -70,3 +70,9 @@ def test_malformed_model_line_fails(spark, tmp_path):
     (path / "part-0.txt").write_text("1\t3\t0.5\t0.5\n2\tx\t1\t1\t1\n")
     with pytest.raises(Exception, match="malformed model line"):
         read_model_tsv(spark, str(path)).collect()
+
+
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([("f", 2, "s,1,2")], "file_name string, line_no int, line string")
+    for scan in (rawtext.scan_lenient, rawtext.scan_strict, rawtext.classify_lines):
+        assert scan(lines)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
