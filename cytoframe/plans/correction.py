@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytoframe.functions.geometry import is_finite
 from cytoframe.functions.names import instrument_of
 from cytoframe.operators import kmeans
 from cytoframe.operators.dedupe import EVENT_KEY, dedupe_events
@@ -49,27 +49,38 @@ def compensate_markers(spark: SparkSession, root: str) -> DataFrame:
 
     An event takes the latest matrix of its instrument that is not younger
     than itself.  Markers are null without such a matrix, if one of them was
-    not a finite number, or if the matrix cannot be inverted.  The matrices
-    are broadcast: there is one for each calibration of an instrument, 196
-    numbers, however many cells are measured.
+    not a finite number, or if the matrix cannot be inverted.  Every task gets
+    all matrices: there is one for each calibration of an instrument, 196
+    numbers, however many cells are measured.  Events of a batch with the same
+    matrix are multiplied by it together.
     """
     events = dedupe_events(tables.measurements(spark, root)).withColumn("instrument", instrument_of(F.col("source_file")))
     at = F.unix_micros("acquired_at")
-    matrices = F.broadcast(compensation_matrices(tables.read_table(spark, root, "spillover"))).alias("m")
+    rows = compensation_matrices(tables.read_table(spark, root, "spillover")).collect()
+    size = len(MARKER_COLUMNS)
+    inverses = {i: np.array(r["inverse"]).reshape(size, size) for i, r in enumerate(rows) if r["inverse"] is not None}
+    matrices = F.broadcast(spark.createDataFrame([(i, r["instrument"], r["since"], r["until"]) for i, r in enumerate(rows)],
+                                                 "matrix int, instrument string, since bigint, until bigint")).alias("m")
     valid = (F.col("m.instrument") == events["instrument"]) & (at >= F.col("since")) \
         & (F.col("until").isNull() | (at < F.col("until")))
-    usable = F.lit(True)
-    for m in MARKER_COLUMNS:
-        usable = usable & is_finite(F.col(m))
-    size = len(MARKER_COLUMNS)
-
-    def corrected(i: int) -> Column:
-        terms = [F.col(m) * F.get("inverse", F.lit(j * size + i)) for j, m in enumerate(MARKER_COLUMNS)]
-        return F.when(usable, sum(terms[1:], terms[0]))
 
-    return events.join(matrices, valid, "left").select(
-        "source_file", "event_no", "sample_id", F.timestamp_micros("since").alias("matrix_from"),
-        *[corrected(i).alias(m) for i, m in enumerate(MARKER_COLUMNS)])
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measured = np.stack([batch.column(m).to_numpy(zero_copy_only=False) for m in MARKER_COLUMNS], axis=1).astype(float)
+            matrix = batch.column("matrix").fill_null(-1).to_numpy(zero_copy_only=False)
+            usable = np.isfinite(measured).all(axis=1)
+            done, corrected = np.zeros(len(measured), bool), np.zeros_like(measured)
+            for number in np.unique(matrix):
+                if number in inverses:
+                    own = usable & (matrix == number)
+                    corrected[own] = measured[own] @ inverses[number]
+                    done |= own
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*EVENT_KEY, "sample_id", "since")),
+                                              *(pa.array(column, mask=~done) for column in corrected.T)], names=[*EVENT_KEY, "sample_id", "since", *MARKER_COLUMNS])
+
+    fields = ", ".join(["source_file string, event_no int, sample_id string, since bigint", *(f"{m} double" for m in MARKER_COLUMNS)])
+    return (events.join(matrices, valid, "left").select(*EVENT_KEY, "sample_id", "since", "matrix", *MARKER_COLUMNS).mapInArrow(correct, fields)
+            .select(*EVENT_KEY, "sample_id", F.timestamp_micros("since").alias("matrix_from"), *MARKER_COLUMNS))
 
 
 def singlet_gate(spark: SparkSession, root: str, least: float = 0.85) -> DataFrame:
@@ -92,7 +103,10 @@ def singlet_gate(spark: SparkSession, root: str, least: float = 0.85) -> DataFra
 
 
 def control_offsets(control: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """Per instrument that ran the control, `offset_<marker>`: the control's median there minus its median everywhere."""
+    """Per instrument that ran the control, `offset_<marker>`: the control's median there minus its median everywhere.
+
+    Broadcast it to the cells: a shuffle by instrument would give all cells of an instrument to one task.
+    """
     overall = column_medians(control, markers).select("marker", F.col("median").alias("overall"))
     shifts = column_medians(control, markers, ["instrument"]).join(overall, "marker")
     return shifts.groupBy("instrument").agg(*[

@@ -102,3 +102,9 @@ def test_clusters_of_cleaned_cells(spark, sf0001, tmp_path):
     assert {(r.sample_id, r.cluster_id): r.n_cells for r in got} == {(s, m[0]): nearest.count((s, m[0])) for s in {c[0] for c in cells} for m in model}
     assert sum(r.share for r in got) == pytest.approx(len({c[0] for c in cells}))
     assert [tuple(r)[:2] for r in read_model_tsv(spark, f"{tmp_path}/model").orderBy("cluster_id").collect()] == [m[:2] for m in model]
+
+
+def test_events_do_not_carry_matrices(spark, sf0001):
+    """The numbers of a matrix stay out of the rows and their expressions; a batch is multiplied by it at once."""
+    plan = correction.compensate_markers(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "inverse" not in plan and "MapInArrow" in plan
