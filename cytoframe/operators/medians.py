@@ -14,25 +14,26 @@ ACCURACY = 10000
 BAND = (0.5 - 5 / ACCURACY, 0.5 + 5 / ACCURACY)
 
 
-def _with_bands(cells: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _with_bands(cells: DataFrame, columns: Sequence[str], keys: Sequence[str], few: bool) -> DataFrame:
     """Add column band_<c> for every column: two values that enclose the group's median."""
     bands = cells.groupBy(*keys).agg(*[
         F.percentile_approx(F.when(is_finite(F.col(c)), F.col(c)), F.array(*map(F.lit, BAND)), ACCURACY).alias(f"band_{c}")
         for c in columns])
     if keys:
-        return cells.join(bands, list(keys))
+        return cells.join(F.broadcast(bands) if few else bands, list(keys))
     only = bands.first()
     return cells.select("*", *[F.lit(only[f"band_{c}"]).cast("array<double>").alias(f"band_{c}") for c in columns])
 
 
-def column_medians(cells: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def column_medians(cells: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), few: bool = False) -> DataFrame:
     """keys, marker, n, median: exact median of the finite values of each column in each group.
 
     An even number of values gives the mean of the middle two; a column
     without finite values in a group has no row.  A sketch encloses each
     median in a narrow band; values outside it are only counted, which
     happens before the shuffle, so a group of any size sends on about a
-    thousandth of its values.  Keys may not be null.
+    thousandth of its values.  Keys may not be null.  With `few` groups, the
+    bands are broadcast, so that a large group stays spread over many tasks.
     """
     low, high = F.lit(float("-inf")), F.lit(float("inf"))
     entries = []
@@ -40,7 +41,7 @@ def column_medians(cells: DataFrame, columns: Sequence[str], keys: Sequence[str]
         value, band = F.col(c), F.col(f"band_{c}")
         placed = F.when(value < band[0], low).when(value > band[1], high).otherwise(value)
         entries.append(F.struct(F.lit(c).alias("marker"), F.when(is_finite(value), placed).alias("value")))
-    counts = (_with_bands(cells.select(*keys, *columns), columns, keys)
+    counts = (_with_bands(cells.select(*keys, *columns), columns, keys, few)
               .select(*keys, F.inline(F.array(*entries))).where("value IS NOT NULL")
               .groupBy(*keys, "marker", "value").agg(F.count(F.lit(1)).alias("c")))
     group = Window.partitionBy(*keys, "marker")

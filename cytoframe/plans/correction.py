@@ -108,7 +108,7 @@ def control_offsets(control: DataFrame, markers: Sequence[str]) -> DataFrame:
     Broadcast it to the cells: a shuffle by instrument would give all cells of an instrument to one task.
     """
     overall = column_medians(control, markers).select("marker", F.col("median").alias("overall"))
-    shifts = column_medians(control, markers, ["instrument"]).join(overall, "marker")
+    shifts = column_medians(control, markers, ["instrument"], few=True).join(overall, "marker")
     return shifts.groupBy("instrument").agg(*[
         F.max(F.when(F.col("marker") == m, F.col("median") - F.col("overall"))).alias(f"offset_{m}") for m in markers])
 
@@ -123,7 +123,7 @@ def align_markers_to_control(spark: SparkSession, root: str, control_sample: str
     control = dedupe_events(gated.where(F.col("sample_id") == control_sample))
     offsets = control_offsets(control, MARKER_COLUMNS)
     ran = control.select("instrument", F.lit(True).alias("ran")).distinct().join(offsets, "instrument", "left")
-    return dedupe_events(gated).join(ran, "instrument", "left").select(
+    return dedupe_events(gated).join(F.broadcast(ran), "instrument", "left").select(
         "source_file", "event_no", "sample_id", "instrument", F.col("ran").isNotNull().alias("aligned"),
         *[(F.col(m) - F.coalesce(f"offset_{m}", F.lit(0.0))).alias(m) for m in MARKER_COLUMNS])
 

@@ -108,3 +108,8 @@ def test_events_do_not_carry_matrices(spark, sf0001):
     """The numbers of a matrix stay out of the rows and their expressions; a batch is multiplied by it at once."""
     plan = correction.compensate_markers(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "inverse" not in plan and "MapInArrow" in plan
+
+
+def test_instruments_do_not_gather_in_one_task(spark, sf0001):
+    plan = correction.align_markers_to_control(spark, sf0001)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")
+    assert not [p[:60] for p in plan[1:] if p.startswith("instrument") and "sample_id" not in p[:200] and "SortMergeJoin" in plan[0]]
