@@ -140,7 +140,7 @@ def cleaned_cells(spark: SparkSession, root: str, markers: Sequence[str] = DEFAU
     compensated.join(single, EVENT_KEY).withColumn("instrument", instrument_of(F.col("source_file"))).write.parquet(folder)
     kept = spark.read.parquet(folder)
     offsets = control_offsets(kept.where(F.col("sample_id") == control_sample), markers)
-    return kept.join(offsets, "instrument", "left").select(
+    return kept.join(F.broadcast(offsets), "instrument", "left").select(
         *EVENT_KEY, "sample_id", *[(F.col(m) - F.coalesce(f"offset_{m}", F.lit(0.0))).alias(a) for m, a in zip(markers, "xyz", strict=True)])
 
 
