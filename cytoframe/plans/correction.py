@@ -122,7 +122,7 @@ def align_markers_to_control(spark: SparkSession, root: str, control_sample: str
     gated = scatter_gate(tables.measurements(spark, root)).withColumn("instrument", instrument_of(F.col("source_file")))
     control = dedupe_events(gated.where(F.col("sample_id") == control_sample))
     offsets = control_offsets(control, MARKER_COLUMNS)
-    ran = control.select("instrument", F.lit(True).alias("ran")).distinct().join(offsets, "instrument", "left")
+    ran = control.select("instrument", F.lit(True).alias("ran")).distinct().join(F.broadcast(offsets), "instrument", "left")
     return dedupe_events(gated).join(F.broadcast(ran), "instrument", "left").select(
         "source_file", "event_no", "sample_id", "instrument", F.col("ran").isNotNull().alias("aligned"),
         *[(F.col(m) - F.coalesce(f"offset_{m}", F.lit(0.0))).alias(m) for m in MARKER_COLUMNS])

@@ -111,5 +111,11 @@ def test_events_do_not_carry_matrices(spark, sf0001):
 
 
 def test_instruments_do_not_gather_in_one_task(spark, sf0001):
-    plan = correction.align_markers_to_control(spark, sf0001)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")
-    assert not [p[:60] for p in plan[1:] if p.startswith("instrument") and "sample_id" not in p[:200] and "SortMergeJoin" in plan[0]]
+    """Also with tables too large for Spark to broadcast them by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = correction.align_markers_to_control(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [instrument" not in plan
