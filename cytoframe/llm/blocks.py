@@ -43,7 +43,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def write_blocks(docs: DataFrame, job: str, id_col: str = "doc_id", text_col: str = "text",
-                 more: Column | None = None, folder: str | None = None) -> DataFrame:
+                 more: Column | None = None, folder: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pack (id, text) rows into blocks and write them to `folder` or a new run folder.
 
     `more` is a string without newlines that travels with each row.
@@ -53,11 +53,11 @@ def write_blocks(docs: DataFrame, job: str, id_col: str = "doc_id", text_col: st
     folder = folder or run_folder(docs.sparkSession, job)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
                        F.lit("").alias("more") if more is None else F.coalesce(more, F.lit("")).alias("more"))
-    rows.mapInArrow(_pack, BLOCK_SCHEMA).write.option("compression", "none").parquet(folder)
+    rows.mapInArrow(lambda batches: _pack(batches, block_bytes), BLOCK_SCHEMA).write.option("compression", "none").parquet(folder)
     return docs.sparkSession.read.schema(BLOCK_SCHEMA).parquet(folder)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     squeeze = zstandard.ZstdCompressor(level=1)
     ids, texts, others, held = [], [], [], 0
@@ -76,7 +76,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, text, other in zip(batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(1).cast(pa.large_binary()),
                                     batch.column(2).to_pylist(), strict=True):
             text = text.as_py() or b""
-            if texts and held + len(text) > BLOCK_BYTES:
+            if texts and held + len(text) > block_bytes:
                 yield row()
                 number += 1
                 ids, texts, others, held = [], [], [], 0

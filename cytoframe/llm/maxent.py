@@ -13,7 +13,8 @@ Good-Turing estimation gives them.
 Token counts are summed over slices of the hash range and sent back to the
 blocks that asked.  Weights are kept in slices of the slots: a block asks for
 those of its own contexts, runs gradient steps over its part of the training
-text, and sends back what changed, which the slices average.  Training and
+text, and sends back what changed, which the slices average.  Blocks are large,
+because every block needs the weights of the frequent words.  Training and
 scoring take a part of the blocks at a time, and what a finished step leaves is
 removed, so that the disk holds the weights for one part only.
 """
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,13 @@ from cytoframe.llm import blocks as B
 from cytoframe.session import remove_folder, run_folder, shuffles_released
 
 CLASSES, ROUNDS = 24, 4
+BLOCK_BYTES = 8 << 20  # a frequent word's weights are sent once to every block
 BATCH, RATE = 4096, 0.5
+PLACE_BITS = BATCH.bit_length()
 BINS = 4 * 64  # quarter powers of two of a count
 END = np.uint64(0x5EED)
 STREAM = "block long, part int, ids binary, ends binary, classes binary, words binary, places binary, facts binary"
-MODEL = "slice int, cells binary, weights binary"
+MODEL = "slice int, slots binary, classes binary, weights binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -167,34 +171,71 @@ def features(row: dict, bits: int, training: bool = False) -> tuple[np.ndarray,
     return slots, found, target, doc, facts
 
 
-def probabilities(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Class probabilities of a batch; the last row of the weights is shared by all tokens."""
-    out = weights[found[0]] + weights[found[1]] + weights[found[2]] + weights[-1]
-    out -= out.max(axis=1, keepdims=True)
-    np.exp(out, out=out)
-    out /= out.sum(axis=1, keepdims=True)
-    return out
-
-
-def descend(weights: np.ndarray, found: np.ndarray, target: np.ndarray, used: np.ndarray, seen: np.ndarray) -> None:
-    """Gradient steps over one block's training tokens, batch by batch, in place; only classes seen behind a context have weights."""
-    for at in range(0, len(target), BATCH):
-        some, want = found[:, at:at + BATCH], target[at:at + BATCH]
-        error = -probabilities(weights, some)
-        error[np.arange(len(want)), want] += 1
-        for name in some:
-            own, at_own = ranked(name)
-            count = np.bincount(at_own)
-            total = np.empty((len(own), error.shape[1]), np.float32)
-            total[at_own] = error  # all there is to add for a context that occurs once
-            again = np.flatnonzero(count > 1)
-            some = np.flatnonzero(count[at_own] > 1)
-            some = some[np.argsort(at_own[some], kind="stable")]
-            total[again] = np.add.reduceat(error[some], np.cumsum(count[again]) - count[again]) if len(again) else 0
-            total *= (RATE / (count + 4)).astype(np.float32)[:, None]
-            total *= seen[own]
-            weights[own] += total
+class Contexts:
+    """Weights of a block's contexts for the classes seen behind each of them.
+
+    Most contexts have one such class: one number is kept for them, and a row for all classes only for the others.
+    `classes` has a set for each context, and `weights` a number for each member, in order.
+    """
+
+    def __init__(self, classes: np.ndarray, weights: np.ndarray, prior: np.ndarray):
+        count = sizes(classes)
+        self.shared = np.log(prior).astype(np.float32)
+        self.row = np.where(count > 1, np.cumsum(count > 1), 0)  # row 0 stays empty
+        self.many, self.alone = np.repeat(count > 1, count), count == 1
+        self.seen = np.zeros((np.count_nonzero(count > 1) + 1, len(prior)), bool)
+        self.seen[1:] = flags(classes[count > 1]).reshape(-1, 32)[:, :len(prior)]
+        self.rows = np.zeros(self.seen.shape, np.float32)
+        self.rows[self.seen] = weights[self.many]
+        self.kind = np.where(self.alone, np.bitwise_count(classes - np.uint32(1)), 0).astype(np.int64)  # place of the only bit
+        self.one = np.zeros(len(classes), np.float32)
+        self.one[self.alone] = weights[~self.many]
+
+    def weights(self) -> np.ndarray:
+        """The present weights, in the order they were given in."""
+        out = np.empty(len(self.many), np.float32)
+        out[self.many], out[~self.many] = self.rows[self.seen], self.one[self.alone]
+        return out
+
+    def probabilities(self, found: np.ndarray) -> np.ndarray:
+        """Class probabilities of a batch of tokens with three contexts each."""
+        out = self.rows.take(self.row[found[0]], axis=0)
+        for name in found[1:]:
+            out += self.rows.take(self.row[name], axis=0)
+        out += self.shared
+        flat, first = out.reshape(-1), np.arange(len(out)) * out.shape[1]
+        for name in found:
+            flat[first + self.kind[name]] += self.one[name]
+        np.exp(np.clip(out, -80, 80, out=out), out=out)
+        out /= (out @ np.ones(out.shape[1], np.float32))[:, None]
+        return out
+
+    def descend(self, found: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Gradient steps over one block's training tokens, batch by batch; how often each context was used."""
+        used = np.zeros(len(self.row), np.int64)
+        for at in range(0, len(target), BATCH):
+            some, want = found[:, at:at + BATCH], target[at:at + BATCH]
+            error = -self.probabilities(some)
+            error[np.arange(len(want)), want] += 1
+            # Every use of a context in the batch, sorted by context; the lower bits hold the token.
+            both = np.sort(((some << PLACE_BITS) | np.arange(len(want))).ravel())
+            name, token = both >> PLACE_BITS, both & ((1 << PLACE_BITS) - 1)
+            first = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
+            count = np.diff(first, append=len(name))
+            own = name[first]
             used[own] += count
+            step, row = (RATE / (count + 4)).astype(np.float32), self.row[own]
+            self.one[own] += np.add.reduceat(error.reshape(-1)[token * error.shape[1] + self.kind[name]], first) * step * (row == 0)
+            wide = np.flatnonzero(row)
+            total = error.take(token[first[wide]], axis=0)  # all there is to add for a context that occurs once
+            again = np.flatnonzero(count[wide] > 1)
+            if len(again):
+                size = count[wide[again]]
+                total[again] = np.add.reduceat(error.take(token[ragged(first[wide[again]], size)], axis=0), np.cumsum(size) - size)
+            total *= step[wide][:, None]
+            total *= self.seen.take(row[wide], axis=0)
+            self.rows[row[wide]] += total
+        return used
 
 
 def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -202,19 +243,27 @@ def ragged(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def half_planes(values: np.ndarray) -> bytes:
-    """Numbers in half precision, first all of their lower bytes, then the upper ones, which compress well."""
-    return values.astype(np.float16).view(np.uint8).reshape(-1, 2).T.tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """Numbers as all of their first bytes, then all of their second bytes and so on, which compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
 
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
-def halves(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(2, -1).T).view(np.float16).ravel()
 
+def flags(classes: np.ndarray) -> np.ndarray:
+    """32 flags for each set of classes, which is a number with a bit for each class."""
+    return np.unpackbits(classes.view(np.uint8), bitorder="little").view(bool)
 
-def add_cells(cells: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct cells in order and the sum of each one's values.  A cell is a slot times 32 plus a class."""
-    known, at = ranked(np.concatenate([np.zeros(0, np.uint64), *cells]))
-    return known, np.bincount(at, np.concatenate([np.zeros(0), *values]), len(known))
+
+def sets_of(seen: np.ndarray) -> np.ndarray:
+    return np.packbits(seen, bitorder="little").view(np.uint32)
+
+
+def sizes(classes: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(classes).astype(np.int64)
 
 
 def weights_of(stream: DataFrame, model: DataFrame, slices: int, bits: int, training: bool) -> DataFrame:
@@ -229,43 +278,70 @@ def weights_of(stream: DataFrame, model: DataFrame, slices: int, bits: int, trai
                                                   pa.array([p for _, p in parts], pa.binary())], ["slice", "block", "payload"])
 
     def answer(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
-        cells, weights = add_cells([B.unpack_sorted(c.as_py()) for c in held.column("cells")],
-                                   [halves(w.as_py()) for w in held.column("weights")])
-        out = []
+        known, classes, weights = held_slice(held)
+        known, classes = np.append(known, np.uint64(1 << 63)), np.append(classes, np.uint32(0))  # the last one is no slot
+        first, out = np.cumsum(sizes(classes)) - sizes(classes), []
         for payload in asked.column("payload"):
-            slots = B.unpack_sorted(payload.as_py()) * np.uint64(32)
-            first = np.searchsorted(cells, slots)
-            count = np.searchsorted(cells, slots + np.uint64(32)) - first
-            some = ragged(first, count)
+            slots = B.unpack_sorted(payload.as_py())
+            at = np.searchsorted(known, slots)
+            own = np.where(known[at] == slots, classes[at], np.uint32(0))
             out.append(key[0].as_py().to_bytes(8, "little") + zstandard.compress(
-                len(slots).to_bytes(8, "little") + count.astype(np.uint8).tobytes() + (cells[some] % np.uint64(32)).astype(np.uint8).tobytes()
-                + half_planes(weights[some]), 1))
+                len(slots).to_bytes(8, "little") + planes(own) + planes(weights[ragged(first[at], sizes(own))]), 1))
         return pa.table({"block": asked.column("block").cast(pa.int64()), "payload": pa.array(out, pa.binary())})
 
     return (stream.mapInArrow(ask, B.KEYED_SCHEMA).groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(answer, B.ANSWER_SCHEMA))
 
 
-def own_weights(n_slots: int, answers: list[bytes], prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of a block's contexts by class, the shared ones last, and which of them the model has."""
-    weights, seen = np.zeros((n_slots + 1, len(prior)), np.float32), np.zeros((n_slots + 1, len(prior)), bool)
-    weights[-1] = np.log(prior)
-    at = 0
+def held_slice(held: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of a slice of the model in order, their sets of classes and the weights; the slice is one row, or none before it has any."""
+    slots, classes, weights = (held.column(name)[0].as_py() if held.num_rows else b"" for name in ("slots", "classes", "weights"))
+    return B.unpack_sorted(slots), from_planes(classes, np.uint32), from_planes(weights, np.float16)
+
+
+def own_weights(answers: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The classes that the model has for each of a block's contexts, and their weights."""
+    classes, weights = [np.zeros(0, np.uint32)], [np.zeros(0, np.float16)]
     for data in sorted(answers, key=lambda a: int.from_bytes(a[:8], "little")):
         data = zstandard.decompress(data[8:])
         n = int.from_bytes(data[:8], "little")
-        count = np.frombuffer(data, np.uint8, n, 8)
-        total = int(count.sum())
-        cell = np.repeat(np.arange(at, at + n), count), np.frombuffer(data, np.uint8, total, 8 + n)
-        weights[cell] = halves(data[8 + n + total:])
-        seen[cell] = True
-        at += n
-    return weights, seen
+        classes.append(from_planes(data[8:8 + 4 * n], np.uint32))
+        weights.append(from_planes(data[8 + 4 * n:], np.float16))
+    return np.concatenate(classes), np.concatenate(weights)
+
+
+def merged(changes: list[tuple[np.ndarray, ...]], held: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots, sets of classes and weights of a slice after the blocks' changes, each counted as often as the block used the context.
+
+    A change is the slots, their sets of classes, the weights' changes and the numbers of uses.
+    """
+    known, place = ranked(np.concatenate([held[0], *(c[0] for c in changes)]))
+    places = np.split(place, np.cumsum([len(held[0]), *(len(c[0]) for c in changes)])[:-1])
+    union, uses = np.zeros(len(known), np.uint32), np.zeros(len(known), np.int64)
+    union[places[0]] = held[1]
+    for at, (_, classes, _, used) in zip(places[1:], changes, strict=True):
+        union[at] |= classes
+        uses[at] += used
+    size = sizes(union)
+    first = np.cumsum(size) - size
+
+    def cells(at: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Where the weights for these classes of the contexts stand among all weights."""
+        some = np.flatnonzero(flags(classes))
+        to = at[some >> 5]
+        return first[to] + np.bitwise_count(union[to] & ((np.uint32(1) << (some & 31).astype(np.uint32)) - np.uint32(1)))
+
+    out = np.zeros(int(size.sum()))
+    for at, (_, classes, change, used) in zip(places[1:], changes, strict=True):
+        out[cells(at, classes)] += change * np.repeat(used, sizes(classes)).astype(float)
+    out /= np.repeat(np.maximum(uses, 1), size)
+    out[cells(places[0], held[1])] += held[2]
+    return known, union, out.astype(np.float16)
 
 
 def train(stream: DataFrame, prior: np.ndarray, folder: str, slices: int, bits: int) -> DataFrame:
     """Weights after each training text was seen once, a part of the blocks in every round.
 
-    Each round writes the changes of its contexts' weights; a weight is their sum.
+    Each round adds the changes of its contexts' weights and writes the model anew.
     """
     spark = stream.sparkSession
 
@@ -273,54 +349,50 @@ def train(stream: DataFrame, prior: np.ndarray, folder: str, slices: int, bits:
         out = []
         for row in left.to_pylist():
             slots, found, target, _, _ = features(row, bits, training=True)
-            weights, seen = own_weights(len(slots), right.column("payload").to_pylist(), prior)
+            classes, weights = own_weights(right.column("payload").to_pylist())
+            held = flags(classes)
+            seen = held.copy()
             for name in found:
-                seen[name, target] = True
-            before, used = weights.copy(), np.zeros(len(weights), np.int64)
-            descend(weights, found, target, used, seen)
-            weights -= before
+                seen[name * 32 + target] = True
+            before = np.zeros(np.count_nonzero(seen), np.float32)
+            before[held[seen]] = weights
+            classes = sets_of(seen)
+            del held, seen, weights
+            own = Contexts(classes, before, prior)
+            used = own.descend(found, target)
+            change = (own.weights() - before).astype(np.float16)
+            ends = np.append(0, np.cumsum(sizes(classes)))
             for number, part in B.by_slice(slots, slices, bits):
-                place, kind = np.nonzero(seen[part])
-                out.append((number, row["block"], len(slots[part]).to_bytes(8, "little") + B.pack_sorted(slots[part]) + used[part].astype(np.uint32).tobytes()
-                            + seen[part].sum(axis=1).astype(np.uint8).tobytes() + kind.astype(np.uint8).tobytes()
-                            + weights[part][place, kind].astype(np.float16).tobytes()))
+                out.append((number, row["block"], zstandard.compress(
+                    len(slots[part]).to_bytes(8, "little") + B.pack_sorted(slots[part]) + planes(used[part].astype(np.uint32)) + planes(classes[part])
+                    + planes(change[ends[part.start]:ends[part.stop]]), 1)))
         return pa.table({"slice": pa.array([o[0] for o in out], pa.int32()), "block": pa.array([o[1] for o in out], pa.int64()),
                          "payload": pa.array([o[2] for o in out], pa.binary())})
 
-    def average(key: tuple, table: pa.Table) -> pa.Table:
-        """Changes of all blocks, each counted as often as the block used the context."""
-        all_slots, all_used, cells, changes = [], [], [], []
-        for data in (p.as_py() for p in table.column("payload")):
+    def average(key: tuple, changed: pa.Table, held: pa.Table) -> pa.Table:
+        """The slice with the changes of all blocks."""
+        changes = []
+        for data in (zstandard.decompress(p.as_py()) for p in changed.column("payload")):
             n = int.from_bytes(data[:8], "little")
-            slots, used = B.unpack_sorted(data[8:8 + 8 * n]), np.frombuffer(data, np.uint32, n, 8 + 8 * n)
-            count = np.frombuffer(data, np.uint8, n, 8 + 12 * n)
-            total = int(count.sum())
-            cells.append(np.repeat(slots, count) * np.uint64(32) + np.frombuffer(data, np.uint8, total, 8 + 13 * n))
-            changes.append(np.frombuffer(data[8 + 13 * n + total:], np.float16) * np.repeat(used, count).astype(float))
-            all_slots.append(slots)
-            all_used.append(used)
-        known, change = add_cells(cells, changes)
-        slots, used = add_cells(all_slots, all_used)
-        change /= used[np.searchsorted(slots, known // np.uint64(32))]
-        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([B.pack_sorted(known)], pa.binary()),
-                         "weights": pa.array([half_planes(change)], pa.binary())})
+            slots, used, classes, change = (data[a:b] for a, b in pairwise([8, 8 + 8 * n, 8 + 12 * n, 8 + 16 * n, len(data)]))
+            changes.append((B.unpack_sorted(slots), from_planes(classes, np.uint32), from_planes(change, np.float16), from_planes(used, np.uint32)))
+        slots, classes, weights = merged(changes, held_slice(held))
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "slots": pa.array([B.pack_sorted(slots)], pa.binary()),
+                         "classes": pa.array([planes(classes)], pa.binary()), "weights": pa.array([planes(weights)], pa.binary())})
 
     model = spark.createDataFrame([], MODEL)
     for turn in range(ROUNDS):
         part = stream.where(F.col("part") == turn)
         answers = weights_of(part, model, slices, bits, training=True)
-        (part.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(learn, B.KEYED_SCHEMA)
-         .groupBy("slice").applyInArrow(average, MODEL).write.option("compression", "zstd").parquet(f"{folder}/model/{turn}"))
-        model = spark.read.schema(MODEL).parquet(*(f"{folder}/model/{t}" for t in range(turn + 1)))
-
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        cells, weights = add_cells([B.unpack_sorted(c.as_py()) for c in table.column("cells")], [halves(w.as_py()) for w in table.column("weights")])
-        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([B.pack_sorted(cells)], pa.binary()),
-                         "weights": pa.array([half_planes(weights)], pa.binary())})
-
-    model.groupBy("slice").applyInArrow(merge, MODEL).write.option("compression", "zstd").parquet(f"{folder}/merged")
+        changes = part.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(learn, B.KEYED_SCHEMA)
+        path = f"{folder}/model/{turn}" if turn < ROUNDS - 1 else f"{folder}/merged"
+        (changes.groupBy("slice").cogroup(model.groupBy("slice")).applyInArrow(average, MODEL)
+         .write.option("compression", "zstd").parquet(path))
+        if turn:
+            remove_folder(spark, f"{folder}/model/{turn - 1}")
+        model = spark.read.schema(MODEL).parquet(path)
     remove_folder(spark, f"{folder}/model")
-    return spark.read.schema(MODEL).parquet(f"{folder}/merged")
+    return model
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -335,7 +407,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def _score(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    blocks = B.write_blocks(docs, "language-model", id_col, text_col, folder=f"{folder}/blocks")
+    blocks = B.write_blocks(docs, "language-model", id_col, text_col, folder=f"{folder}/blocks", block_bytes=BLOCK_BYTES)
     slices = B.slice_count(blocks)
     (B.map_blocks(blocks, lambda b: _count(b, slices), B.KEYED_SCHEMA).groupBy("slice").applyInArrow(_sum, B.ANSWER_SCHEMA)
      .write.parquet(f"{folder}/counts"))
@@ -355,9 +427,9 @@ def _score(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
         for row in left.to_pylist():
-            slots, found, target, doc, facts = features(row, bits)
-            weights, _ = own_weights(len(slots), right.column("payload").to_pylist(), prior)
-            own = np.concatenate([np.log10(probabilities(weights, found[:, a:a + BATCH])[np.arange(len(target[a:a + BATCH])), target[a:a + BATCH]])
+            _, found, target, doc, facts = features(row, bits)
+            weights = Contexts(*own_weights(right.column("payload").to_pylist()), prior)
+            own = np.concatenate([np.log10(weights.probabilities(found[:, a:a + BATCH])[np.arange(len(target[a:a + BATCH])), target[a:a + BATCH]])
                                   for a in range(0, len(target), BATCH)])
             ids = np.frombuffer(row["ids"], np.int64)
             out.append(pa.table({

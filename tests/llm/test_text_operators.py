@@ -345,6 +345,45 @@ def test_language_model_keeps_contexts_apart(n):
     assert found.shape == (3, n) and len(slots) > 0.98 * 3 * n
 
 
+def test_language_model_sends_weights_to_few_large_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(maxent, "run_folder", lambda spark, job: str(tmp_path / job))
+    docs = spark.range(0, 60, 1, 1).selectExpr("id as doc_id", "repeat(concat('the same words in text ', id, ' '), 4000) as text")
+    assert maxent.score(docs).count() == 60
+    assert spark.read.parquet(str(tmp_path / "language-model" / "stream")).count() == 1  # 5.6 MB of text
+
+
+def test_language_model_steps_follow_the_gradient():
+    """One batch of tokens, against sums over a full table of weights."""
+    rng = np.random.default_rng(4)
+    found, target = rng.integers(0, 5, (3, 60)) + np.array([[0], [5], [10]]), rng.integers(0, 4, 60)
+    found[1, 7], target[7] = 15, 2  # a context with one class
+    seen = np.zeros((16, 32), bool)
+    for name in found:
+        seen[name, target] = True
+    table, prior = np.where(seen[:, :4], rng.normal(size=(16, 4)), 0), np.array([0.4, 0.3, 0.2, 0.1])
+    own = maxent.Contexts(maxent.sets_of(seen), table[seen[:, :4]], prior)
+    chance = np.exp(table[found].sum(axis=0) + np.log(prior))
+    chance /= chance.sum(axis=1, keepdims=True)
+    assert np.allclose(own.probabilities(found), chance, atol=1e-5)
+    used = own.descend(found, target)
+    assert used.tolist() == np.bincount(found.ravel(), minlength=16).tolist()
+    for name in found:
+        for i, context in enumerate(name):
+            table[context] += maxent.RATE / (used[context] + 4) * (np.eye(4)[target[i]] - chance[i]) * seen[context, :4]
+    assert np.allclose(own.weights(), table[seen[:, :4]], atol=1e-5)
+
+
+def test_language_model_averages_changes_by_use():
+    def part(slots, classes, weights):
+        return np.array(slots, np.uint64), np.array(classes, np.uint32), np.array(weights, np.float16)
+
+    changes = [(*part([3, 9], [0b11, 0b100], [1, 2, 3]), np.array([1, 2])), (*part([3], [0b110], [4, 8]), np.array([3]))]
+    slots, classes, weights = maxent.merged(changes, part([3, 4], [0b1, 0b1], [10, 20]))
+    assert slots.tolist() == [3, 4, 9] and classes.tolist() == [0b111, 0b1, 0b100]
+    assert weights.tolist() == [10 + 1 / 4, (2 + 3 * 4) / 4, 3 * 8 / 4, 20, 3]
+    assert [x.tolist() for x in maxent.merged([], part([3, 4], [1, 1], [10, 20]))] == [[3, 4], [1, 1], [10, 20]]
+
+
 @pytest.mark.parametrize("operator", [substrings.remove_repeated_windows, suffixes.remove_repeated_bytes, jaccard.group_similar, quality.judge, maxent.score])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
