@@ -70,6 +70,18 @@ def test_preview_and_tiered_output(spark, tmp_path):
         raise AssertionError("writing to an existing folder must fail")
 
 
+def test_written_counts_are_not_counted_again(spark, tmp_path):
+    """Cells and sheet with a null and an empty sample, and a sheet row that comes twice, all made up for the test."""
+    gated = scatter_gate(cells(spark, [*CELLS, (None, 5, 5, 1, 1, 1), ("", 5, 5, 1, 1, 1)]))
+    rows = sheet(spark, [*SHEET, ("s2", "Bo"), (None, "Flo"), ("", None)])
+    got = count_job(gated, rows, output=f"{tmp_path}/counts")
+    assert [tuple(r) for r in got.collect()] == [("Bo", 7, 2), ("Ann", 3, 2), ("", 1, 2), ("Cy;Di", 1, 2)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    nothing = count_job(gated.where("fsc_a > 150000"), rows, output=f"{tmp_path}/nothing")
+    assert nothing.collect() == []
+
+
 def test_normalized_names(spark):
     # Made-up names: composed and decomposed accents, case, spacing, ';' without space.
     rows = [("s1", "Zoë Ann;  zoë ann ; ; "), ("s2", "ZOË ANN;Bo"), ("s3", None)]
