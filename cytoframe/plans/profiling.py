@@ -142,10 +142,9 @@ def marker_quantiles_by_sample(spark: SparkSession, root: str, markers: Sequence
 
 def sample_marker_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per sample and marker: the exact median and its shift against the median over all gated cells."""
-    gated = scatter_gate(tables.measurements(spark, root))
-    panel = column_medians(gated, MARKER_COLUMNS).select("marker", F.col("median").alias("panel_median"))
-    return column_medians(gated, MARKER_COLUMNS, ["sample_id"]).join(panel, "marker").select(
-        "sample_id", "marker", "n", "median", "panel_median", (F.col("median") - F.col("panel_median")).alias("shift"))
+    medians = column_medians(scatter_gate(tables.measurements(spark, root)), MARKER_COLUMNS, ["sample_id"], overall=True)
+    return medians.select("sample_id", "marker", "n", "median", F.col("overall").alias("panel_median"),
+                          (F.col("median") - F.col("overall")).alias("shift"))
 
 
 def stem_cell_frequency_by_sample(spark: SparkSession, root: str, cut: float = 3.5) -> DataFrame:

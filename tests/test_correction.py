@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from cytoframe.operators.medians import column_medians
-from cytoframe.plans import correction
+from cytoframe.plans import correction, profiling
 from cytoframe.plans.clustering import fit_points
 from cytoframe.schema import DEFAULT_MODEL_ID, MARKER_COLUMNS, MEASUREMENT_SCHEMA
+from cytoframe.sources import tables
 from cytoframe.sources.models import read_model_tsv
 from cytoframe.streaming import jobs
 
@@ -33,6 +34,38 @@ def test_medians_with_ties_odd_values_and_a_large_group(spark):
     assert [tuple(r) for r in everything] == [("v", 30004, statistics.median(sum(values.values(), [])))]
 
 
+def _read_counter(spark, cells):
+    """The same cells, and an accumulator of how many of their rows were read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    return cells.mapInArrow(count, cells.schema), read
+
+
+def test_overall_medians_beside_those_of_groups(spark):
+    rng = random.Random(7)
+    values = {k: [rng.choice([1.0, 2.0, 4 * rng.random()]) for _ in range(n)] for k, n in (("a", 20001), ("b", 2), ("c", 1), (None, 9000))}
+    rows = [(k, v, -v) for k, vs in values.items() for v in vs] + [("b", math.nan, math.inf), ("d", None, math.nan), (None, None, None)]
+    cells = spark.createDataFrame(rows, "k string, v double, w double")
+    everything = statistics.median(sum(values.values(), []))
+    for few in (False, True):
+        got = column_medians(cells, ["v", "w"], ["k"], few=few, overall=True).collect()
+        expected = {(k, "v", len(vs), statistics.median(vs), everything) for k, vs in values.items() if k}
+        assert sorted(map(tuple, got)) == sorted(expected | {(k, "w", n, -m, -o) for k, _, n, m, o in expected})
+    assert column_medians(cells.where("k = 'z'"), ["v", "w"], ["k"], overall=True).collect() == []
+
+
+def test_drift_reads_the_cells_twice(spark, sf0001, monkeypatch):
+    """Once for the sketches and once for the counts, for the samples and the panel together."""
+    cells, read = _read_counter(spark, tables.measurements(spark, sf0001))
+    monkeypatch.setattr(tables, "measurements", lambda *_: cells)
+    assert profiling.sample_marker_drift(spark, sf0001).count() > 0
+    assert read.value == 2 * tables.read_table(spark, sf0001, "measurements").count()
+
+
 def test_compensation_undoes_mixing(spark, tmp_path):
     pure = np.arange(14.0) - 3
     mix = np.eye(14)
