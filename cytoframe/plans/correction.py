align_markers_to_control: look for the control's events once

Symptom: The measurements were scanned four times, three of them for the events of the control sample, and these were freed of copies each time.
Evidence: Four stages over 2.67 million rows each; three keep only the 0.24 million rows of the control: for the sketches, for the counts and for the list of instruments that ran it.
Fix: The control's events are written to the shared folder once, and the offsets and the list are worked out from there. The medians per instrument and over all instruments come from one call.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 584 s, shuffle 2.30 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.99 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3094 -> 2122 s, shuffle 13.50 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 11.89 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 705 -> 235 MB; with hot keys, at 1 GB of input CPU 672 -> 493 s, shuffle 2.25 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 1.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -107,8 +107,7 @@ def control_offsets(control: DataFrame, markers: Sequence[str]) -> DataFrame:
 
     Broadcast it to the cells: a shuffle by instrument would give all cells of an instrument to one task.
     """
-    overall = column_medians(control, markers).select("marker", F.col("median").alias("overall"))
-    shifts = column_medians(control, markers, ["instrument"], few=True).join(overall, "marker")
+    shifts = column_medians(control, markers, ["instrument"], few=True, overall=True)
     return shifts.groupBy("instrument").agg(*[
         F.max(F.when(F.col("marker") == m, F.col("median") - F.col("overall"))).alias(f"offset_{m}") for m in markers])
 
@@ -118,9 +117,13 @@ def align_markers_to_control(spark: SparkSession, root: str, control_sample: str
 
     An instrument's offset is the control's median there minus its median
     over all instruments.  `aligned` is false where the control never ran.
+    The control's events are written to the shared folder, so that the cells
+    are searched for them once.
     """
     gated = scatter_gate(tables.measurements(spark, root)).withColumn("instrument", instrument_of(F.col("source_file")))
-    control = dedupe_events(gated.where(F.col("sample_id") == control_sample))
+    folder = run_folder(spark, "control-events")
+    dedupe_events(gated.where(F.col("sample_id") == control_sample)).select("instrument", *MARKER_COLUMNS).write.parquet(folder)
+    control = spark.read.parquet(folder)
     offsets = control_offsets(control, MARKER_COLUMNS)
     ran = control.select("instrument", F.lit(True).alias("ran")).distinct().join(F.broadcast(offsets), "instrument", "left")
     return dedupe_events(gated).join(F.broadcast(ran), "instrument", "left").select(

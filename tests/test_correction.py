@@ -58,14 +58,33 @@ def test_overall_medians_beside_those_of_groups(spark):
     assert column_medians(cells.where("k = 'z'"), ["v", "w"], ["k"], overall=True).collect() == []
 
 
-def test_drift_reads_the_cells_twice(spark, sf0001, monkeypatch):
-    """Once for the sketches and once for the counts, for the samples and the panel together."""
+@pytest.mark.parametrize("job", [profiling.sample_marker_drift, correction.align_markers_to_control])
+def test_cells_are_read_twice(spark, sf0001, monkeypatch, job):
+    """Drift needs sketches, then counts for samples and panel together; alignment needs the control, then all cells."""
     cells, read = _read_counter(spark, tables.measurements(spark, sf0001))
     monkeypatch.setattr(tables, "measurements", lambda *_: cells)
-    assert profiling.sample_marker_drift(spark, sf0001).count() > 0
+    assert job(spark, sf0001).collect()
     assert read.value == 2 * tables.read_table(spark, sf0001, "measurements").count()
 
 
+def test_alignment_of_odd_events(spark, tmp_path):
+    """Copies count once, instruments may lack the control or its values, and a file may be unknown."""
+    def event(sample, file, number, value):
+        return (sample, 100, 100, *[value] * 14, file, number, MONDAY)
+
+    pool = correction.CONTROL_SAMPLE
+    rows = [event(pool, "i1/f", 1, 1.0), event(pool, "i1/f", 1, 1.0), event(pool, "i1/f", 2, 2.0), event(pool, "i2/f", 1, 7.0),
+            event(pool, "i3/f", 1, None), event(pool, "i3/f", 2, math.inf), event(pool, None, 1, 9.0),
+            event("s", "i1/f", 3, 5.0), event("s", "i2/f", 2, None), event("s", "i3/f", 3, 5.0), event("s", "i4/f", 1, 5.0)]
+    for name, cells in (("some", rows), ("none", [])):
+        spark.createDataFrame(cells, MEASUREMENT_SCHEMA).write.parquet(f"{tmp_path}/{name}/measurements.parquet")
+    got = {(r.source_file, r.event_no): (r.aligned, r.cd48) for r in correction.align_markers_to_control(spark, f"{tmp_path}/some").collect()}
+    # The control's median is 4.5 everywhere, 1.5 on i1 and 7.0 on i2.
+    assert got == {("i1/f", 1): (True, 4.0), ("i1/f", 2): (True, 5.0), ("i1/f", 3): (True, 8.0), ("i2/f", 1): (True, 4.5), ("i2/f", 2): (True, None),
+                   ("i3/f", 1): (True, None), ("i3/f", 2): (True, math.inf), ("i3/f", 3): (True, 5.0), ("i4/f", 1): (False, 5.0), (None, 1): (False, 9.0)}
+    assert correction.align_markers_to_control(spark, f"{tmp_path}/none").collect() == []
+
+
 def test_compensation_undoes_mixing(spark, tmp_path):
     pure = np.arange(14.0) - 3
     mix = np.eye(14)
